@@ -170,7 +170,9 @@ def snapshots_of_event(ts, spine: Spine, period_days, candidates: int = 1) -> Co
     contains instant `ts`, as an array (usually one date; two for 30-day
     windows on month starts, none when an event falls in a gap)."""
     g = spine.grain
-    first = g.ceil(first_midnight_at_or_after(ts))
+    # The first spine date on or after the event; a single-date spine (a
+    # to-date period longer than a day) starts at its only date.
+    first = F.greatest(g.ceil(first_midnight_at_or_after(ts)), spine.lo)
     cands = [first]
     for _ in range(candidates - 1):
         cands.append(g.next(cands[-1]))
