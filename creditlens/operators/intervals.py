@@ -132,8 +132,14 @@ def in_force(
 
 
 def dedupe_by(df: DataFrame, key: str = "id") -> DataFrame:
-    """One row per key where rows equal in the key are exact copies."""
-    return df.dropDuplicates([key])
+    """One row per key, for tables whose rows equal in the key are exact
+    copies: a distinct over the projected columns (which include the key).
+    Grouping on every column keeps the aggregation hash-based with no
+    buffers, where dropDuplicates would sort to keep a `first` of each
+    string column."""
+    if key not in df.columns:
+        raise ValueError(f"{key} must be among the projected columns")
+    return df.distinct()
 
 
 def registrations(brokers: DataFrame) -> DataFrame:

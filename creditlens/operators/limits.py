@@ -175,13 +175,14 @@ def consolidated_limits(weekly: DataFrame, flags: DataFrame, first_pass: DataFra
     corrected = attrs.join(corrected_ids, "id", "left_semi").select(
         *KEY, whole_dollars("debtor_limit").cast("double").alias("adjusted_broker_limit"),
         F.lit(1).alias("correction_flag"))
-    limits = settled.unionByName(refit).unionByName(corrected)
-    return attrs.join(limits, [attrs[k].eqNullSafe(limits[k]) for k in KEY]).select(
-        *[attrs[k] for k in KEY], "name", "rating", "current_approved_total",
-        limits["adjusted_broker_limit"].cast("double").alias("adjusted_broker_limit"),
-        "debtor_limit", limits["correction_flag"].cast("int").alias("correction_flag"),
-    ).select("id", "name", "mc", "dot", "rating", "current_approved_total", "adjusted_broker_limit",
-             "debtor_limit", "correction_flag")
+    limits = settled.unionByName(refit).unionByName(corrected).select(
+        F.col("id").alias("_i"), F.col("mc").alias("_m"), F.col("dot").alias("_d"),
+        F.col("adjusted_broker_limit").cast("double").alias("_abl"),
+        F.col("correction_flag").cast("int").alias("_cf"))
+    keys = [attrs["id"] == limits["_i"], attrs["mc"].eqNullSafe(limits["_m"]), attrs["dot"].eqNullSafe(limits["_d"])]
+    return attrs.join(limits, keys).select(
+        "id", "name", "mc", "dot", "rating", "current_approved_total",
+        F.col("_abl").alias("adjusted_broker_limit"), "debtor_limit", F.col("_cf").alias("correction_flag"))
 
 
 def final_limits(consolidated: DataFrame, policy: LimitPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -199,11 +200,22 @@ def final_limits(consolidated: DataFrame, policy: LimitPolicy = DEFAULT_POLICY)
     )
 
 
-def recommend_limits(t: Tables, as_of, policy: LimitPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The whole limit model for every active debtor at `as_of`."""
+def recommend_limits(t: Tables, as_of, policy: LimitPolicy = DEFAULT_POLICY, materialize: bool = True) -> DataFrame:
+    """The whole limit model for every active debtor at `as_of`.
+
+    The weekly series (debtors x 52 rows) and the first pass (one row per
+    registration) feed several later steps. With `materialize`, each is
+    computed once and checkpointed to the shared checkpoint folder, which
+    cuts the lineage (a lost executor recomputes from the checkpoint, not
+    from the invoice scan) and keeps the later plans small.
+    """
     weekly = ex.open_volume_weekly_eastern(t, as_of, policy)
+    if materialize:
+        weekly = weekly.checkpoint()
     flags = correction_flags(t, as_of, weekly, policy)
     fp = first_pass_limits(weekly_volume_statistics(t, as_of, weekly, flags), policy)
+    if materialize:
+        fp = fp.checkpoint()
     up = uplifted_limits(second_pass_limits(t, as_of, fp, policy), policy)
     return final_limits(consolidated_limits(weekly, flags, fp, up), policy)
 

@@ -10,6 +10,7 @@ from creditlens.operators import approx as ap
 from creditlens.operators import exposure as ex
 from creditlens.operators import periods as pm
 from creditlens.operators import profile as pr
+from creditlens.operators.intervals import dedupe_by
 from creditlens.plans.common import load
 
 GRAIN_UNITS = {"daily": "days", "weekly": "weeks", "monthly": "months"}
@@ -82,7 +83,8 @@ def debtor_invoices(spark: SparkSession, tables_path: str, ids=None) -> DataFram
     chosen = ex._ids_frame(ids, t.invoices, "debtor_id")
     if chosen is not None:
         inv = inv.join(chosen, "debtor_id", "left_semi")
-    return inv.dropDuplicates(["id"]).select(
+    return dedupe_by(inv.select(
+        "id", "debtor_id", "client_id", "created_at", "approved_date", "paid_date", AMOUNT)).select(
         "id", "debtor_id", "client_id", "created_at", "approved_date", "paid_date", dollars(AMOUNT).alias("amount"))
 
 
