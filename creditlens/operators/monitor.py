@@ -321,8 +321,15 @@ def exposure_vs_limit(t: Tables, as_of, days: int = DEFAULT_HORIZONS.trailing_da
         F.coalesce("approved_amount", F.lit(0.0)).alias("approved_amount"),
         "debtor_limit",
     )
+    return flag_breaches(j)
+
+
+def flag_breaches(daily: DataFrame) -> DataFrame:
+    """Add `limit_exceed` (balance at or over a known limit) and
+    `breach_start` (1 on a non-exceeded date whose next date of the same id
+    is exceeded) to rows (id, snapshot_date, approved_amount, debtor_limit)."""
     exceed = F.coalesce(F.col("approved_amount") >= F.col("debtor_limit"), F.lit(False))
-    j = j.withColumn("limit_exceed", exceed)
+    j = daily.withColumn("limit_exceed", exceed)
     w = Window.partitionBy("id").orderBy("snapshot_date")
     nxt = F.lead("limit_exceed").over(w)
     return j.select(
