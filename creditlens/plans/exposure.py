@@ -48,6 +48,13 @@ def limit_history_lifetime(spark: SparkSession, tables_path: str, as_of=DEFAULT_
     return mo.limit_history_lifetime(load(spark, tables_path), as_of).select("id", "snapshot_date", "debtor_limit")
 
 
+def invoice_preview(spark: SparkSession, tables_path: str, n: int = 10) -> DataFrame:
+    """The first n invoice rows by id (byte order), as stored: a quick look
+    at the source. Spark keeps the n smallest per partition and merges them,
+    so the preview never sorts the table."""
+    return load(spark, tables_path).invoices.orderBy("id").limit(n)
+
+
 def limit_changes(spark: SparkSession, tables_path: str) -> DataFrame:
     """Each limit change beside the limit it replaced."""
     return ex.limit_changes(load(spark, tables_path).debtors_history)
