@@ -194,22 +194,70 @@ def eastern_wall(ts: Column, tz: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), ts)
 
 
-def model_open_volume(t: Tables, as_of, grain: Grain, first_date, last_date, policy: LimitPolicy,
-                      keep: DataFrame | None = None) -> DataFrame:
-    """Open volume per debtor at midnight in the model's zone on each grid
-    date in [first_date, last_date], counting only invoices approved since
-    as_of - cutoff days: (debtor_id, tick_date, open_count, open_amount)."""
-    a = to_date(as_of)
-    cutoff = midnight(as_date(a - _dt.timedelta(days=policy.invoice_cutoff_days)))
+RUN = "run_date"
+
+
+def run_dates(as_of) -> list[_dt.date]:
+    """One as-of date, or a sequence of them (model runs), as a list of dates."""
+    if isinstance(as_of, (list, tuple)):
+        return [to_date(r) for r in as_of]
+    return [to_date(as_of)]
+
+
+def with_runs(df: DataFrame, runs, applies=None) -> DataFrame:
+    """Each row once per run date r for which `applies(r)` holds, in column
+    run_date. The run list is a short, fixed parameter, so this is a bounded
+    explode of a literal array on each row, not a join."""
+    arr = F.array(*[as_date(r) for r in runs])
+    if applies is not None:
+        arr = F.filter(arr, applies)
+    return df.select("*", F.explode(arr).alias(RUN))
+
+
+def per_run(runs, value_of) -> Column:
+    """A date worked out on the driver for each run date, looked up by the
+    row's run_date (a literal map with one entry per run)."""
+    pairs = []
+    for r in runs:
+        pairs += [as_date(r), as_date(value_of(r))]
+    return F.element_at(F.create_map(*pairs), F.col(RUN))
+
+
+def model_open_volume_runs(t: Tables, runs, grain: Grain, bounds, policy: LimitPolicy,
+                           keep: DataFrame | None = None) -> DataFrame:
+    """Open volume per run and debtor at midnight in the model's zone on each
+    grid date of the run's calendar, counting only invoices approved since
+    the run date - cutoff days. `bounds(r)` gives a run's (first, last) grid
+    dates; `keep`, if given, holds (run_date, debtor_id) pairs.
+
+    All runs share one scan: an invoice is repeated once per run whose cutoff
+    it passes, and the events are pre-aggregated per (run, debtor, tick).
+    Returns: run_date, debtor_id, tick_date, open_count, open_amount."""
+    runs = run_dates(runs)
+    earliest = midnight(as_date(min(runs) - _dt.timedelta(days=policy.invoice_cutoff_days)))
     inv = dedupe_by(
-        t.invoices.where(F.col("approved_date").isNotNull() & (F.col("approved_date") >= cutoff))
+        t.invoices.where(F.col("approved_date").isNotNull() & (F.col("approved_date") >= earliest))
         .select("id", "debtor_id", AMOUNT, "approved_date", "paid_date")
     )
+    inv = with_runs(inv, runs, lambda r: F.col("approved_date") >= midnight(F.date_sub(r, policy.invoice_cutoff_days)))
     first, last = open_intervals_at_midnight(
         inv, grain, eastern_wall(F.col("approved_date"), policy.timezone), eastern_wall(F.col("paid_date"), policy.timezone)
     )
-    return open_balance(inv, ["debtor_id"], first, last, F.col(AMOUNT), grain,
-                        as_date(first_date), as_date(last_date), keep=keep, date_name="tick_date")
+    lo = per_run(runs, lambda r: bounds(r)[0])
+    hi = per_run(runs, lambda r: bounds(r)[1])
+    return open_balance(inv, [RUN, "debtor_id"], first, last, F.col(AMOUNT), grain, lo, hi,
+                        keep=keep, date_name="tick_date")
+
+
+def model_open_volume(t: Tables, as_of, grain: Grain, first_date, last_date, policy: LimitPolicy,
+                      keep: DataFrame | None = None) -> DataFrame:
+    """Open volume per debtor at midnight in the model's zone on each grid
+    date in [first_date, last_date], counting only invoices approved since
+    as_of - cutoff days: (debtor_id, tick_date, open_count, open_amount)."""
+    if keep is not None:
+        keep = with_runs(keep.select("debtor_id"), [as_of])
+    vol = model_open_volume_runs(t, [as_of], grain, lambda r: (to_date(first_date), to_date(last_date)), policy, keep)
+    return vol.drop(RUN)
 
 
 def _model_rows(t: Tables, vol: DataFrame, report_date: Column) -> DataFrame:
@@ -217,30 +265,56 @@ def _model_rows(t: Tables, vol: DataFrame, report_date: Column) -> DataFrame:
         "id", "name", "rating", dollars("approved_total").alias("current_approved_total"), "debtor_limit"
     )
     rows = vol.join(deb, vol.debtor_id == deb.id).select(
-        "id", "name", "rating", "current_approved_total", "debtor_limit",
+        RUN, "id", "name", "rating", "current_approved_total", "debtor_limit",
         report_date.alias("report_date"), dollars("open_amount").alias("approved_amount"),
     )
     rows = attach_registrations(rows, t.brokers)
-    return rows.select("id", "name", "mc", "dot", "rating", "current_approved_total", "debtor_limit",
+    return rows.select(RUN, "id", "name", "mc", "dot", "rating", "current_approved_total", "debtor_limit",
                        "report_date", "approved_amount")
 
 
+def open_volume_weekly_runs(t: Tables, runs, policy: LimitPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Model input for each run date: each active debtor registration's open
+    volume at every Monday 00:00 in the model's zone over the year before
+    the run; report_date is the Sunday before."""
+    runs = run_dates(runs)
+    keep = with_runs(active_debtors(t.debtors).select(F.col("id").alias("debtor_id")), runs)
+
+    def bounds(r):
+        spine = weekly_spine(r, policy.weekly_lookback_days)
+        return spine.first, spine.last
+
+    vol = model_open_volume_runs(t, runs, WEEK, bounds, policy, keep=keep)
+    return _model_rows(t, vol, F.date_sub("tick_date", 1))
+
+
 def open_volume_weekly_eastern(t: Tables, as_of, policy: LimitPolicy = DEFAULT_POLICY) -> DataFrame:
     """Model input: each active debtor registration's open volume at every
     Monday 00:00 in the model's zone over the last year; report_date is the
     Sunday before."""
-    spine = weekly_spine(as_of, policy.weekly_lookback_days)
-    keep = active_debtors(t.debtors).select(F.col("id").alias("debtor_id"))
-    vol = model_open_volume(t, as_of, WEEK, spine.first, spine.last, policy, keep=keep)
-    return _model_rows(t, vol, F.date_sub("tick_date", 1))
+    return open_volume_weekly_runs(t, [as_of], policy).drop(RUN)
 
 
-def open_volume_recent_daily(t: Tables, as_of, ids: DataFrame, policy: LimitPolicy = DEFAULT_POLICY) -> DataFrame:
+def open_volume_recent_runs(t: Tables, runs, ids: DataFrame, policy: LimitPolicy = DEFAULT_POLICY) -> DataFrame:
     """Second-pass model input: open volume at midnight in the model's zone on
-    each of the last `recent_days + 1` dates, for the debtors in `ids`."""
-    spine = daily_spine(as_of, policy.recent_days)
-    keep = active_debtors(t.debtors).select(F.col("id").alias("debtor_id")).join(
-        ids.select(F.col("id").alias("debtor_id")).distinct(), "debtor_id", "left_semi"
+    each of the last `recent_days + 1` dates of each run, for the
+    (run_date, id) pairs in `ids`."""
+    runs = run_dates(runs)
+    keep = with_runs(active_debtors(t.debtors).select(F.col("id").alias("debtor_id")), runs).join(
+        ids.select(RUN, F.col("id").alias("debtor_id")).distinct(), [RUN, "debtor_id"], "left_semi"
     )
-    vol = model_open_volume(t, as_of, DAY, spine.first, spine.last, policy, keep=keep)
+
+    def bounds(r):
+        spine = daily_spine(r, policy.recent_days)
+        return spine.first, spine.last
+
+    vol = model_open_volume_runs(t, runs, DAY, bounds, policy, keep=keep)
     return _model_rows(t, vol, F.col("tick_date"))
+
+
+def open_volume_recent_daily(t: Tables, as_of, ids: DataFrame, policy: LimitPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Second-pass model input: open volume at midnight in the model's zone on
+    each of the last `recent_days + 1` dates, for the debtors in `ids`."""
+    if RUN not in ids.columns:
+        ids = with_runs(ids.select("id"), [as_of])
+    return open_volume_recent_runs(t, [as_of], ids, policy).drop(RUN)

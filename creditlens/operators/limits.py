@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.config import DEFAULT_HORIZONS, DEFAULT_POLICY, LimitPolicy
@@ -40,49 +40,60 @@ from creditlens.operators import exposure as ex
 from creditlens.operators.intervals import dedupe_by
 from creditlens.sources.tables import Tables
 
-KEY = ["id", "mc", "dot"]
+RUN = ex.RUN
+KEY = [RUN, "id", "mc", "dot"]
 ATTRS = ["name", "rating", "current_approved_total", "debtor_limit"]
 
 
+def _since(r: Column, days: int) -> Column:
+    """Midnight `days` days before run date `r`."""
+    return midnight(F.date_sub(r, days))
+
+
 def recently_onboarded(t: Tables, as_of, policy: LimitPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Active debtors created within the last `new_debtor_days` days."""
-    since = midnight(as_date(to_date(as_of) - _dt.timedelta(days=policy.new_debtor_days)))
-    return ex.active_debtors(t.debtors).where(F.col("created_at") >= since).select("id", "created_at")
+    """Per run: active debtors created within the last `new_debtor_days` days."""
+    deb = ex.active_debtors(t.debtors).select("id", "created_at")
+    return ex.with_runs(deb, ex.run_dates(as_of), lambda r: F.col("created_at") >= _since(r, policy.new_debtor_days)
+                        ).select(RUN, "id", "created_at")
 
 
 def recent_first_invoice(t: Tables, as_of, policy: LimitPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Debtors whose first-ever approval falls within the last year."""
-    since = midnight(as_date(to_date(as_of) - _dt.timedelta(days=policy.new_debtor_days)))
+    """Per run: debtors whose first-ever approval falls within the last year."""
     first = t.invoices.where(F.col("approved_date").isNotNull()).groupBy("debtor_id").agg(
         F.min("approved_date").alias("first_approved_date")
     )
-    return first.where(F.col("first_approved_date") >= since)
+    return ex.with_runs(
+        first, ex.run_dates(as_of), lambda r: F.col("first_approved_date") >= _since(r, policy.new_debtor_days)
+    ).select(RUN, "debtor_id", "first_approved_date")
 
 
 def paid_volume(t: Tables, as_of, policy: LimitPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Count and cents of paid invoices created within the last year."""
-    since = midnight(as_date(to_date(as_of) - _dt.timedelta(days=policy.new_debtor_days)))
+    """Per run: count and cents of paid invoices created within the last year."""
+    runs = ex.run_dates(as_of)
+    earliest = midnight(as_date(min(runs) - _dt.timedelta(days=policy.new_debtor_days)))
     inv = dedupe_by(
-        t.invoices.where((F.col("created_at") >= since) & F.col("paid_date").isNotNull()).select(
-            "id", "debtor_id", AMOUNT)
+        t.invoices.where((F.col("created_at") >= earliest) & F.col("paid_date").isNotNull()).select(
+            "id", "debtor_id", AMOUNT, "created_at")
     )
-    return inv.groupBy("debtor_id").agg(
+    inv = ex.with_runs(inv, runs, lambda r: F.col("created_at") >= _since(r, policy.new_debtor_days))
+    return inv.groupBy(RUN, "debtor_id").agg(
         F.count("id").alias("invoice_count"), F.sum(AMOUNT).cast("long").alias("invoice_amount")
     )
 
 
 def correction_flags(t: Tables, as_of, weekly: DataFrame, policy: LimitPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Per debtor in the weekly model input: 1 when new (recently onboarded
-    or first invoice recent) with at most the threshold paid, else 0."""
-    ids = weekly.select("id").distinct()
-    new1 = recently_onboarded(t, as_of, policy).select("id", F.lit(True).alias("_n1"))
-    new2 = recent_first_invoice(t, as_of, policy).select(F.col("debtor_id").alias("id"), F.lit(True).alias("_n2"))
+    """Per run and debtor in the weekly model input: 1 when new (recently
+    onboarded or first invoice recent) with at most the threshold paid."""
+    on = [RUN, "id"]
+    ids = weekly.select(*on).distinct()
+    new1 = recently_onboarded(t, as_of, policy).select(*on, F.lit(True).alias("_n1"))
+    new2 = recent_first_invoice(t, as_of, policy).select(RUN, F.col("debtor_id").alias("id"), F.lit(True).alias("_n2"))
     paid = paid_volume(t, as_of, policy).withColumnRenamed("debtor_id", "id")
-    j = ids.join(new1, "id", "left").join(new2, "id", "left").join(paid, "id", "left")
+    j = ids.join(new1, on, "left").join(new2, on, "left").join(paid, on, "left")
     amount = F.coalesce("invoice_amount", F.lit(0).cast("long"))
     is_new = F.coalesce("_n1", F.lit(False)) | F.coalesce("_n2", F.lit(False))
     return j.select(
-        "id",
+        *on,
         F.coalesce("invoice_count", F.lit(0).cast("long")).alias("invoice_count"),
         amount.alias("invoice_amount"),
         F.when(is_new & (amount <= F.lit(policy.new_debtor_paid_cents)), 1).otherwise(0).cast("int").alias(
@@ -92,18 +103,19 @@ def correction_flags(t: Tables, as_of, weekly: DataFrame, policy: LimitPolicy =
 
 def volume_statistics(series: DataFrame) -> DataFrame:
     """Mean, sample std (NULL for one value), interpolated median and IQR and
-    coefficient of variation of approved_amount, per debtor id. Series rows
-    are first reduced to one per (id, report_date), since registrations
-    repeat the same balances."""
-    per_date = series.select("id", "report_date", "approved_amount").distinct()
-    stats = per_date.groupBy("id").agg(
+    coefficient of variation of approved_amount, per run and debtor id.
+    Series rows are first reduced to one per (run, id, report_date), since
+    registrations repeat the same balances."""
+    on = [RUN, "id"]
+    per_date = series.select(*on, "report_date", "approved_amount").distinct()
+    stats = per_date.groupBy(*on).agg(
         F.avg("approved_amount").alias("mean"),
         F.stddev_samp("approved_amount").alias("std_dev"),
         F.percentile("approved_amount", [0.25, 0.5, 0.75]).alias("_q"),
     )
     std = F.when(F.isnan("std_dev"), F.lit(None)).otherwise(F.col("std_dev"))
     return stats.select(
-        "id", "mean", std.alias("std_dev"),
+        *on, "mean", std.alias("std_dev"),
         F.col("_q")[1].alias("median"),
         (F.col("_q")[2] - F.col("_q")[0]).alias("iqr"),
     ).withColumn("cv", safe_ratio("std_dev", F.when(F.col("mean") != 0, F.col("mean"))))
@@ -130,10 +142,10 @@ def _attrs(series: DataFrame) -> DataFrame:
 
 def weekly_volume_statistics(t: Tables, as_of, weekly: DataFrame, flags: DataFrame) -> DataFrame:
     """Statistics of each uncorrected debtor registration's weekly series."""
-    uncorrected = flags.where(F.col("correction_flag") == 0).select("id")
-    series = weekly.join(uncorrected, "id", "left_semi")
+    uncorrected = flags.where(F.col("correction_flag") == 0).select(RUN, "id")
+    series = weekly.join(uncorrected, [RUN, "id"], "left_semi")
     stats = volume_statistics(series)
-    return _attrs(series).join(stats, "id").select(*KEY, *ATTRS, "mean", "std_dev", "median", "iqr", "cv")
+    return _attrs(series).join(stats, [RUN, "id"]).select(*KEY, *ATTRS, "mean", "std_dev", "median", "iqr", "cv")
 
 
 def first_pass_limits(wstats: DataFrame, policy: LimitPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -145,10 +157,10 @@ def first_pass_limits(wstats: DataFrame, policy: LimitPolicy = DEFAULT_POLICY) -
 def second_pass_limits(t: Tables, as_of, first_pass: DataFrame, policy: LimitPolicy = DEFAULT_POLICY) -> DataFrame:
     """Refit on the last daily balances for debtors over their first-pass
     limit; a debtor with nothing open on those ticks has no row."""
-    over = first_pass.where(F.col("current_approved_total") > F.col("adjusted_broker_limit")).select("id").distinct()
-    recent = ex.open_volume_recent_daily(t, as_of, over, policy)
+    over = first_pass.where(F.col("current_approved_total") > F.col("adjusted_broker_limit")).select(RUN, "id")
+    recent = ex.open_volume_recent_runs(t, ex.run_dates(as_of), over, policy)
     stats = volume_statistics(recent)
-    limits = statistical_limit(_attrs(recent).join(stats, "id"), policy)
+    limits = statistical_limit(_attrs(recent).join(stats, [RUN, "id"]), policy)
     return limits.select(*KEY, "name", "rating", "current_approved_total", "debtor_limit",
                          "mean", "std_dev", "median", "iqr", "cv", "adjusted_broker_limit", "exhausted")
 
@@ -165,23 +177,25 @@ def uplifted_limits(second_pass: DataFrame, policy: LimitPolicy = DEFAULT_POLICY
 
 
 def consolidated_limits(weekly: DataFrame, flags: DataFrame, first_pass: DataFrame, uplifted: DataFrame) -> DataFrame:
-    """One modelled limit per (id, mc, dot): settled first-pass limits, uplifted
-    refits, and new debtors at their current whole-dollar limit."""
+    """One modelled limit per run and (id, mc, dot): settled first-pass
+    limits, uplifted refits, and new debtors at their current whole-dollar
+    limit."""
     attrs = _attrs(weekly)
     settled = first_pass.where(F.col("exhausted") == 0).select(*KEY, "adjusted_broker_limit",
                                                                 F.lit(0).alias("correction_flag"))
     refit = uplifted.select(*KEY, "adjusted_broker_limit", F.lit(0).alias("correction_flag"))
-    corrected_ids = flags.where(F.col("correction_flag") == 1).select("id")
-    corrected = attrs.join(corrected_ids, "id", "left_semi").select(
+    corrected_ids = flags.where(F.col("correction_flag") == 1).select(RUN, "id")
+    corrected = attrs.join(corrected_ids, [RUN, "id"], "left_semi").select(
         *KEY, whole_dollars("debtor_limit").cast("double").alias("adjusted_broker_limit"),
         F.lit(1).alias("correction_flag"))
     limits = settled.unionByName(refit).unionByName(corrected).select(
-        F.col("id").alias("_i"), F.col("mc").alias("_m"), F.col("dot").alias("_d"),
+        F.col(RUN).alias("_r"), F.col("id").alias("_i"), F.col("mc").alias("_m"), F.col("dot").alias("_d"),
         F.col("adjusted_broker_limit").cast("double").alias("_abl"),
         F.col("correction_flag").cast("int").alias("_cf"))
-    keys = [attrs["id"] == limits["_i"], attrs["mc"].eqNullSafe(limits["_m"]), attrs["dot"].eqNullSafe(limits["_d"])]
+    keys = [attrs[RUN] == limits["_r"], attrs["id"] == limits["_i"],
+            attrs["mc"].eqNullSafe(limits["_m"]), attrs["dot"].eqNullSafe(limits["_d"])]
     return attrs.join(limits, keys).select(
-        "id", "name", "mc", "dot", "rating", "current_approved_total",
+        RUN, "id", "name", "mc", "dot", "rating", "current_approved_total",
         F.col("_abl").alias("adjusted_broker_limit"), "debtor_limit", F.col("_cf").alias("correction_flag"))
 
 
@@ -201,15 +215,18 @@ def final_limits(consolidated: DataFrame, policy: LimitPolicy = DEFAULT_POLICY)
 
 
 def recommend_limits(t: Tables, as_of, policy: LimitPolicy = DEFAULT_POLICY, materialize: bool = True) -> DataFrame:
-    """The whole limit model for every active debtor at `as_of`.
-
-    The weekly series (debtors x 52 rows) and the first pass (one row per
-    registration) feed several later steps. With `materialize`, each is
-    computed once and checkpointed to the shared checkpoint folder, which
-    cuts the lineage (a lost executor recomputes from the checkpoint, not
-    from the invoice scan) and keeps the later plans small.
+    """The whole limit model for every active debtor, at `as_of` or at each
+    date of a sequence of run dates (column run_date tells the runs apart).
+
+    All runs share each invoice scan and each shuffle: run_date is one more
+    grouping and join key. The weekly series (runs x debtors x 52 rows) and
+    the first pass (one row per run and registration) feed several later
+    steps. With `materialize`, each is computed once and checkpointed to the
+    shared checkpoint folder, which cuts the lineage (a lost executor
+    recomputes from the checkpoint, not from the invoice scan) and keeps the
+    later plans small.
     """
-    weekly = ex.open_volume_weekly_eastern(t, as_of, policy)
+    weekly = ex.open_volume_weekly_runs(t, ex.run_dates(as_of), policy)
     if materialize:
         weekly = weekly.checkpoint()
     flags = correction_flags(t, as_of, weekly, policy)
@@ -245,14 +262,10 @@ def audit_summary(audit: DataFrame) -> DataFrame:
 
 def limit_backtest(t: Tables, as_of, weeks: int = 13, policy: LimitPolicy = DEFAULT_POLICY) -> DataFrame:
     """The model replayed at each of the last `weeks` Mondays on or before
-    as_of. Each replay is an independent lazy plan over the same scans;
-    Spark runs them as one job graph and reuses identical exchanges."""
-    runs = None
-    for r in mondays_before(as_of, weeks):
-        rec = recommend_limits(t, r, policy).select(
-            as_date(r).alias("run_date"), *KEY, "adjusted_broker_limit_2", "unnatural_flag", "correction_flag")
-        runs = rec if runs is None else runs.unionByName(rec)
-    return runs
+    as_of, as one run-keyed model: every invoice scan and shuffle is shared
+    by all replays instead of being repeated per replay."""
+    rec = recommend_limits(t, mondays_before(as_of, weeks), policy)
+    return rec.select(*KEY, "adjusted_broker_limit_2", "unnatural_flag", "correction_flag")
 
 
 def limit_headroom(t: Tables, as_of, recommended: DataFrame,

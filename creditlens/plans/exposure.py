@@ -73,8 +73,8 @@ def open_volume_weekly_eastern(spark: SparkSession, tables_path: str, as_of=DEFA
 def open_volume_recent_daily(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Second-pass model input for debtors over their first-pass limit."""
     t = load(spark, tables_path)
-    weekly = ex.open_volume_weekly_eastern(t, as_of)
+    weekly = ex.open_volume_weekly_runs(t, [as_of])
     flags = lm.correction_flags(t, as_of, weekly)
     fp = lm.first_pass_limits(lm.weekly_volume_statistics(t, as_of, weekly, flags))
-    over = fp.where(fp.current_approved_total > fp.adjusted_broker_limit).select("id")
-    return ex.open_volume_recent_daily(t, as_of, over)
+    over = fp.where(fp.current_approved_total > fp.adjusted_broker_limit).select(ex.RUN, "id")
+    return ex.open_volume_recent_runs(t, [as_of], over).drop(ex.RUN)

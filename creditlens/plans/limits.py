@@ -13,8 +13,13 @@ from creditlens.sources.reports import new_run_dir
 from creditlens.sources.schemas import LIMIT_PROPOSALS
 
 
+def _single(df: DataFrame) -> DataFrame:
+    """A single model run: the run-date key is the as-of date, so drop it."""
+    return df.drop(lm.RUN)
+
+
 def _stages(t, as_of):
-    weekly = ex.open_volume_weekly_eastern(t, as_of)
+    weekly = ex.open_volume_weekly_runs(t, [as_of])
     flags = lm.correction_flags(t, as_of, weekly)
     wstats = lm.weekly_volume_statistics(t, as_of, weekly, flags)
     fp = lm.first_pass_limits(wstats)
@@ -23,45 +28,45 @@ def _stages(t, as_of):
 
 def recently_onboarded(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Active debtors onboarded within the last year."""
-    return lm.recently_onboarded(load(spark, tables_path), as_of)
+    return _single(lm.recently_onboarded(load(spark, tables_path), as_of))
 
 
 def recent_first_invoice(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Debtors whose first approved invoice falls in the last year."""
-    return lm.recent_first_invoice(load(spark, tables_path), as_of)
+    return _single(lm.recent_first_invoice(load(spark, tables_path), as_of))
 
 
 def paid_volume_l365(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Count and cents of paid invoices created in the last year."""
-    return lm.paid_volume(load(spark, tables_path), as_of)
+    return _single(lm.paid_volume(load(spark, tables_path), as_of))
 
 
 def correction_flags(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """New debtors with little paid history, held at the corrected limit."""
     t = load(spark, tables_path)
-    return lm.correction_flags(t, as_of, ex.open_volume_weekly_eastern(t, as_of))
+    return _single(lm.correction_flags(t, as_of, ex.open_volume_weekly_runs(t, [as_of])))
 
 
 def weekly_volume_statistics(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Statistics of each uncorrected debtor's weekly open volume."""
-    return _stages(load(spark, tables_path), as_of)[2]
+    return _single(_stages(load(spark, tables_path), as_of)[2])
 
 
 def first_pass_limits(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Statistical limit from a year of weekly balances."""
-    return _stages(load(spark, tables_path), as_of)[3]
+    return _single(_stages(load(spark, tables_path), as_of)[3])
 
 
 def second_pass_limits(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Refit on the last 31 daily balances for debtors over the first pass."""
     t = load(spark, tables_path)
-    return lm.second_pass_limits(t, as_of, _stages(t, as_of)[3])
+    return _single(lm.second_pass_limits(t, as_of, _stages(t, as_of)[3]))
 
 
 def uplifted_limits(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Refit limits raised by a fifth where still exceeded."""
     t = load(spark, tables_path)
-    return lm.uplifted_limits(lm.second_pass_limits(t, as_of, _stages(t, as_of)[3]))
+    return _single(lm.uplifted_limits(lm.second_pass_limits(t, as_of, _stages(t, as_of)[3])))
 
 
 def consolidated_limits(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -69,7 +74,7 @@ def consolidated_limits(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_
     t = load(spark, tables_path)
     weekly, flags, _, fp = _stages(t, as_of)
     up = lm.uplifted_limits(lm.second_pass_limits(t, as_of, fp))
-    return lm.consolidated_limits(weekly, flags, fp, up)
+    return _single(lm.consolidated_limits(weekly, flags, fp, up))
 
 
 def recommend_limits(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF,

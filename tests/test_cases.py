@@ -135,7 +135,8 @@ def _stats(spark, values, current=0.0):
     series = spark.createDataFrame(
         [("1", d("2001-01-01") + __import__("datetime").timedelta(days=7 * i), float(v)) for i, v in enumerate(values)],
         "id string, report_date date, approved_amount double")
-    stats = lm.volume_statistics(series).withColumn("current_approved_total", F.lit(current))
+    stats = lm.volume_statistics(series.withColumn(lm.RUN, F.lit(AS_OF))).withColumn(
+        "current_approved_total", F.lit(current))
     return lm.statistical_limit(stats).collect()[0]
 
 
@@ -173,7 +174,7 @@ def test_final_rounding_uplift_and_unnatural(spark):
     assert _final(spark, 12345.0, 0).adjusted_broker_limit_2 == 13000
     up = spark.createDataFrame([("1", None, None, 23000.0, 20000.0)],
                                "id string, mc string, dot string, current_approved_total double, adjusted_broker_limit double")
-    uplifted = lm.uplifted_limits(up.withColumn("name", F.lit("n"))).collect()[0]
+    uplifted = lm.uplifted_limits(up.withColumn(lm.RUN, F.lit(AS_OF))).collect()[0]
     assert uplifted.adjusted_broker_limit == pytest.approx(24000.0) and uplifted.uplifted == 1
     assert _final(spark, 24000.0, 23000.0).adjusted_broker_limit_2 == 24000
     r = _final(spark, 24000.0, 30500.0)
@@ -190,7 +191,7 @@ def test_change_flag_means_unchanged(spark):
 def test_new_debtor_correction(spark, paid, flag):
     t = tables(spark, debtors=[debtor("1", created="2001-03-01 00:00:00")],
                invoices=[invoice("i1", "1", paid, "2001-04-01 00:00:00", "2001-04-05 00:00:00")])
-    weekly = spark.createDataFrame([("1",)], "id string")
+    weekly = spark.createDataFrame([(AS_OF, "1")], "run_date date, id string")
     assert lm.correction_flags(t, AS_OF, weekly).collect()[0].correction_flag == flag
 
 
