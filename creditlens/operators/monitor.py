@@ -406,11 +406,11 @@ def client_exposure(t: Tables, as_of) -> DataFrame:
         F.count("id").alias("open_invoices"),
         F.countDistinct("debtor_id").alias("debtors"),
     )
-    # A one-row total, joined by a constant key (bounded: exactly one row).
-    total = per.agg(F.sum("_cents").alias("_total"))
-    return per.crossJoin(F.broadcast(total)).select(
+    # The portfolio total is a scalar subquery: one value, no join.
+    total = per.agg(F.sum("_cents").alias("_total")).scalar()
+    return per.select(
         "client_id", dollars("_cents").alias("open_dollars"), "open_invoices", "debtors",
-        (F.lit(100.0) * safe_ratio(dollars("_cents"), dollars("_total"))).alias("share_pct"),
+        (F.lit(100.0) * safe_ratio(dollars("_cents"), dollars(total))).alias("share_pct"),
     )
 
 

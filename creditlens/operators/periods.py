@@ -169,9 +169,6 @@ def range_metrics(t: Tables, start, end, step_days: int) -> DataFrame:
     s0, e0 = to_date(start), to_date(end)
     n = int(step_days)
     count = (e0 - s0).days // n + 1 if e0 >= s0 else 0
-    spark = t.invoices.sparkSession
-    # The calendar has `count` rows, fixed by the parameters: safe to broadcast.
-    cal = F.broadcast(spark.range(count).select(F.date_add(as_date(s0), (F.col("id") * n).cast("int")).alias("snapshot_date")))
     inv = dedupe_by(t.invoices.select("id", "debtor_id", "client_id", AMOUNT, "created_at", "approved_date", "paid_date"))
     inv = inv.select(
         "id", "debtor_id", "client_id", AMOUNT,
@@ -214,7 +211,11 @@ def range_metrics(t: Tables, start, end, step_days: int) -> DataFrame:
     )
     opened = _step_balance(steps, n, s0, count)
     debtors = inv.select("debtor_id").distinct()
-    grid = debtors.crossJoin(cal)
+    # Every debtor on every snapshot: the calendar is generated on each
+    # debtor row (`count` dates, fixed by the parameters), not joined.
+    steps_of = F.sequence(F.lit(0), F.lit(count - 1)) if count > 0 else F.array().cast("array<int>")
+    grid = debtors.select("debtor_id", F.explode(steps_of).alias("_k")).select(
+        "debtor_id", F.date_add(as_date(s0), (F.col("_k") * n).cast("int")).alias("snapshot_date"))
     keys = [grid.debtor_id.eqNullSafe(flows.debtor_id), grid.snapshot_date == flows.snapshot_date]
     j = grid.join(flows, keys, "left").select(grid.debtor_id, grid.snapshot_date, *[flows[c] for c in (
         "invoice_approved", "_ac", "invoice_paid", "_pc", "dtp", "open_invoices_till_date", "no_of_clients")])
@@ -269,13 +270,13 @@ def densify(t: Tables, as_of, grain: str, h: Horizons = DEFAULT_HORIZONS) -> Dat
     balance is carried forward, then 0."""
     spec = period_spec(grain, as_of, h)
     closed = period_metrics(t, as_of, grain, h)
-    spark = t.invoices.sparkSession
     cols = ["invoice_approved", "invoice_approved_dollars", "invoice_paid", "invoice_paid_dollars", "dtp",
             "open_invoices_in_point", "no_of_clients"]
     regs = closed.select("id", "mc", "dot").distinct()
-    # The calendar has at most a few hundred rows, fixed by the grain: safe to broadcast.
-    cal = F.broadcast(spec.spine.frame(spark))
-    grid = regs.crossJoin(cal).alias("g")
+    # Every registration on every calendar snapshot: the calendar (a few
+    # hundred dates at most, fixed by the grain) is generated per row.
+    spine = spec.spine
+    grid = regs.select("*", F.explode(spine.grain.sequence(spine.lo, spine.hi)).alias("snapshot_date")).alias("g")
     got = closed.select(F.col("id").alias("_i"), F.col("mc").alias("_m"), F.col("dot").alias("_d"),
                         F.col("snapshot_date").alias("_s"), *cols)
     keys = [F.col("g.id") == got._i, F.col("g.mc").eqNullSafe(got._m), F.col("g.dot").eqNullSafe(got._d),
