@@ -59,3 +59,31 @@ DEFAULT_HORIZONS = Horizons()
 LIMIT_EXCEEDED_PATTERN = "broker limit exceeded"
 RED_FLAG_PATTERN = "redd"
 BYPASS_PATTERN = "bypass"
+
+
+# Session settings for a large cluster (a few thousand cores, tens of TB of
+# invoices). Adaptive execution re-plans each stage from measured sizes:
+# it coalesces small shuffle partitions, turns a join into a broadcast only
+# when the measured side is under the threshold, and splits skewed join
+# partitions. The initial partition count is sized for the largest shuffle
+# (the invoice dedupe); AQE coalesces it down for the small ones.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_cluster_settings(spark) -> None:
+    """Apply CLUSTER_SETTINGS to a running session (SQL settings only)."""
+    for k, v in CLUSTER_SETTINGS.items():
+        spark.conf.set(k, v)

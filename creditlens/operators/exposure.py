@@ -17,6 +17,7 @@ from creditlens.config import DEFAULT_HORIZONS, DEFAULT_POLICY, Horizons, LimitP
 from creditlens.functions.calendar import DAY, WEEK, Grain, daily_spine, to_date, weekly_spine
 from creditlens.functions.columns import AMOUNT, as_date, dollars, midnight
 from creditlens.operators.intervals import attach_registrations, dedupe_by, in_force, open_balance
+from creditlens.operators.skew import key_counts, split_join
 from creditlens.sources.tables import Tables
 
 ACTIVE = "active"
@@ -166,7 +167,9 @@ def open_volume_lifetime_for(t: Tables, debtors: DataFrame, as_of) -> DataFrame:
         t.invoices.where(F.col("approved_date").isNotNull() & (F.col("approved_date") < midnight(a)))
         .select("id", "debtor_id", AMOUNT, "approved_date", "paid_date")
     )
-    joined = inv.join(ticks.withColumnRenamed("id", "debtor_id"), "debtor_id")
+    # A hot debtor's invoices are split over several tasks for this join.
+    joined = split_join(inv, ticks.withColumnRenamed("id", "debtor_id"), "debtor_id", "inner", "id",
+                        counts=key_counts(t.invoices, "debtor_id"))
     approved = F.timestamp_add("MICROSECOND", -F.col("tod_micros"), F.col("approved_date"))
     paid = F.timestamp_add("MICROSECOND", -F.col("tod_micros"), F.col("paid_date"))
     first, last = open_intervals_at_midnight(joined, DAY, approved, paid)

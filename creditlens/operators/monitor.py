@@ -31,6 +31,7 @@ from creditlens.functions.columns import (
 )
 from creditlens.operators import exposure as ex
 from creditlens.operators.intervals import dedupe_by
+from creditlens.operators.skew import split_join
 from creditlens.sources.tables import Tables
 
 BLOCKED_LIMIT_CENTS = 100  # sentinel limit of blocked debtors, excluded from monitoring
@@ -170,10 +171,11 @@ def breach_invoices(t: Tables, as_of, volume: DataFrame | None = None,
     created in the last `days` days and days to pay for those paid then."""
     volume = open_volume_lifetime(t, as_of) if volume is None else volume
     since = midnight(as_date(to_date(as_of) - _dt.timedelta(days=days)))
-    inv = dedupe_by(
-        t.invoices.join(volume.select(F.col("id").alias("debtor_id")).distinct(), "debtor_id", "left_semi")
-        .select("id", "debtor_id", "created_at", "approved_date", "paid_date")
-    )
+    ids = volume.select(F.col("id").alias("debtor_id")).distinct()
+    inv = dedupe_by(split_join(
+        t.invoices.select("id", "debtor_id", "created_at", "approved_date", "paid_date"),
+        ids, "debtor_id", "left_semi", "id",
+    ))
     recent = F.col("created_at") >= since
     flags = invoice_flags(t.invoice_updates).withColumnRenamed("invoice_id", "_fid")
     recent_inv = inv.where(recent).select(F.col("id").alias("_rid"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.columns import AMOUNT, as_date, dollars, safe_ratio
 from creditlens.operators.intervals import dedupe_by
+from creditlens.operators.skew import key_counts, split_join
 
 SIX_METRICS = ["open_invoices_in_point", "invoice_approved", "invoice_approved_dollars", "invoice_paid",
                "invoice_paid_dollars", "dtp"]
@@ -97,7 +98,7 @@ def client_shares(invoices: DataFrame, cohorts: Sequence[int] = DEFAULT_COHORTS,
     inv = dedupe_by(invoices.where(F.col("approved_date").isNotNull()).select(
         "id", "debtor_id", "client_id", AMOUNT, "approved_date"))
     anchors = inv.groupBy("debtor_id").agg(F.to_date(F.max("approved_date")).alias("_anchor"))
-    j = inv.join(anchors, "debtor_id")
+    j = split_join(inv, anchors, "debtor_id", "inner", "id", counts=key_counts(invoices, "debtor_id"))
     d = F.to_date("approved_date")
     arr = F.array(*[F.lit(int(c)) for c in cohorts])
     c = j.select("debtor_id", "client_id", AMOUNT, F.explode(F.filter(
