@@ -65,9 +65,14 @@ def cohort_windows(series: DataFrame, cohorts: Sequence = DEFAULT_COHORTS) -> Da
     of each id's series, after inferring its cadence."""
     rows = _in_cohort(_cadenced(series), cohorts)
     g = rows.groupBy("id", "cohort", "start_date", "_last", "_gap").agg(F.count("*").alias("rows"))
-    label = F.when(F.col("cohort") == "all", F.lit("all")).otherwise(
-        F.format_string("last %d %s", F.col("rows"), _unit(F.col("_gap"))))
-    return g.select("id", "cohort", "start_date", F.col("_last").alias("end_date"), "rows", label.alias("label"))
+    return g.select("id", "cohort", "start_date", F.col("_last").alias("end_date"), "rows",
+                    _window_label(F.col("rows")).alias("label"))
+
+
+def _window_label(rows: F.Column) -> F.Column:
+    """'all', or 'last <rows> <unit>' for a window of the last N periods."""
+    return F.when(F.col("cohort") == "all", F.lit("all")).otherwise(
+        F.format_string("last %d %s", rows, _unit(F.col("_gap"))))
 
 
 def cohort_statistics(series: DataFrame, cohorts: Sequence = DEFAULT_COHORTS,
@@ -80,14 +85,17 @@ def cohort_statistics(series: DataFrame, cohorts: Sequence = DEFAULT_COHORTS,
         F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
                            for m in metrics])),
     )
-    g = long.groupBy("id", "cohort", "metric").agg(
+    # Each window row yields one value per metric, so the row count of a
+    # (window, metric) group is the window's row count: the label comes
+    # from the same aggregation, with no second pass over the series.
+    g = long.groupBy("id", "cohort", "_gap", "metric").agg(
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("_std"),
         F.count("value").alias("_n"),
+        F.count(F.lit(1)).alias("_rows"),
     )
-    windows = cohort_windows(series, cohorts).select("id", "cohort", "label")
-    return g.join(windows, ["id", "cohort"]).select(
-        "id", "cohort", "label", "metric", "mean",
+    return g.select(
+        "id", "cohort", _window_label(F.col("_rows")).alias("label"), "metric", "mean",
         F.when(F.col("_n") < 2, F.lit(0.0)).otherwise(F.col("_std")).alias("std"),
     )
 
