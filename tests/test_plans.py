@@ -66,3 +66,21 @@ def test_sweep_equals_naive_pairing(spark):
                 want[(deb, day)] = (c + 1, s if amt is None else (s or 0) + amt)
         day += dt.timedelta(days=1)
     assert got == want
+
+
+def test_backtest_equals_independent_runs(spark):
+    # The run-keyed replay must give each run exactly what a separate model
+    # run at that date gives, on the tables with nulls and repeated keys.
+    from creditlens.functions.calendar import mondays_before
+    from helpers import compare_rows
+
+    t = load(spark, tables_dir("odd"))
+    cols = ["run_date", "id", "mc", "dot", "adjusted_broker_limit_2", "unnatural_flag", "correction_flag"]
+    got = [tuple(r) for r in lm.limit_backtest(t, DEFAULT_AS_OF, weeks=3).select(*cols).collect()]
+    want = []
+    for r in mondays_before(DEFAULT_AS_OF, 3):
+        one = lm.recommend_limits(t, r, materialize=False)
+        want += [tuple(x) for x in one.select(*cols).collect()]
+    assert len({row[0] for row in want}) == 3
+    problems = compare_rows(cols, got, want)
+    assert not problems, "\n".join(problems)
