@@ -177,8 +177,10 @@ def breach_invoices(t: Tables, as_of, volume: DataFrame | None = None,
         ids, "debtor_id", "left_semi", "id",
     ))
     recent = F.col("created_at") >= since
+    # Flags are only kept for invoices created in the window; any invoice so
+    # created qualifies (the join below keeps the chosen debtors' rows).
     flags = invoice_flags(t.invoice_updates).withColumnRenamed("invoice_id", "_fid")
-    recent_inv = inv.where(recent).select(F.col("id").alias("_rid"))
+    recent_inv = t.invoices.where(recent).select(F.col("id").alias("_rid"))
     flags = flags.join(recent_inv, flags._fid == recent_inv._rid, "left_semi")
     out = inv.join(flags, inv.id == flags._fid, "left")
 
