@@ -127,3 +127,10 @@ class Tables:
             df = getattr(self, name, None)
             if df is not None:
                 df.createOrReplaceTempView(name)
+
+    def sql(self, spark: SparkSession, text: str, **params) -> DataFrame:
+        """Run ad-hoc SQL over the tables (as temporary views named after
+        them) with bound named parameters (`:name` markers), so values are
+        never pasted into the text. Returns a lazy DataFrame."""
+        self.register_views(spark)
+        return spark.sql(text, args=params or None)

@@ -321,3 +321,12 @@ def test_concentration(spark, amounts, expect):
     c = pr.client_concentration(pr.client_shares(t.invoices, (52,))).collect()[0]
     assert (c.client_count, c.top3_share_pct, c.clients_for_25, c.clients_for_50, c.clients_for_75,
             c.dollars_per_client) == pytest.approx(expect)
+
+
+def test_sql_with_bound_parameters(spark):
+    t = tables(spark, debtors=[debtor("1"), debtor("2")],
+               invoices=[invoice("i1", "1", 100, "2001-06-01 00:00:00"), invoice("i2", "1", 250, "2001-06-02 00:00:00"),
+                         invoice("i3", "2", 999, "2001-06-03 00:00:00")])
+    df = t.sql(spark, "SELECT debtor_id, sum(approved_accounts_receivable_amount) AS cents FROM invoices "
+                      "WHERE debtor_id = :debtor GROUP BY debtor_id", debtor="1")
+    assert rows(df, "debtor_id", "cents") == [("1", 350)]
