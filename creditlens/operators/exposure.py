@@ -114,18 +114,37 @@ def limit_history_trailing_with_nulls(t: Tables, as_of, ids, days: int = DEFAULT
 
 def limit_changes(history: DataFrame) -> DataFrame:
     """Each distinct limit change with the limit it replaced, per debtor in
-    order of time (two changes at one instant: the smaller first)."""
+    order of time (two changes at one instant: the smaller first).
+
+    The ordering is split by day, so a debtor with a large share of all
+    history rows is spread over many tasks: within a (debtor, day) the
+    previous row is a `lag`; the first row of a day takes the last row of
+    the debtor's previous day with changes, found by a `lag` over one row
+    per (debtor, day).
+    """
     from pyspark.sql import Window
 
     rows = (
         history.where(F.col("debtor_limit").isNotNull())
         .select("original_id", "created_at", "debtor_limit")
         .distinct()
+        .withColumn("_day", F.to_date("created_at"))
     )
-    w = Window.partitionBy("original_id").orderBy("created_at", "debtor_limit")
-    return rows.select(
+    within = Window.partitionBy("original_id", "_day").orderBy("created_at", "debtor_limit")
+    ranked = rows.select(
+        "*",
+        F.lag("debtor_limit").over(within).alias("_prev"),
+        F.row_number().over(within).alias("_pos"),
+    )
+    days = Window.partitionBy("original_id").orderBy("_day")
+    last_of_day = rows.groupBy("original_id", "_day").agg(
+        F.max(F.struct("created_at", "debtor_limit")).alias("_last"))
+    carry = last_of_day.select(
+        "original_id", "_day", F.lag(F.col("_last.debtor_limit")).over(days).alias("_carry"))
+    j = ranked.join(carry, ["original_id", "_day"])
+    return j.select(
         "original_id", "created_at", "debtor_limit",
-        F.lag("debtor_limit").over(w).alias("previous_debtor_limit"),
+        F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_prev")).alias("previous_debtor_limit"),
     )
 
 

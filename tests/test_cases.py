@@ -330,3 +330,20 @@ def test_sql_with_bound_parameters(spark):
     df = t.sql(spark, "SELECT debtor_id, sum(approved_accounts_receivable_amount) AS cents FROM invoices "
                       "WHERE debtor_id = :debtor GROUP BY debtor_id", debtor="1")
     assert rows(df, "debtor_id", "cents") == [("1", 350)]
+
+
+def test_limit_changes_across_and_within_days(spark):
+    hist = spark.createDataFrame(
+        [("a", 100, ts("2001-06-01 09:00:00")), ("a", 300, ts("2001-06-01 09:00:00")),
+         ("a", 200, ts("2001-06-01 10:00:00")), ("a", 200, ts("2001-06-01 10:00:00")),
+         ("a", None, ts("2001-06-02 10:00:00")), ("a", 50, ts("2001-06-05 08:00:00")),
+         ("b", 70, ts("2001-06-05 07:00:00"))],
+        schemas.DEBTORS_HISTORY)
+    got = sorted(rows(ex.limit_changes(hist), "original_id", "created_at", "debtor_limit", "previous_debtor_limit"))
+    assert got == [
+        ("a", ts("2001-06-01 09:00:00"), 100, None),
+        ("a", ts("2001-06-01 09:00:00"), 300, 100),
+        ("a", ts("2001-06-01 10:00:00"), 200, 300),
+        ("a", ts("2001-06-05 08:00:00"), 50, 200),
+        ("b", ts("2001-06-05 07:00:00"), 70, None),
+    ]
