@@ -26,8 +26,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this on the large side is split over several tasks.
+# A key with more rows than this on the large side is split over several
+# tasks. A session can override it with the setting named below.
 ROWS_PER_SPLIT = 2_000_000
+ROWS_PER_SPLIT_CONF = "creditlens.skew.rowsPerSplit"
 
 _SPLITS, _SPLIT = "_splits", "_split"
 
@@ -37,6 +39,11 @@ def key_counts(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
 
 
+def session_split_size(spark) -> int:
+    """The split size of the session (ROWS_PER_SPLIT unless overridden)."""
+    return int(spark.conf.get(ROWS_PER_SPLIT_CONF, str(ROWS_PER_SPLIT)))
+
+
 def hot_keys(counts: DataFrame, key: str, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """(key, _splits) for the keys with more than `rows_per_split` rows."""
     return counts.where(F.col("_n") > F.lit(rows_per_split)).select(
@@ -44,18 +51,20 @@ def hot_keys(counts: DataFrame, key: str, rows_per_split: int = ROWS_PER_SPLIT)
 
 
 def split_join(large: DataFrame, small: DataFrame, key: str, how: str, spread_by: str,
-               counts: DataFrame | None = None, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+               counts: DataFrame | None = None, rows_per_split: int | None = None) -> DataFrame:
     """`large.join(small, key, how)` with hot keys split over several tasks.
 
     `spread_by` names a column of `large` that varies within a key (a row
     id). `counts` gives rows per key of `large` as (key, _n); by default they
-    are counted from `large` itself.
+    are counted from `large` itself. `rows_per_split` defaults to the
+    session's setting.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
     counts = key_counts(large, key) if counts is None else counts
-    # Bounded: at most (rows of large) / rows_per_split keys.
-    hot = F.broadcast(hot_keys(counts, key, rows_per_split))
+    size = rows_per_split or session_split_size(large.sparkSession)
+    # Bounded: at most (rows of large) / size keys.
+    hot = F.broadcast(hot_keys(counts, key, size))
     splits = F.coalesce(F.col(_SPLITS), F.lit(1))
     big = large.join(hot, key, "left").select(
         *[F.col(c) for c in large.columns],

@@ -45,3 +45,29 @@ def test_hot_key_rows_land_in_several_splits(sides):
     splits = (large.where(F.col("debtor_id") == "hot")
               .select(F.pmod(F.xxhash64("id"), F.lit(14)).alias("s")).distinct().count())
     assert splits > 5
+
+
+@pytest.mark.parametrize("name", ["open_volume_lifetime", "breach_invoices", "client_shares", "ingest_invoices",
+                                  "debtor_scorecard"])
+def test_queries_with_split_hot_debtors_match_reference(spark, name):
+    # A tiny split size makes every busy debtor hot, so the split path runs
+    # inside real queries on the small tables.
+    from creditlens.operators.skew import ROWS_PER_SPLIT_CONF
+    from creditlens.plans import monitor, operations, periods
+    from creditlens.plans import exposure as plans_exposure
+    from creditlens.plans.reference import reference_sql
+    from helpers import run_duckdb, spark_rows, tables_dir
+
+    fn = {"open_volume_lifetime": plans_exposure.open_volume_lifetime, "breach_invoices": monitor.breach_invoices,
+          "client_shares": periods.client_shares, "ingest_invoices": operations.ingest_invoices,
+          "debtor_scorecard": monitor.debtor_scorecard}[name]
+    path = tables_dir("sf0.001")
+    spark.conf.set(ROWS_PER_SPLIT_CONF, "7")
+    try:
+        df = fn(spark, path)
+        cols, want = run_duckdb(path, reference_sql()[name])
+        got = spark_rows(df, cols)
+    finally:
+        spark.conf.unset(ROWS_PER_SPLIT_CONF)
+    problems = compare_rows(cols, got, want)
+    assert not problems, "\n".join(problems)
