@@ -230,6 +230,12 @@ def with_runs(df: DataFrame, runs, applies=None) -> DataFrame:
     """Each row once per run date r for which `applies(r)` holds, in column
     run_date. The run list is a short, fixed parameter, so this is a bounded
     explode of a literal array on each row, not a join."""
+    if len(runs) == 1:
+        # One run: a constant column and a plain filter, which Catalyst can
+        # fold and push into the scan.
+        r = as_date(runs[0])
+        out = df if applies is None else df.where(applies(r))
+        return out.select("*", r.alias(RUN))
     arr = F.array(*[as_date(r) for r in runs])
     if applies is not None:
         arr = F.filter(arr, applies)
@@ -239,6 +245,8 @@ def with_runs(df: DataFrame, runs, applies=None) -> DataFrame:
 def per_run(runs, value_of) -> Column:
     """A date worked out on the driver for each run date, looked up by the
     row's run_date (a literal map with one entry per run)."""
+    if len(runs) == 1:
+        return as_date(value_of(runs[0]))
     pairs = []
     for r in runs:
         pairs += [as_date(r), as_date(value_of(r))]

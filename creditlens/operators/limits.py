@@ -219,9 +219,9 @@ def recommend_limits(t: Tables, as_of, policy: LimitPolicy = DEFAULT_POLICY, mat
     date of a sequence of run dates (column run_date tells the runs apart).
 
     All runs share each invoice scan and each shuffle: run_date is one more
-    grouping and join key. The weekly series (runs x debtors x 52 rows) and
-    the first pass (one row per run and registration) feed several later
-    steps. With `materialize`, each is computed once and checkpointed to the
+    grouping and join key. The weekly series (runs x debtors x 52 rows), the
+    correction flags and the first pass (one row per run and registration)
+    feed several later steps. With `materialize`, each is computed once and checkpointed to the
     shared checkpoint folder, which cuts the lineage (a lost executor
     recomputes from the checkpoint, not from the invoice scan) and keeps the
     later plans small.
@@ -230,6 +230,10 @@ def recommend_limits(t: Tables, as_of, policy: LimitPolicy = DEFAULT_POLICY, mat
     if materialize:
         weekly = weekly.checkpoint()
     flags = correction_flags(t, as_of, weekly, policy)
+    if materialize:
+        # Used by the first pass and by the consolidation: computed once
+        # (two invoice aggregations) instead of twice.
+        flags = flags.checkpoint()
     fp = first_pass_limits(weekly_volume_statistics(t, as_of, weekly, flags), policy)
     if materialize:
         fp = fp.checkpoint()
