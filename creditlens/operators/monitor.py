@@ -436,3 +436,39 @@ def flag_rate_weekly(t: Tables, as_of, lookback_days: int = 365) -> DataFrame:
     )
     return g.select("debtor_id", "snapshot_date", "created", "flagged",
                     (F.lit(100.0) * safe_ratio("flagged", "created")).alias("pct_flagged"))
+
+
+# Age bands of open receivables, in complete days since approval:
+# output column, lowest age, highest age (None: no upper end).
+RECEIVABLE_AGE_BANDS = [
+    ("dollars_0_30", 0, 30),
+    ("dollars_31_60", 31, 60),
+    ("dollars_61_90", 61, 90),
+    ("dollars_over_90", 91, None),
+]
+
+
+def receivables_ageing(t: Tables, as_of) -> DataFrame:
+    """Open dollars per debtor at as_of midnight, split by how many complete
+    days ago each open invoice was approved (0-30, 31-60, 61-90, over 90):
+    the receivables ageing view. One aggregation per debtor with map-side
+    partial sums, so a debtor owning much of the book never meets one task
+    unaggregated."""
+    tick = midnight(as_date(as_of))
+    inv = dedupe_by(t.invoices.where(open_at(tick)).select("id", "debtor_id", AMOUNT, "approved_date"))
+    age = whole_days("approved_date", tick)
+    zero = F.lit(0).cast("long")
+
+    def band_cents(lo, hi):
+        inside = (age >= lo) if hi is None else ((age >= lo) & (age <= hi))
+        return F.coalesce(F.sum(F.when(inside, F.col(AMOUNT))), zero)
+
+    g = inv.groupBy("debtor_id").agg(
+        F.count("id").alias("open_invoices"),
+        F.coalesce(F.sum(AMOUNT), zero).alias("_open"),
+        *[band_cents(lo, hi).alias(f"_{name}") for name, lo, hi in RECEIVABLE_AGE_BANDS],
+    )
+    return g.select(
+        "debtor_id", "open_invoices", dollars("_open").alias("open_dollars"),
+        *[dollars(f"_{name}").alias(name) for name, _, _ in RECEIVABLE_AGE_BANDS],
+    )

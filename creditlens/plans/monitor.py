@@ -111,3 +111,8 @@ def limit_headroom(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -
     """Live limit, modelled limit and 91-day peak balance per debtor."""
     t = load(spark, tables_path)
     return lm.limit_headroom(t, as_of, lm.recommend_limits(t, as_of))
+
+
+def receivables_ageing(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Open dollars per debtor by age band of approval (0-30, 31-60, 61-90, over 90 days)."""
+    return mo.receivables_ageing(load(spark, tables_path), as_of)

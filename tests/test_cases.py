@@ -347,3 +347,19 @@ def test_limit_changes_across_and_within_days(spark):
         ("a", ts("2001-06-05 08:00:00"), 50, 200),
         ("b", ts("2001-06-05 07:00:00"), 70, None),
     ]
+
+
+def test_receivables_ageing_band_edges(spark):
+    # as_of 2001-06-13 00:00: approved 2001-05-14 00:00 is 30 complete days old,
+    # 2001-05-13 23:00 is 30 days and 1 hour (still 30), 2001-05-13 00:00 is 31.
+    t = tables(spark, debtors=[debtor("1")], invoices=[
+        invoice("i1", "1", 100, "2001-05-14 00:00:00"),
+        invoice("i2", "1", 200, "2001-05-13 23:00:00"),
+        invoice("i3", "1", 400, "2001-05-13 00:00:00"),
+        invoice("i4", "1", None, "2001-01-01 00:00:00"),
+        invoice("i5", "1", 800, "2001-01-01 00:00:00", paid="2001-06-12 00:00:00"),
+        invoice("i6", "1", 1600, "2001-06-13 00:00:00"),
+    ])
+    r = mo.receivables_ageing(t, AS_OF).collect()[0]
+    assert (r.open_invoices, r.open_dollars) == (4, 7.0)
+    assert (r.dollars_0_30, r.dollars_31_60, r.dollars_61_90, r.dollars_over_90) == (3.0, 4.0, 0.0, 0.0)
