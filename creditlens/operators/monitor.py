@@ -23,6 +23,7 @@ from creditlens.functions.columns import (
     as_date,
     contains_text,
     dollars,
+    in_period,
     midnight,
     open_at,
     safe_ratio,
@@ -472,3 +473,57 @@ def receivables_ageing(t: Tables, as_of) -> DataFrame:
         "debtor_id", "open_invoices", dollars("_open").alias("open_dollars"),
         *[dollars(f"_{name}").alias(name) for name, _, _ in RECEIVABLE_AGE_BANDS],
     )
+
+
+def payment_delay_drift(t: Tables, as_of, recent_days: int = 30, prior_days: int = 90) -> DataFrame:
+    """Per debtor: mean days to pay of invoices paid in the last
+    `recent_days` days before as_of midnight against those paid in the
+    `prior_days` days before that, and the change (positive: paying
+    slower). Debtors with a payment in either window appear."""
+    tick = midnight(as_date(as_of))
+    recent_end = tick
+    prior_end = F.timestamp_add("DAY", F.lit(-recent_days), tick)
+    inv = dedupe_by(
+        t.invoices.where(
+            F.col("approved_date").isNotNull()
+            & in_period("paid_date", tick, recent_days + prior_days)
+        ).select("id", "debtor_id", "approved_date", "paid_date")
+    )
+    dtp = whole_days("approved_date", "paid_date").cast("double")
+    recent = in_period("paid_date", recent_end, recent_days)
+    prior = in_period("paid_date", prior_end, prior_days)
+    g = inv.groupBy("debtor_id").agg(
+        F.count(F.when(recent, F.col("id"))).alias("recent_paid"),
+        F.avg(F.when(recent, dtp)).alias("recent_avg_dtp"),
+        F.count(F.when(prior, F.col("id"))).alias("prior_paid"),
+        F.avg(F.when(prior, dtp)).alias("prior_avg_dtp"),
+    )
+    change = F.col("recent_avg_dtp") - F.col("prior_avg_dtp")
+    return g.select(
+        "debtor_id", "recent_paid", "recent_avg_dtp", "prior_paid", "prior_avg_dtp",
+        change.alias("dtp_change"), F.coalesce(change > 0, F.lit(False)).alias("slowing"),
+    )
+
+
+def client_cross_exposure(t: Tables, as_of) -> DataFrame:
+    """Per client: open dollars at as_of midnight across all debtors, the
+    part owed by debtors that are exhausted now, its share, and how many
+    debtors of each kind. Invoices are first summed per (client, debtor),
+    so the per-debtor flag joins one row per pair, never raw invoices."""
+    tick = midnight(as_date(as_of))
+    inv = dedupe_by(t.invoices.where(open_at(tick)).select("id", "debtor_id", "client_id", AMOUNT))
+    pairs = inv.groupBy("client_id", "debtor_id").agg(F.sum(AMOUNT).alias("_cents"))
+    exhausted = exhausted_debtors(t).select(F.col("id").alias("debtor_id"), F.lit(True).alias("_ex")).distinct()
+    j = pairs.join(exhausted, "debtor_id", "left")
+    ex_flag = F.coalesce(F.col("_ex"), F.lit(False))
+    g = j.groupBy("client_id").agg(
+        F.sum("_cents").alias("_open"),
+        F.coalesce(F.sum(F.when(ex_flag, F.col("_cents"))), F.lit(0).cast("long")).alias("_exh"),
+        F.countDistinct("debtor_id").alias("debtors"),
+        F.countDistinct(F.when(ex_flag, F.col("debtor_id"))).alias("exhausted_debtors"),
+    )
+    return g.select(
+        "client_id", dollars("_open").alias("open_dollars"), dollars("_exh").alias("exhausted_dollars"),
+        (F.lit(100.0) * safe_ratio("_exh", "_open")).alias("exhausted_share_pct"),
+        "debtors", "exhausted_debtors",
+    )

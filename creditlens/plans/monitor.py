@@ -116,3 +116,13 @@ def limit_headroom(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -
 def receivables_ageing(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Open dollars per debtor by age band of approval (0-30, 31-60, 61-90, over 90 days)."""
     return mo.receivables_ageing(load(spark, tables_path), as_of)
+
+
+def payment_delay_drift(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Mean days to pay over the last 30 days against the 90 days before, per debtor."""
+    return mo.payment_delay_drift(load(spark, tables_path), as_of)
+
+
+def client_cross_exposure(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per client: open dollars, and the part owed by exhausted debtors."""
+    return mo.client_cross_exposure(load(spark, tables_path), as_of)
