@@ -527,3 +527,25 @@ def client_cross_exposure(t: Tables, as_of) -> DataFrame:
         (F.lit(100.0) * safe_ratio("_exh", "_open")).alias("exhausted_share_pct"),
         "debtors", "exhausted_debtors",
     )
+
+
+def utilization_trend(t: Tables, as_of, days: int = 364) -> DataFrame:
+    """Per active debtor and week (Monday start) of the `days + 1` dates
+    ending at as_of: peak open dollars, peak utilization (open volume over
+    the limit in force, in percent) and days at or over the limit, counting
+    days with both an open balance and a limit. Both daily series are
+    already one row per (debtor, date), so the join and the weekly roll-up
+    never see raw invoices."""
+    vol = ex.open_volume_trailing(t, as_of, days).withColumnRenamed("id", "_vid")
+    lim = ex.limit_history_trailing(t, as_of, days).withColumnRenamed("snapshot_date", "_ld")
+    j = vol.join(lim, (vol._vid == lim.original_id) & (vol.snapshot_date == lim._ld))
+    d = F.col("snapshot_date")
+    monday = F.date_sub(d, ((F.dayofweek(d) + 5) % 7).cast("int"))
+    g = j.groupBy(F.col("_vid").alias("id"), monday.alias("week_start")).agg(
+        F.max("approved_amount").alias("peak_open_dollars"),
+        F.max(safe_ratio("approved_amount", "debtor_limit")).alias("_peak"),
+        F.count(F.when(F.col("approved_amount") >= F.col("debtor_limit"), True)).alias("days_at_or_over_limit"),
+        F.count(F.lit(1)).alias("days"),
+    )
+    return g.select("id", "week_start", "peak_open_dollars", (F.lit(100.0) * F.col("_peak")).alias("peak_utilization_pct"),
+                    "days_at_or_over_limit", "days")

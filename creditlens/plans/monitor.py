@@ -126,3 +126,8 @@ def payment_delay_drift(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_
 def client_cross_exposure(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per client: open dollars, and the part owed by exhausted debtors."""
     return mo.client_cross_exposure(load(spark, tables_path), as_of)
+
+
+def utilization_trend(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Weekly peak utilization of each active debtor's limit over the last year."""
+    return mo.utilization_trend(load(spark, tables_path), as_of)
