@@ -182,13 +182,14 @@ def open_volume_lifetime_for(t: Tables, debtors: DataFrame, as_of) -> DataFrame:
     timestamp back by that offset turns them into midnight ticks."""
     ticks = lifetime_ticks(debtors, as_of)
     a = as_date(as_of)
-    inv = dedupe_by(
+    inv = (
         t.invoices.where(F.col("approved_date").isNotNull() & (F.col("approved_date") < midnight(a)))
         .select("id", "debtor_id", AMOUNT, "approved_date", "paid_date")
     )
-    # A hot debtor's invoices are split over several tasks for this join.
-    joined = split_join(inv, ticks.withColumnRenamed("id", "debtor_id"), "debtor_id", "inner", "id",
-                        counts=key_counts(t.invoices, "debtor_id"))
+    # Only the given debtors' invoices are de-duplicated: the join comes
+    # first. A hot debtor's invoices are split over several tasks for it.
+    joined = dedupe_by(split_join(inv, ticks.withColumnRenamed("id", "debtor_id"), "debtor_id", "inner", "id",
+                                  counts=key_counts(t.invoices, "debtor_id")))
     approved = F.timestamp_add("MICROSECOND", -F.col("tod_micros"), F.col("approved_date"))
     paid = F.timestamp_add("MICROSECOND", -F.col("tod_micros"), F.col("paid_date"))
     first, last = open_intervals_at_midnight(joined, DAY, approved, paid)
