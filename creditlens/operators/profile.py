@@ -114,13 +114,8 @@ def client_shares(invoices: DataFrame, cohorts: Sequence[int] = DEFAULT_COHORTS,
     )).alias("cohort"))
     per = c.groupBy("debtor_id", "cohort", "client_id").agg(F.sum(AMOUNT).alias("_cents"))
     totals = per.groupBy("debtor_id", "cohort").agg(F.sum("_cents").alias("_total"))
-    w = Window.partitionBy("debtor_id", "cohort").orderBy(F.desc("_cents"), F.asc_nulls_last("client_id"))
-    ranked = per.select(
-        "*",
-        F.row_number().over(w).alias("rank"),
-        F.sum("_cents").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
-    )
-    out = ranked.join(totals, ["debtor_id", "cohort"])
+    out = ranked_running_sum(per, ["debtor_id", "cohort"], "_cents", "client_id").join(
+        totals, ["debtor_id", "cohort"])
     return out.select(
         "debtor_id", F.col("cohort").cast("int").alias("cohort"), "client_id",
         dollars("_cents").alias("dollars"), F.col("rank").cast("int").alias("rank"),
@@ -128,6 +123,48 @@ def client_shares(invoices: DataFrame, cohorts: Sequence[int] = DEFAULT_COHORTS,
     )
 
 
+def _value_band(x: F.Column) -> F.Column:
+    """A non-decreasing band of a value: eight bands per doubling of its
+    magnitude, 0 for zero, mirrored below zero, lowest for NULL."""
+    mag = F.floor(F.log2(F.abs(x)) * F.lit(8)).cast("long")
+    return (F.when(x.isNull(), F.lit(-(1 << 40)))
+            .when(x > 0, mag + 1)
+            .when(x < 0, -mag - 1)
+            .otherwise(F.lit(0)).cast("long"))
+
+
+def ranked_running_sum(rows: DataFrame, group: Sequence[str], value: str, tie: str) -> DataFrame:
+    """Rows with `rank` (1 = largest `value`, ties by `tie` ascending, NULL
+    values last) and `_cum`, the running sum of `value` in that order, per
+    group.
+
+    The ordering is split by value band, so a group holding a large share
+    of all rows is spread over many tasks: rank and running sum are taken
+    within (group, band) and offset by the count and sum of the higher bands
+    of the group, found by a window over one row per (group, band).
+    """
+    group = list(group)
+    banded = rows.withColumn("_band", _value_band(F.col(value)))
+    within = Window.partitionBy(*group, "_band").orderBy(F.desc(value), F.asc_nulls_last(tie))
+    ranked = banded.select(
+        "*",
+        F.row_number().over(within).alias("_r"),
+        F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cin"),
+    )
+    bands = banded.groupBy(*group, "_band").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+    higher = Window.partitionBy(*group).orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bands.select(
+        *group, "_band",
+        F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_off_n"),
+        F.sum("_s").over(higher).alias("_off_s"),
+    )
+    j = ranked.join(offsets, [*group, "_band"])
+    off_s, cin = F.col("_off_s"), F.col("_cin")
+    cum = F.when(off_s.isNull() & cin.isNull(), F.lit(None)).otherwise(
+        F.coalesce(off_s, F.lit(0)) + F.coalesce(cin, F.lit(0)))
+    return j.select(*rows.columns, (F.col("_off_n") + F.col("_r")).alias("rank"), cum.alias("_cum"))
+
+
 def client_concentration(shares: DataFrame, unit: str = "weeks") -> DataFrame:
     """Client count, top-3 share, clients needed for 25/50/75% and dollars
     per client, per debtor and cohort."""

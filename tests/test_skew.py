@@ -71,3 +71,26 @@ def test_queries_with_split_hot_debtors_match_reference(spark, name):
         spark.conf.unset(ROWS_PER_SPLIT_CONF)
     problems = compare_rows(cols, got, want)
     assert not problems, "\n".join(problems)
+
+
+def test_banded_rank_and_running_sum_equal_one_window(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from creditlens.operators.profile import ranked_running_sum
+
+    rng = random.Random(11)
+    values = [None, 0, 1, -1, 2, 3, 1000, -1000, 999, 1001, 10**12, -(10**12)]
+    rows = [(f"g{rng.randint(0, 2)}", f"c{rng.randint(0, 40)}" if rng.random() > 0.05 else None,
+             rng.choice(values) if rng.random() < 0.3 else rng.randint(-5000, 5_000_000)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "g string, c string, v long").dropDuplicates(["g", "c"])
+    w = Window.partitionBy("g").orderBy(F.desc("v"), F.asc_nulls_last("c"))
+    want = df.select("g", "c", "v", F.row_number().over(w).alias("rank"),
+                     F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"))
+    got = ranked_running_sum(df, ["g"], "v", "c")
+    cols = ["g", "c", "v", "rank", "_cum"]
+    problems = compare_rows(cols, [tuple(r) for r in got.select(*cols).collect()],
+                            [tuple(r) for r in want.collect()])
+    assert not problems, "\n".join(problems)
