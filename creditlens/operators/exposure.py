@@ -49,16 +49,19 @@ def daily_open_volume(
     first_date: _dt.date,
     last_date: _dt.date,
     keep: DataFrame | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Open volume per debtor at each midnight from `first_date` to
-    `last_date`: (debtor_id, snapshot_date, open_count, open_amount cents)."""
+    `last_date`: (debtor_id, snapshot_date, open_count, open_amount cents).
+    `unique`: the invoice rows are already free of repeats."""
     lo, hi = as_date(first_date), as_date(last_date)
     inv = dedupe_by(
         invoices.where(
             F.col("approved_date").isNotNull()
             & (F.col("approved_date") < midnight(hi))
             & (F.col("paid_date").isNull() | (F.col("paid_date") >= midnight(lo)))
-        ).select("id", "debtor_id", AMOUNT, "approved_date", "paid_date")
+        ).select("id", "debtor_id", AMOUNT, "approved_date", "paid_date"),
+        unique=unique,
     )
     first, last = open_intervals_at_midnight(inv, DAY, F.col("approved_date"), F.col("paid_date"))
     return open_balance(inv, ["debtor_id"], first, last, F.col(AMOUNT), DAY, lo, hi, keep=keep)
@@ -73,7 +76,7 @@ def open_volume_trailing(t: Tables, as_of, days: int = DEFAULT_HORIZONS.trailing
     chosen = _ids_frame(ids, t.debtors, "debtor_id")
     if chosen is not None:
         keep = keep.join(chosen, "debtor_id", "left_semi")
-    vol = daily_open_volume(t.invoices, spine.first, spine.last, keep=keep)
+    vol = daily_open_volume(t.invoices, spine.first, spine.last, keep=keep, unique=t.unique_invoices)
     return vol.select(
         F.col("debtor_id").alias("id"), "snapshot_date", dollars("open_amount").alias("approved_amount")
     )

@@ -131,15 +131,16 @@ def in_force(
     return ranges.select(key, F.explode(F.sequence(F.col("_s"), F.col("_e"))).alias(date_name), value)
 
 
-def dedupe_by(df: DataFrame, key: str = "id") -> DataFrame:
+def dedupe_by(df: DataFrame, key: str = "id", unique: bool = False) -> DataFrame:
     """One row per key, for tables whose rows equal in the key are exact
     copies: a distinct over the projected columns (which include the key).
     Grouping on every column keeps the aggregation hash-based with no
     buffers, where dropDuplicates would sort to keep a `first` of each
-    string column."""
+    string column. `unique` says the rows are already distinct (a table
+    written without repeats), so no shuffle is needed."""
     if key not in df.columns:
         raise ValueError(f"{key} must be among the projected columns")
-    return df.distinct()
+    return df if unique else df.distinct()
 
 
 def registrations(brokers: DataFrame) -> DataFrame:

@@ -74,12 +74,13 @@ def period_spec(grain: str, as_of, h: Horizons = DEFAULT_HORIZONS) -> PeriodSpec
     raise ValueError(f"unknown grain {grain!r}")
 
 
-def unpaid_ageing(invoices: DataFrame, as_of) -> DataFrame:
+def unpaid_ageing(invoices: DataFrame, as_of, unique: bool = False) -> DataFrame:
     """Mean whole-day age at as_of midnight of each debtor's approved, unpaid
     invoices (negative for approvals after that midnight)."""
     inv = dedupe_by(
         invoices.where(F.col("approved_date").isNotNull() & F.col("paid_date").isNull()).select(
-            "id", "debtor_id", "approved_date")
+            "id", "debtor_id", "approved_date"),
+        unique=unique,
     )
     age = whole_days("approved_date", midnight(as_date(as_of)))
     return inv.groupBy("debtor_id").agg(F.avg(age.cast("double")).alias("avg_ageing"))
@@ -109,14 +110,14 @@ def _flows(inv: DataFrame, spine: Spine, period_days: int, candidates: int) -> D
     )
 
 
-def period_measures(invoices: DataFrame, as_of, spec: PeriodSpec) -> DataFrame:
+def period_measures(invoices: DataFrame, as_of, spec: PeriodSpec, unique: bool = False) -> DataFrame:
     """The eight measures per debtor_id and snapshot (no debtor attributes)."""
     a = to_date(as_of)
     inv = invoices.select("id", "debtor_id", "client_id", AMOUNT, "approved_date", "paid_date")
     if spec.cutoff_days is not None:
         since = midnight(as_date(a - _dt.timedelta(days=spec.cutoff_days)))
         inv = inv.where((F.col("approved_date") >= since) | (F.col("paid_date") >= since))
-    inv = dedupe_by(inv)
+    inv = dedupe_by(inv, unique=unique)
     flows = _flows(inv, spec.spine, spec.period_days, spec.candidates)
     g = spec.spine.grain
     first = g.ceil(F.date_add(F.to_date("approved_date"), 1))
@@ -150,13 +151,13 @@ def period_metrics(t: Tables, as_of, grain: str, h: Horizons = DEFAULT_HORIZONS)
     registration and snapshot, with debtor attributes, longevity and the
     mean age of unpaid invoices. Money attributes stay in cents."""
     spec = period_spec(grain, as_of, h)
-    m = period_measures(t.invoices, as_of, spec)
+    m = period_measures(t.invoices, as_of, spec, unique=t.unique_invoices)
     deb = ex.active_debtors(t.debtors).select(
         "id", "name", "rating", F.col("approved_total").alias("current_approved_total"), "debtor_limit",
         whole_days("created_at", midnight(as_date(as_of))).alias("longevity_in_days"),
     )
     j = m.join(deb, m.debtor_id == deb.id).drop("debtor_id")
-    age = unpaid_ageing(t.invoices, as_of).withColumnRenamed("debtor_id", "_gid")
+    age = unpaid_ageing(t.invoices, as_of, unique=t.unique_invoices).withColumnRenamed("debtor_id", "_gid")
     j = j.join(age, j.id == age._gid, "left").drop("_gid")
     return attach_registrations(j, t.brokers).select(*OUTPUT)
 

@@ -9,7 +9,7 @@ reads stay lazy: Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +74,8 @@ class Tables:
     invoice_updates: DataFrame
     limit_proposals: DataFrame | None = None
     extra: dict = field(default_factory=dict)
+    # True when `invoices` holds no repeated rows (see with_unique_invoices).
+    unique_invoices: bool = False
 
     @classmethod
     def parquet(cls, spark: SparkSession, root: str, with_proposals: bool = True) -> "Tables":
@@ -121,6 +123,18 @@ class Tables:
         conformed = {k: _conform(v, k) if k in SOURCE_SCHEMAS else v for k, v in frames.items()}
         return cls(**conformed)
 
+    def with_unique_invoices(self, path: str) -> "Tables":
+        """Write the invoices once without repeated rows to `path` (Parquet)
+        and return tables that read them from there, marked so operators
+        skip their own de-duplication. Reports built from the result share
+        one de-duplication shuffle, and the written table cuts their
+        lineage: a lost executor re-reads it instead of the raw source."""
+        spark = self.invoices.sparkSession
+        self.invoices.select(*[f.name for f in SOURCE_SCHEMAS["invoices"].fields]).distinct() \
+            .write.mode("overwrite").parquet(path)
+        written = spark.read.schema(SOURCE_SCHEMAS["invoices"]).parquet(path)
+        return replace(self, invoices=written, unique_invoices=True)
+
     def register_views(self, spark: SparkSession) -> None:
         """Expose the tables as temporary views for ad-hoc SQL (`spark.sql`)."""
         for name in SOURCE_SCHEMAS:

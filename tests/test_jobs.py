@@ -114,3 +114,23 @@ def test_recommended_limits_are_round(spark):
     rows = lm.recommend_limits(t, DEFAULT_AS_OF).select("adjusted_broker_limit_2").collect()
     assert rows and all(r[0] % 1000 == 0 and r[0] >= 0 for r in rows)
     assert dt.date(2026, 6, 10) == DEFAULT_AS_OF
+
+
+def test_shared_unique_invoices_give_the_same_reports(spark, scratch):
+    # The odd tables repeat invoice rows; reports built from the written,
+    # de-duplicated copy must equal those built from the source.
+    from creditlens.operators import periods as pm
+    from helpers import compare_rows
+
+    t = load(spark, tables_dir("odd"))
+    shared = t.with_unique_invoices(os.path.join(scratch, "invoices"))
+    assert shared.unique_invoices and shared.invoices.count() == t.invoices.distinct().count()
+    cases = [lambda x: pm.period_metrics(x, DEFAULT_AS_OF, "weekly"),
+             lambda x: pm.period_metrics(x, DEFAULT_AS_OF, "month_to_date"),
+             lambda x: ex.open_volume_trailing(x, DEFAULT_AS_OF)]
+    for build in cases:
+        want, got = build(t), build(shared)
+        cols = want.columns
+        assert got.columns == cols
+        problems = compare_rows(cols, [tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+        assert not problems, "\n".join(problems)
