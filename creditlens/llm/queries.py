@@ -15,8 +15,10 @@ from creditlens.llm.line_dedup import drop_shared_lines
 from creditlens.llm.main_text import main_texts
 from creditlens.llm.near_duplicates import near_duplicate_groups
 from creditlens.llm.packing import pack_documents
+from creditlens.llm.pseudo_likelihood import score_documents
 from creditlens.llm.quality_classifier import grade_documents
 from creditlens.llm.quality_rules import quality_verdicts
+from creditlens.llm.segmentation import segment_documents
 from creditlens.llm.web_archive import archive_pages
 
 
@@ -70,3 +72,13 @@ def archived_pages(spark: SparkSession, tables_path: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, tables_path: str) -> DataFrame:
     """The main text of every page."""
     return main_texts(_table(spark, tables_path, "pages"))
+
+
+def document_segments(spark: SparkSession, tables_path: str) -> DataFrame:
+    """The best segmentation of every document into pieces."""
+    return segment_documents(_table(spark, tables_path, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, tables_path: str) -> DataFrame:
+    """The pseudo-likelihood of every document under a network trained on all."""
+    return score_documents(_table(spark, tables_path, "documents"))
