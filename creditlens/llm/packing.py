@@ -23,7 +23,7 @@ from creditlens.llm.words import byte_lengths, slices
 
 WINDOW, END_OF_TEXT = 2048, 1
 DOCUMENTS_PER_SHARD, TERMS = 2000, 12
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 300_000
 BLANKS = re.compile(r"\s |\s$")
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 #: How byte-level BPE splits text before it merges bytes; same tokens as the

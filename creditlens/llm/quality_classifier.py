@@ -79,13 +79,14 @@ class OrdinalModel:
 def fit(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 300, shrink: float = 0.0005, seen: int = 4) -> OrdinalModel:
     """Fits the weights and thresholds by gradient steps on the likelihood.
     Features of fewer than `seen` documents keep weight 0."""
-    feature, owner = np.concatenate(rows).astype(np.int64), np.repeat(np.arange(len(rows)), [len(x) for x in rows])
-    common = np.bincount(feature, minlength=BUCKETS) >= seen
-    own = np.flatnonzero(common)
-    place = np.full(BUCKETS, -1)
+    documents = np.zeros(BUCKETS, np.int64)
+    for x in rows:
+        documents[x] += 1
+    own = np.flatnonzero(documents >= seen)
+    place = np.full(BUCKETS, -1, np.int32)
     place[own] = np.arange(len(own))
-    feature = place[feature]
-    owner, feature = owner[feature >= 0], feature[feature >= 0]
+    rows = [found[found >= 0] for found in (place[x] for x in rows)]
+    feature, owner = np.concatenate(rows), np.repeat(np.arange(len(rows), dtype=np.int32), [len(x) for x in rows])
     top = int(grades.max(initial=1))
     rank = np.array([(grades > j).mean() for j in range(top)]).clip(0.001, 0.999)
     w, cuts = np.zeros(len(own)), np.sort(-np.log(rank / (1 - rank)))

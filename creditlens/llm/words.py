@@ -20,7 +20,7 @@ import xxhash
 class WordValues(dict):
     """A dictionary that works out a missing word's value and remembers it."""
 
-    def __init__(self, value: Callable, most: int = 1_000_000):
+    def __init__(self, value: Callable, most: int = 300_000):
         super().__init__()
         self.value, self.most = value, most
 
