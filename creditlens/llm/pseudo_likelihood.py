@@ -31,7 +31,7 @@ BATCH, LEAST_STEPS = 2048, 150
 
 def _sums(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """Adds up the values of equal rows."""
-    order = np.argsort(rows, kind="stable")
+    order = np.argsort(rows.astype(np.uint16), kind="stable")  # short integers have a fast sort
     rows = rows[order]
     first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
     total = np.zeros((size, values.shape[1]), np.float32)
@@ -81,14 +81,16 @@ class WindowNetwork:
     def log_probabilities(self, text: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Of the words of `text` at some places, given their neighbours."""
         found = np.zeros(len(at))
-        for start in range(0, len(at), 20_000):
-            part = at[start : start + 20_000]
+        for start in range(0, len(at), 5000):
+            part = at[start : start + 5000]
             hidden, leaf = self.hidden(text, part), text[part]
+            odds = np.ones(len(part))  # one over the probability
             for depth in range(DEPTH):
                 node = self.nodes[2**depth + (leaf >> (DEPTH - depth))]
                 score = np.einsum("ij,ij->i", hidden, node[:, :-1]) + node[:, -1]
                 right = (leaf >> (DEPTH - depth - 1)) & 1
-                found[start : start + 20_000] -= np.logaddexp(0, np.where(right, -score, score))
+                odds *= 1 + np.exp(np.clip(np.where(right, -score, score), -50, 50))
+            found[start : start + 5000] = -np.log(odds)
         return found
 
     def train(self, text: np.ndarray, at: np.ndarray, seen: list[np.ndarray], rate: float = 0.1) -> None:
