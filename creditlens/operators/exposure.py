@@ -37,6 +37,16 @@ def _ids_frame(df_or_ids, spark_df: DataFrame, name: str = "id") -> DataFrame |
     return spark_df.sparkSession.createDataFrame([(i,) for i in ids], f"{name} string")
 
 
+def of_debtors(invoices: DataFrame, ids) -> DataFrame:
+    """The invoices of chosen debtors (all when `ids` is None), before anything
+    is shuffled. A list of ids reaches the scan as a filter."""
+    if ids is None:
+        return invoices
+    if isinstance(ids, DataFrame):
+        return invoices.join(_ids_frame(ids, invoices, "debtor_id"), "debtor_id", "left_semi")
+    return invoices.where(F.col("debtor_id").isin([ids] if isinstance(ids, str) else list(ids)))
+
+
 def open_intervals_at_midnight(invoices: DataFrame, grain: Grain, approved: Column, paid: Column) -> tuple:
     """First and last grid dates on which an invoice is open at midnight."""
     first = grain.ceil(F.date_add(F.to_date(approved), 1))
@@ -76,7 +86,8 @@ def open_volume_trailing(t: Tables, as_of, days: int = DEFAULT_HORIZONS.trailing
     chosen = _ids_frame(ids, t.debtors, "debtor_id")
     if chosen is not None:
         keep = keep.join(chosen, "debtor_id", "left_semi")
-    vol = daily_open_volume(t.invoices, spine.first, spine.last, keep=keep, unique=t.unique_invoices)
+    invoices = of_debtors(t.invoices, ids)
+    vol = daily_open_volume(invoices, spine.first, spine.last, keep=keep, unique=t.unique_invoices)
     return vol.select(
         F.col("debtor_id").alias("id"), "snapshot_date", dollars("open_amount").alias("approved_amount")
     )

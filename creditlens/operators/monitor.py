@@ -95,25 +95,6 @@ def resolve_debtor(t: Tables, name: str | None = None, dot: str | None = None, i
     return d.join(dots, d.id == dots._did, "left").select("id", "name", "dot").distinct()
 
 
-def resolve_debtors(t: Tables, searches: DataFrame) -> DataFrame:
-    """Batch form of `resolve_debtor`: `searches` has columns name, dot, id;
-    each row uses its first non-NULL field. Returns (id, name, dot) matches."""
-    s = searches.select("name", "dot", "id").withColumn("_n", F.monotonically_increasing_id())
-    by_name = s.where(F.col("name").isNotNull()).select("_n", F.col("name").alias("_key"))
-    by_dot = s.where(F.col("name").isNull() & F.col("dot").isNotNull()).select("_n", F.col("dot").alias("_key"))
-    by_id = s.where(F.col("name").isNull() & F.col("dot").isNull() & F.col("id").isNotNull()).select(
-        "_n", F.col("id").alias("_key"))
-    d = t.debtors.select("id", "name")
-    regs = t.brokers.where(F.col("debtor_id").isNotNull()).select(F.col("debtor_id").alias("id"), "dot")
-    m1 = d.join(by_name, d.name == by_name._key).select("id")
-    m2 = regs.join(by_dot, regs.dot == by_dot._key).select("id")
-    m3 = d.join(by_id, d.id == by_id._key).select("id")
-    hits = m1.unionByName(m2).unionByName(m3).distinct()
-    matched = d.join(hits, "id", "left_semi")
-    dots = regs.withColumnRenamed("id", "_did")
-    return matched.join(dots, matched.id == dots._did, "left").select("id", "name", "dot").distinct()
-
-
 def open_volume_lifetime(t: Tables, as_of, exhausted: DataFrame | None = None) -> DataFrame:
     """Daily open volume since onboarding for each exhausted debtor."""
     exhausted = exhausted_debtors(t) if exhausted is None else exhausted

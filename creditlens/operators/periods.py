@@ -288,10 +288,12 @@ def densify(t: Tables, as_of, grain: str, h: Horizons = DEFAULT_HORIZONS) -> Dat
     parts = [dense]
     if grain in ("weekly", "monthly"):
         to_date_rows = period_metrics(t, as_of, "week_to_date" if grain == "weekly" else "month_to_date", h)
-        r = regs.select(F.col("id").alias("_i"), F.col("mc").alias("_m"), F.col("dot").alias("_d"))
-        partial = to_date_rows.join(r, [to_date_rows.id == r._i, to_date_rows.mc.eqNullSafe(r._m),
-                                        to_date_rows.dot.eqNullSafe(r._d)], "left_semi")
-        parts.append(partial.select("id", "mc", "dot", "snapshot_date", F.lit(True).alias("is_partial"), *cols))
+        current = to_date_rows.select(F.col("id").alias("_i"), F.col("mc").alias("_m"), F.col("dot").alias("_d"), *cols)
+        # Every registration has a partial row, also one without activity in the current period.
+        partial = regs.join(current, [regs.id == current._i, regs.mc.eqNullSafe(current._m),
+                                      regs.dot.eqNullSafe(current._d)], "left")
+        parts.append(partial.select("id", "mc", "dot", F.lit(as_date(as_of)).alias("snapshot_date"),
+                                    F.lit(True).alias("is_partial"), *cols))
     allrows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     w = (Window.partitionBy("id", "mc", "dot").orderBy("snapshot_date", "is_partial")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -255,7 +255,7 @@ def profile_report(series: DataFrame, invoices: DataFrame, as_of,
 def trend_report(series: DataFrame, dense: DataFrame, cohorts: Sequence[int] = DEFAULT_COHORTS,
                  count: int = 5) -> DataFrame:
     """Per debtor and payment measure: cohort means and deviations (DTP
-    excluded) beside the values of the last `count` periods, oldest first as
+    excluded) beside the values of the last `count` periods (0: all), oldest first as
     `t-<k>` columns and `t0` for the latest closed period."""
     stats = cohort_statistics(series, cohorts, metrics=TREND_METRICS)
     wide_stats = stats.select("id", "metric", F.col("cohort").alias("_c"), "mean", "std").groupBy(
@@ -267,6 +267,8 @@ def trend_report(series: DataFrame, dense: DataFrame, cohorts: Sequence[int] = D
     lagged = per.select("id", "metric", "value",
                         F.concat(F.lit("t"), F.when(F.row_number().over(w) == 1, F.lit("0")).otherwise(
                             F.concat(F.lit("-"), (F.row_number().over(w) - 1).cast("string")))).alias("_t"))
-    labels = ["t0"] + [f"t-{k}" for k in range(1, count)]
+    # With 0, as many columns as the calendar has closed periods.
+    periods = count or dense.where(~F.col("is_partial")).agg(F.countDistinct("snapshot_date")).first()[0]
+    labels = ["t0"] + [f"t-{k}" for k in range(1, periods)]
     wide_trend = lagged.groupBy("id", "metric").pivot("_t", list(reversed(labels))).agg(F.first("value"))
     return wide_stats.join(wide_trend, ["id", "metric"], "full")

@@ -36,11 +36,3 @@ def most_changed_debtor(t: Tables) -> DataFrame:
     counts = t.debtors_history.where(F.col("original_id").isNotNull()).groupBy("original_id").agg(
         F.count("*").alias("_n"))
     return _top_key(counts, "original_id").select(F.col("_k").alias("id"))
-
-
-def most_common_name(t: Tables) -> DataFrame:
-    """A lookup for the debtor name shared by the most debtors (ties:
-    smallest name), as a (name, dot, id) search row."""
-    counts = t.debtors.groupBy("name").agg(F.count("*").alias("_n"))
-    return _top_key(counts, "name").select(
-        F.col("_k").alias("name"), F.lit(None).cast("string").alias("dot"), F.lit(None).cast("string").alias("id"))

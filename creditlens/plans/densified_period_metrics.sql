@@ -81,9 +81,9 @@ allrows AS (
   LEFT JOIN closed m ON m.id = r.id AND m.mc IS NOT DISTINCT FROM r.mc AND m.dot IS NOT DISTINCT FROM r.dot
                     AND m.snapshot_date = c.snapshot_date
   UNION ALL
-  SELECT w.id, w.mc, w.dot, w.snapshot_date, TRUE, w.invoice_approved, w.invoice_approved_dollars,
+  SELECT r.id, r.mc, r.dot, DATE '2026-06-10', TRUE, w.invoice_approved, w.invoice_approved_dollars,
          w.invoice_paid, w.invoice_paid_dollars, w.dtp, w.open_invoices_in_point, w.no_of_clients
-  FROM wtd w JOIN regs r ON r.id = w.id AND r.mc IS NOT DISTINCT FROM w.mc AND r.dot IS NOT DISTINCT FROM w.dot
+  FROM regs r LEFT JOIN wtd w ON r.id = w.id AND r.mc IS NOT DISTINCT FROM w.mc AND r.dot IS NOT DISTINCT FROM w.dot
 ),
 dense AS (
   SELECT id, mc, dot, snapshot_date, is_partial,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditlens.config import DEFAULT_AS_OF
 from creditlens.operators import limits as lm
 from creditlens.operators import monitor as mo
-from creditlens.plans.common import load, most_common_name
+from creditlens.plans.common import load
 
 
 def exhausted_debtors(spark: SparkSession, tables_path: str) -> DataFrame:
@@ -22,12 +22,9 @@ def debtor_position(spark: SparkSession, tables_path: str, ids=None) -> DataFram
 
 def resolve_debtor(spark: SparkSession, tables_path: str, name: str | None = None, dot: str | None = None,
                    id: str | None = None) -> DataFrame:
-    """Exact lookup by name, registry number or id. With no parameter, looks
-    up the name most debtors share (a lookup with several matches)."""
-    t = load(spark, tables_path)
-    if name is None and dot is None and id is None:
-        return mo.resolve_debtors(t, most_common_name(t))
-    return mo.resolve_debtor(t, name, dot, id)
+    """Exact lookup by name, registry number or id, in this order. No
+    parameter, or no match, gives no rows."""
+    return mo.resolve_debtor(load(spark, tables_path), name, dot, id)
 
 
 def exhaustion_count(spark: SparkSession, tables_path: str) -> DataFrame:

@@ -79,10 +79,7 @@ def debtor_invoices(spark: SparkSession, tables_path: str, ids=None) -> DataFram
     from creditlens.functions.columns import AMOUNT, dollars
 
     t = load(spark, tables_path)
-    inv = t.invoices.where(F.col("approved_date").isNotNull())
-    chosen = ex._ids_frame(ids, t.invoices, "debtor_id")
-    if chosen is not None:
-        inv = inv.join(chosen, "debtor_id", "left_semi")
+    inv = ex.of_debtors(t.invoices, ids).where(F.col("approved_date").isNotNull())
     return dedupe_by(inv.select(
         "id", "debtor_id", "client_id", "created_at", "approved_date", "paid_date", AMOUNT)).select(
         "id", "debtor_id", "client_id", "created_at", "approved_date", "paid_date", dollars(AMOUNT).alias("amount"))

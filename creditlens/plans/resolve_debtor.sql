@@ -1,8 +1,5 @@
--- Debtors named exactly like the name most debtors share (ties: smallest).
-WITH chosen AS (
-  SELECT name FROM debtors GROUP BY name ORDER BY COUNT(*) DESC, name ASC LIMIT 1
-)
-SELECT DISTINCT d.id, d.name, b.dot
+-- A lookup without a name, registry number or id finds nothing.
+SELECT d.id, d.name, b.dot
 FROM debtors d
 LEFT JOIN brokers b ON b.debtor_id = d.id
-WHERE d.name = (SELECT name FROM chosen)
+WHERE FALSE

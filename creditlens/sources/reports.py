@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,20 +45,30 @@ def for_export(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-def write_report(df: DataFrame, path: str) -> None:
-    """Replace the report at `path` whole (CSV, header, empty for NULL)."""
-    (for_export(df).write.mode("overwrite").option("header", "true").option("nullValue", "")
+def write_report(df: DataFrame, path: str) -> int:
+    """Replace the report at `path` whole (CSV, header, empty for NULL) and
+    return its number of rows, counted while it is written."""
+    written = Observation()
+    (for_export(df).observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("header", "true").option("nullValue", "")
      .option("emptyValue", "").csv(path))
+    return written.get["rows"]
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read a report back; with a schema, empty values become NULL."""
-    reader = spark.read.option("header", "true").option("nullValue", "")
+    """Read a report back; with a schema, empty values become NULL. Values may
+    hold line breaks."""
+    reader = spark.read.option("header", "true").option("multiLine", "true").option("nullValue", "")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace a Parquet table at `path` whole."""
     df.write.mode("overwrite").parquet(path)

@@ -363,3 +363,26 @@ def test_receivables_ageing_band_edges(spark):
     r = mo.receivables_ageing(t, AS_OF).collect()[0]
     assert (r.open_invoices, r.open_dollars) == (4, 7.0)
     assert (r.dollars_0_30, r.dollars_31_60, r.dollars_61_90, r.dollars_over_90) == (3.0, 4.0, 0.0, 0.0)
+
+
+def test_lookup_of_debtors(spark):
+    t = tables(spark, debtors=[debtor("1", name="Twin"), debtor("2", name="Twin"), debtor("3", name="Other")],
+               brokers=[("1", "m1", "d1"), ("3", "m3", "d1")])
+    assert rows(mo.resolve_debtor(t), "id") == []
+    assert rows(mo.resolve_debtor(t, name="twin"), "id") == []
+    assert sorted(rows(mo.resolve_debtor(t, name="Twin", id="3"), "id", "dot")) == [("1", "d1"), ("2", None)]
+    assert sorted(rows(mo.resolve_debtor(t, dot="d1", id="2"), "id")) == [("1",), ("3",)]
+    assert rows(mo.resolve_debtor(t, id="2"), "name") == [("Twin",)]
+
+
+def test_partial_month_of_an_idle_debtor_and_all_periods(spark):
+    # Debtor 1 had its only activity in March; nothing happened in June.
+    t = tables(spark, debtors=[debtor("1")], invoices=[invoice("i1", "1", 50000, "2001-03-10 10:00:00")])
+    dense = pm.densify(t, AS_OF, "monthly")
+    partial = dense.where("is_partial").collect()
+    assert [(r.id, r.snapshot_date, r.invoice_approved, r.open_invoices_in_point) for r in partial] == [("1", AS_OF, 0, 500)]
+    report = pr.trend_report(pm.period_metrics(t, AS_OF, "monthly"), dense, count=0)
+    closed = dense.where("NOT is_partial").count()
+    assert len([c for c in report.columns if c.startswith("t")]) == closed > 5
+    approved = report.where("metric = 'invoice_approved_dollars'").first()
+    assert [approved[c] for c in ("t0", "t-1", "t-2", "t-3")] == [0.0, 0.0, 500.0, 0.0]

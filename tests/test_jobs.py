@@ -68,9 +68,10 @@ def test_history_merge_idempotent_and_replaces_window(spark, scratch):
 
 def test_ingest_outcomes(spark, scratch):
     t = load(spark, tables_dir("odd"))
-    clean, quarantine = qa.write_ingest(t.invoices, t.debtors, os.path.join(scratch, "ingest"))
-    c = spark.read.parquet(clean)
-    q = spark.read.parquet(quarantine)
+    out = os.path.join(scratch, "ingest")
+    qa.write_ingest(t.invoices, t.debtors, out)
+    c, q = qa.read_clean(spark, out), qa.read_quarantine(spark, out)
+    assert spark.read.parquet(f"{out}/outcome=clean").columns == t.invoices.columns
     distinct = t.invoices.distinct().count()
     assert c.count() + q.count() == distinct
     assert c.select("id").distinct().count() == c.count()
@@ -79,6 +80,28 @@ def test_ingest_outcomes(spark, scratch):
     assert reasons <= {"negative_or_null_amount", "paid_without_approval", "paid_before_approval", "unknown_debtor"}
 
 
+def test_ingest_with_every_invoice_quarantined(spark, scratch):
+    t = tables(spark, debtors=[debtor("1")], invoices=[invoice("i1", "1", -5, "2001-06-01 00:00:00")])
+    qa.write_ingest(t.invoices, t.debtors, scratch)
+    assert qa.read_clean(spark, scratch).count() == 0
+    assert [r.reason for r in qa.read_quarantine(spark, scratch).collect()] == ["negative_or_null_amount"]
+
+
+def test_history_forgets_dates_after_as_of(spark, scratch):
+    path = os.path.join(scratch, "history")
+    t = tables(spark, debtors=[debtor("1")], invoices=[invoice("i1", "1", 100, "2001-03-01 10:00:00")])
+    jobs.upsert_open_volume_history(t, d("2001-06-13"), path, days=5)
+    back = jobs.upsert_open_volume_history(t, d("2001-06-10"), path, days=5)
+    dates = {r.snapshot_date for r in back.collect()}
+    assert max(dates) == d("2001-06-10") and len(dates) == 6
+
+
+def test_report_values_with_line_breaks(spark, scratch):
+    df = spark.createDataFrame([("a\nb", 1), ('c "d", e', 2)], "name string, n int")
+    assert write_report(df, scratch) == 2
+    assert _content(spark, scratch) == [("a\nb", "1"), ('c "d", e', "2")]
+
+
 def test_csv_source_round_trip(spark, scratch):
     t = load(spark, tables_dir("sf0.001"))
     root = os.path.join(scratch, "csv")

@@ -43,6 +43,13 @@ def test_invoice_scan_is_pruned_and_filtered(spark):
     assert "client_id" not in scan and "debtor_selected_name" not in scan
 
 
+def test_chosen_debtors_reach_the_invoice_scan(spark):
+    t = load(spark, tables_dir("sf0.001"))
+    for df in (ex.open_volume_trailing(t, DEFAULT_AS_OF, ids=["some-id"]), mo.exposure_vs_limit(t, DEFAULT_AS_OF, ids="some-id")):
+        scan = [line for line in _plan(df).splitlines() if "FileScan parquet" in line and "invoices" in line][0]
+        assert "EqualTo(debtor_id,some-id)" in scan or "In(debtor_id" in scan
+
+
 def test_sweep_equals_naive_pairing(spark):
     rng = random.Random(7)
     base = dt.datetime(2001, 1, 1)
