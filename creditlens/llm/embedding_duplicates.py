@@ -25,7 +25,7 @@ ROWS_PER_BLOCK = 2000
 SLACK = 1e-9
 
 
-def _units(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _units(vectors: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     """The places of usable vectors, and these at length 1."""
     found, places = [], []
     for i, x in enumerate(vectors.to_pylist()):
@@ -35,7 +35,7 @@ def _units(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             if 0 < length < math.inf:
                 found.append(x / length)
                 places.append(i)
-    return np.array(places, np.int64), np.array(found)
+    return np.array(places, np.int64), found
 
 
 def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
