@@ -14,7 +14,7 @@ from __future__ import annotations
 import heapq
 import math
 import os
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -72,22 +72,35 @@ class PieceLattice:
                 ends[start + 1].append((start, tuple(self.bytes[b] for b in spelled), self.least * len(spelled)))
         return ends
 
-    def reach(self, ends: list) -> tuple[list[float], list[tuple]]:
-        """Viterbi: the best score of each position and the last edge to it."""
-        best, last = [0.0], [()]
-        for edges in ends[1:]:
-            top, edge = -math.inf, ()
-            for one in edges:
-                if (score := best[one[0]] + one[2]) > top:
-                    top, edge = score, one
-            best.append(top)
-            last.append(edge)
-        return best, last
+    def reach(self, text: str) -> tuple[list[float], list[float], list[tuple]]:
+        """Viterbi: for each position the score of the best way to it, of the best
+        way with another last piece, and the start and ids of the best last piece."""
+        size, known, pieces = len(text), self.known, self.pieces
+        best, second, last = [-math.inf] * (size + 1), [-math.inf] * (size + 1), [()] * (size + 1)
+        best[0] = 0.0
+        for start in range(size):
+            here, end = best[start], start + 1
+            while end <= size and (part := text[start:end]) in known:
+                if piece := known[part]:
+                    score = here + piece[1]
+                    if score > best[end]:
+                        second[end], best[end], last[end] = best[end], score, (start, piece[0])
+                    elif score > second[end]:
+                        second[end] = score
+                end += 1
+            if text[start] not in pieces:
+                spelled = text[start].encode("utf-8", "surrogatepass")
+                score, end = here + self.least * len(spelled), start + 1
+                if score > best[end]:
+                    second[end], best[end], last[end] = best[end], score, (start, tuple(self.bytes[b] for b in spelled))
+                elif score > second[end]:
+                    second[end] = score
+        return best, second, last
 
     def n_best(self, text: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The `n` best segmentations with their scores, best first."""
         ends = self.edges(text)
-        best, _ = self.reach(ends)
+        best = self.reach(text)[0]
         found, waiting = [], [(-best[-1], (), len(text), 0.0)]
         while waiting and len(found) < n:
             score, ids, end, behind = heapq.heappop(waiting)
@@ -115,18 +128,17 @@ class Segmenter:
     def _word(self, word: str) -> tuple[bytes, float, float, bool]:
         """Ids, score, how much worse the second best is, and whether the ids give
         the word again."""
-        ends = self.lattice.edges(word)
-        best, last = self.lattice.reach(ends)
+        best, second, last = self.lattice.reach(word)
         parts, end, gap = [], len(word), math.inf
         while end:
-            for edge in ends[end]:
-                if edge is not last[end]:
-                    gap = min(gap, best[end] - best[edge[0]] - edge[2])
-            parts.append(last[end][1])
-            end = last[end][0]
+            gap = min(gap, best[end] - second[end])
+            start, ids = last[end]
+            parts.append(ids)
+            end = start
         ids = [i for part in reversed(parts) for i in part]
-        exact = self.lattice.decode(ids) == word.replace(BLANK, " ").removeprefix(" ") and BLANK not in word[1:].lstrip(BLANK)
-        return np.array(ids, np.int32).tobytes(), best[-1], gap, exact
+        exact = "".join(map(self.lattice.text.__getitem__, ids)) == word or (
+            self.lattice.decode(ids) == word.replace(BLANK, " ").removeprefix(" "))
+        return array("i", ids).tobytes(), best[-1], gap, exact
 
     def _gaps(self, word: str) -> list[float]:
         """How much worse than the best each of the next segmentations is."""
