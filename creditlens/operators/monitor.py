@@ -32,7 +32,7 @@ from creditlens.functions.columns import (
 )
 from creditlens.operators import exposure as ex
 from creditlens.operators.intervals import dedupe_by
-from creditlens.operators.skew import split_join
+from creditlens.operators.skew import key_counts, split_join
 from creditlens.sources.tables import Tables
 
 BLOCKED_LIMIT_CENTS = 100  # sentinel limit of blocked debtors, excluded from monitoring
@@ -495,7 +495,8 @@ def client_cross_exposure(t: Tables, as_of) -> DataFrame:
     inv = dedupe_by(t.invoices.where(open_at(tick)).select("id", "debtor_id", "client_id", AMOUNT))
     pairs = inv.groupBy("client_id", "debtor_id").agg(F.sum(AMOUNT).alias("_cents"))
     exhausted = exhausted_debtors(t).select(F.col("id").alias("debtor_id"), F.lit(True).alias("_ex")).distinct()
-    j = pairs.join(exhausted, "debtor_id", "left")
+    # A debtor with very many clients spreads over tasks by client.
+    j = split_join(pairs, exhausted, "debtor_id", "left", "client_id", counts=key_counts(pairs, "debtor_id"))
     ex_flag = F.coalesce(F.col("_ex"), F.lit(False))
     g = j.groupBy("client_id").agg(
         F.sum("_cents").alias("_open"),
@@ -510,6 +511,25 @@ def client_cross_exposure(t: Tables, as_of) -> DataFrame:
     )
 
 
+def client_payment_behaviour(invoices: DataFrame, late_days: int = 60) -> DataFrame:
+    """Per client across all debtors: invoices paid, mean days to pay, the
+    share paid after more than `late_days` days, and how many debtors were
+    involved and paid late. Invoices are summed per (client, debtor) first, so
+    distinct debtors are counted without a second pass."""
+    inv = dedupe_by(invoices.where(F.col("approved_date").isNotNull() & F.col("paid_date").isNotNull()).select(
+        "id", "debtor_id", "client_id", "approved_date", "paid_date"))
+    days = whole_days("approved_date", "paid_date")
+    pairs = inv.groupBy("client_id", "debtor_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(days).alias("_days"), F.count(F.when(days > late_days, 1)).alias("_late"))
+    known = F.col("debtor_id").isNotNull()
+    g = pairs.groupBy("client_id").agg(
+        F.sum("_n").alias("invoices_paid"), F.sum("_days").alias("_days"), F.sum("_late").alias("_late"),
+        F.count(F.when(known, 1)).alias("debtors"), F.count(F.when(known & (F.col("_late") > 0), 1)).alias("late_debtors"))
+    return g.select(
+        "client_id", "invoices_paid", safe_ratio("_days", "invoices_paid").alias("mean_days_to_pay"),
+        (F.lit(100.0) * safe_ratio("_late", "invoices_paid")).alias("late_share_pct"), "debtors", "late_debtors")
+
+
 def utilization_trend(t: Tables, as_of, days: int = 364) -> DataFrame:
     """Per active debtor and week (Monday start) of the `days + 1` dates
     ending at as_of: peak open dollars, peak utilization (open volume over

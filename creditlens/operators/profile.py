@@ -113,10 +113,7 @@ def client_shares(invoices: DataFrame, cohorts: Sequence[int] = DEFAULT_COHORTS,
         arr, lambda i: (d >= F.date_sub(F.col("_anchor"), i * cadence_days)) & (d <= F.col("_anchor"))
     )).alias("cohort"))
     per = c.groupBy("debtor_id", "cohort", "client_id").agg(F.sum(AMOUNT).alias("_cents"))
-    totals = per.groupBy("debtor_id", "cohort").agg(F.sum("_cents").alias("_total"))
-    out = ranked_running_sum(per, ["debtor_id", "cohort"], "_cents", "client_id").join(
-        totals, ["debtor_id", "cohort"])
-    return out.select(
+    return ranked_running_sum(per, ["debtor_id", "cohort"], "_cents", "client_id").select(
         "debtor_id", F.col("cohort").cast("int").alias("cohort"), "client_id",
         dollars("_cents").alias("dollars"), F.col("rank").cast("int").alias("rank"),
         (F.lit(100.0) * safe_ratio("_cum", "_total")).alias("cum_share_pct"),
@@ -135,8 +132,8 @@ def _value_band(x: F.Column) -> F.Column:
 
 def ranked_running_sum(rows: DataFrame, group: Sequence[str], value: str, tie: str) -> DataFrame:
     """Rows with `rank` (1 = largest `value`, ties by `tie` ascending, NULL
-    values last) and `_cum`, the running sum of `value` in that order, per
-    group.
+    values last), `_cum`, the running sum of `value` in that order, and
+    `_total`, the sum of `value`, per group.
 
     The ordering is split by value band, so a group holding a large share
     of all rows is spread over many tasks: rank and running sum are taken
@@ -157,12 +154,13 @@ def ranked_running_sum(rows: DataFrame, group: Sequence[str], value: str, tie: s
         *group, "_band",
         F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_off_n"),
         F.sum("_s").over(higher).alias("_off_s"),
+        F.sum("_s").over(Window.partitionBy(*group)).alias("_total"),
     )
     j = ranked.join(offsets, [*group, "_band"])
     off_s, cin = F.col("_off_s"), F.col("_cin")
     cum = F.when(off_s.isNull() & cin.isNull(), F.lit(None)).otherwise(
         F.coalesce(off_s, F.lit(0)) + F.coalesce(cin, F.lit(0)))
-    return j.select(*rows.columns, (F.col("_off_n") + F.col("_r")).alias("rank"), cum.alias("_cum"))
+    return j.select(*rows.columns, (F.col("_off_n") + F.col("_r")).alias("rank"), cum.alias("_cum"), "_total")
 
 
 def client_concentration(shares: DataFrame, unit: str = "weeks") -> DataFrame:

@@ -128,3 +128,8 @@ def client_cross_exposure(spark: SparkSession, tables_path: str, as_of=DEFAULT_A
 def utilization_trend(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Weekly peak utilization of each active debtor's limit over the last year."""
     return mo.utilization_trend(load(spark, tables_path), as_of)
+
+
+def client_payment_behaviour(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Invoices paid, days to pay and late payments per client across all debtors."""
+    return mo.client_payment_behaviour(load(spark, tables_path).invoices)
