@@ -48,51 +48,67 @@ class PieceLattice:
         if all(x == int(x) for x in scores):
             total = math.log(sum(1 / n for n in range(1, len(plain) + 1)))
             scores = [-math.log(n) - total for n in range(1, len(plain) + 1)]
-        self.pieces = {self.text[i]: ((i,), score) for i, score in zip(plain, scores)}
-        beginnings = {x[:n] for x in self.pieces for n in range(1, len(x))}
-        self.known = dict.fromkeys(beginnings) | self.pieces
+        self.pieces = {self.text[i]: ((i,), score, len(self.text[i])) for i, score in zip(plain, scores)}
+        # By its next letter, each beginning of a piece leads to longer ones and to
+        # the piece that it is itself, if any.
+        self.root = {}
+        for text, piece in self.pieces.items():
+            branch = self.root
+            for letter in text:
+                node = branch.setdefault(letter, [{}, None])
+                branch = node[0]
+            node[1] = piece
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.least = min(scores) - 10
         if any(BLANK in x.lstrip(BLANK) for x in self.pieces):
             raise ValueError("the vocabulary has pieces that reach over a blank between words")
         self.spelled = {b: i for i, b in enumerate(self.bytes)}
 
+    def _spelled(self, letter: str) -> tuple[tuple[int, ...], float, int]:
+        """A letter without a piece, as byte pieces."""
+        spelled = letter.encode("utf-8", "surrogatepass")
+        return tuple(self.bytes[b] for b in spelled), self.least * len(spelled), 1
+
     def edges(self, text: str) -> list[list[tuple[int, tuple[int, ...], float]]]:
         """For each position, the pieces that end there: start, ids and score."""
-        size, known = len(text), self.known
-        ends = [[] for _ in range(size + 1)]
-        for start in range(size):
-            end = start + 1
-            while end <= size and (part := text[start:end]) in known:
-                if piece := known[part]:
-                    ends[end].append((start, *piece))
-                end += 1
-            if text[start] not in self.pieces:
-                spelled = text[start].encode("utf-8", "surrogatepass")
-                ends[start + 1].append((start, tuple(self.bytes[b] for b in spelled), self.least * len(spelled)))
+        ends = [[] for _ in range(len(text) + 1)]
+        for start, first in enumerate(text):
+            branch = self.root
+            for letter in text[start:]:
+                if letter not in branch:
+                    break
+                branch, piece = branch[letter]
+                if piece:
+                    ends[start + piece[2]].append((start, *piece[:2]))
+            if first not in self.pieces:
+                ends[start + 1].append((start, *self._spelled(first)[:2]))
         return ends
 
     def reach(self, text: str) -> tuple[list[float], list[float], list[tuple]]:
         """Viterbi: for each position the score of the best way to it, of the best
-        way with another last piece, and the start and ids of the best last piece."""
-        size, known, pieces = len(text), self.known, self.pieces
+        way with another last piece, and the ids, score and length of the best last
+        piece."""
+        size, root, pieces = len(text), self.root, self.pieces
         best, second, last = [-math.inf] * (size + 1), [-math.inf] * (size + 1), [()] * (size + 1)
         best[0] = 0.0
         for start in range(size):
-            here, end = best[start], start + 1
-            while end <= size and (part := text[start:end]) in known:
-                if piece := known[part]:
-                    score = here + piece[1]
+            here, branch = best[start], root
+            for end in range(start, size):
+                node = branch.get(text[end])
+                if not node:
+                    break
+                branch, piece = node
+                if piece:
+                    score, end = here + piece[1], end + 1
                     if score > best[end]:
-                        second[end], best[end], last[end] = best[end], score, (start, piece[0])
+                        second[end], best[end], last[end] = best[end], score, piece
                     elif score > second[end]:
                         second[end] = score
-                end += 1
             if text[start] not in pieces:
-                spelled = text[start].encode("utf-8", "surrogatepass")
-                score, end = here + self.least * len(spelled), start + 1
+                piece = self._spelled(text[start])
+                score, end = here + piece[1], start + 1
                 if score > best[end]:
-                    second[end], best[end], last[end] = best[end], score, (start, tuple(self.bytes[b] for b in spelled))
+                    second[end], best[end], last[end] = best[end], score, piece
                 elif score > second[end]:
                     second[end] = score
         return best, second, last
@@ -132,9 +148,9 @@ class Segmenter:
         parts, end, gap = [], len(word), math.inf
         while end:
             gap = min(gap, best[end] - second[end])
-            start, ids = last[end]
+            ids, _, length = last[end]
             parts.append(ids)
-            end = start
+            end -= length
         ids = [i for part in reversed(parts) for i in part]
         exact = "".join(map(self.lattice.text.__getitem__, ids)) == word or (
             self.lattice.decode(ids) == word.replace(BLANK, " ").removeprefix(" "))
