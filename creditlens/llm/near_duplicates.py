@@ -24,6 +24,8 @@ from creditlens.llm.components import connected_components
 from creditlens.llm.words import byte_lengths, mix, slices, word_shingles
 
 BANDS, ROWS = 30, 5
+#: A block of a large bucket has about this many five-word runs.
+RUNS_PER_BLOCK = 1_000_000
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -120,6 +122,45 @@ def _alike(pairs: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
     return both.where(shared >= threshold * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def _links_between_groups(threshold: float):
+    """Compares the sets of a tile by an inverted index of their runs and returns
+    one link from each set to every other group that it is like."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        ids, groups = rows.column("a").to_numpy(), rows.column("group").to_numpy()
+        sets = [x.values.to_numpy() for x in rows.column("runs")]
+        sizes = np.array([len(x) for x in sets])
+        run = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(run, kind="stable")]
+        ends = np.cumsum(np.bincount(run))
+        lists = np.split(holders, ends[:-1])
+        own = np.split(run, np.cumsum(sizes)[:-1])
+        names, members = np.unique(groups, return_counts=True)
+        found = []
+        # Links with the largest group are found from the other side.
+        for i in np.flatnonzero(groups != names[members.argmax()]):
+            shared = np.bincount(np.concatenate([lists[x] for x in own[i]]), minlength=len(sets))
+            near = np.flatnonzero((shared >= threshold * (sizes[i] + sizes - shared)) & (groups != groups[i]))
+            found.extend((ids[i], ids[x]) for x in near[np.unique(groups[near], return_index=True)[1]])
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return compare
+
+
+def _links_in_buckets(members: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between `members` (band, a, group) of the same bucket and
+    different groups. Large buckets are dealt into tiles of two blocks."""
+    sets = members.join(runs, members["a"] == runs["doc_id"]).select("band", "a", "group", "runs")
+    blocks = sets.groupBy("band").agg((F.sum(F.size("runs")) / RUNS_PER_BLOCK + 1).cast("long").alias("blocks"))
+    block = F.pmod(F.xxhash64("a"), F.col("blocks"))
+    tiles = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: F.struct(
+        F.least(block, x).alias("one"), F.greatest(block, x).alias("two")))
+    return sets.join(blocks, "band").select("band", "a", "group", "runs", F.explode(tiles).alias("tile")).select(
+        "band", "tile.*", "a", "group", "runs").groupBy("band", "one", "two").applyInArrow(
+        _links_between_groups(threshold), "a long, b long")
+
+
 def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The near-duplicate group of every document.
 
@@ -134,8 +175,9 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8) -> DataF
     doc_id get one row with nulls and kept true. Equal sets meet by a hash of
     the whole set, whose smallest doc_id stands for all, so thousands of copies
     cost one comparison each. In a bucket of a band every member is compared with
-    the smallest; then members that are still in different groups are compared
-    with each other, so no link is missed that the bands propose.
+    one of them, another in each band; then members that are still in different
+    groups are compared with each other inside tasks, which return links only, so
+    no link is missed that the bands propose.
     """
     texts = documents.select("doc_id", "text")
     sketches = texts.where("doc_id IS NOT NULL").mapInArrow(
@@ -145,24 +187,21 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8) -> DataF
         "doc_id <> b").select(F.col("doc_id").alias("a"), "b")
 
     banded = first.select(F.col("first.doc_id").alias("a"), F.explode("first.bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
+    buckets = banded.groupBy("band").agg(F.min_by("a", F.xxhash64("band", "a")).alias("b"), F.count("*").alias("n")).where("n > 1")
     members = banded.join(buckets, "band").select("band", "a", "b", "n").checkpoint()
     candidates = members.select("a").distinct()
     runs = texts.join(candidates, texts["doc_id"] == candidates["a"], "left_semi").mapInArrow(
         _runs, "doc_id long, runs array<long>").checkpoint()
 
-    tried = members.where("a <> b").select("a", "b").distinct()
+    tried = members.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links = _alike(tried, runs, threshold).checkpoint()
     groups = connected_components(links)
     apart = members.where("n > 2").select("band", "a").join(groups, F.col("a") == groups["node"], "left").select(
         "band", "a", F.coalesce("component", "a").alias("group"))
     split = apart.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    apart = apart.join(split, "band", "left_semi").checkpoint()
-    others = apart.select("band", F.col("a").alias("b"), F.col("group").alias("other"))
-    untried = apart.join(others, "band").where("group > other").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    late = _links_in_buckets(apart.join(split, "band", "left_semi"), runs, threshold)
 
-    groups = connected_components(links.unionAll(_alike(untried, runs, threshold)).unionAll(copies))
+    groups = connected_components(links.unionAll(late).unionAll(copies))
     ids = texts.select("doc_id").distinct()
     return ids.join(groups, ids["doc_id"] == groups["node"], "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("group_id")).withColumn(
