@@ -5,6 +5,9 @@ of the log-probabilities it gives to a document's words scores the document: tex
 that is unlike the corpus scores low. Words are leaves of a binary tree, so a
 prediction is a walk of a few yes-or-no steps. The steps begin with the words'
 frequencies in the whole corpus; the network learns what the neighbours add.
+
+Less frequent words share leaves. There a word's probability is that of the leaf
+times the word's part of all words on it, so rare and unseen words score low.
 """
 
 from __future__ import annotations
@@ -20,13 +23,17 @@ from pyspark.sql import functions as F
 from creditlens.llm.words import byte_lengths, slices, word_hashes
 
 DEPTH, WIDTH = 12, 24
-#: The last groups of the tree hold the words outside the vocabulary, by hash.
+#: The last leaves of the tree hold the words outside the vocabulary, by hash.
 RARE = 64
 VOCABULARY = 2**DEPTH - RARE
 SIDES = (-2, -1, 1, 2)
 #: Every document trains the network with one of so many runs of words.
 RUN, SHARE = 64, 8
 BATCH, LEAST_STEPS = 2048, 150
+#: Tasks look up the counts of so many rare words themselves; a join has the others.
+KNOWN = 2**18
+#: What every word's count, and that of unseen words, is raised by.
+UNSEEN = 0.5
 
 
 def _sums(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -51,12 +58,12 @@ class WindowNetwork:
     nodes: np.ndarray
 
     @classmethod
-    def from_counts(cls, words: np.ndarray, counts: np.ndarray, rest: int) -> WindowNetwork:
+    def from_counts(cls, words: np.ndarray, counts: np.ndarray, rest: np.ndarray) -> WindowNetwork:
         """A network that predicts by frequency alone. `words` are hashes, most
-        frequent first; `rest` is how often all others occur."""
+        frequent first; `rest` is how often the words on each shared leaf occur."""
         leaves = np.full(2**DEPTH, 0.5)
         leaves[: len(words)] += counts
-        leaves[VOCABULARY:] += rest / RARE
+        leaves[VOCABULARY:] += rest
         nodes, level = np.zeros((2**DEPTH, WIDTH + 1), np.float32), leaves
         for depth in reversed(range(DEPTH)):
             nodes[2**depth : 2 ** (depth + 1), -1] = np.log(level[1::2] / level[::2])
@@ -67,8 +74,7 @@ class WindowNetwork:
         order = np.argsort(words)
         return cls(words[order], order.astype(np.int64), near, nodes)
 
-    def leaves(self, words: list[str]) -> np.ndarray:
-        hashes = word_hashes(words)
+    def leaves(self, hashes: np.ndarray) -> np.ndarray:
         rare = VOCABULARY + (hashes % np.uint64(RARE)).astype(np.int64)
         if not len(self.words):
             return rare
@@ -114,6 +120,35 @@ class WindowNetwork:
             weights += rate * slope / np.sqrt(total + 1)
 
 
+@dataclass
+class RareWords:
+    """words: sorted hashes of the more frequent words outside the vocabulary, with
+    their counts. totals: of all words on each shared leaf, unseen ones included."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+
+    def log_shares(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The logarithm of each word's part of its leaf, and which words are not in
+        `words`; these count as unseen."""
+        counts = np.zeros(len(hashes))
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+            counts = np.where(self.words[at] == hashes, self.counts[at], 0)
+        return np.log((counts + UNSEEN) / self.totals[(hashes % np.uint64(RARE)).astype(np.int64)]), counts == 0
+
+
+@dataclass
+class CorpusModel:
+    """others: the words (word, n) that are neither in the network's vocabulary nor
+    in `rare`; as many as the corpus has, so they stay in Spark."""
+
+    network: WindowNetwork
+    rare: RareWords
+    others: DataFrame
+
+
 def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts one after the other with gaps between them, the places of their words,
     and the text of each place."""
@@ -135,21 +170,41 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
-def train_network(documents: DataFrame) -> WindowNetwork:
+def _rare_words(rare: DataFrame) -> tuple[np.ndarray, RareWords, DataFrame]:
+    """How often the words on each shared leaf occur, the counts that tasks look up,
+    and the other words."""
+    sums, totals = np.zeros(RARE), np.full(RARE, UNSEEN)
+    for leaf, n, words in rare.groupBy(F.col("word").bitwiseAND(RARE - 1)).agg(F.sum("n"), F.count("*")).collect():
+        sums[leaf] = n
+        totals[leaf] += n + UNSEEN * words
+    least, room = 2**62, KNOWN
+    for n, words in sorted(rare.groupBy("n").agg(F.count("*")).collect(), reverse=True):
+        room -= words
+        if room < 0:
+            break
+        least = n
+    known = rare.where(F.col("n") >= least).select("word", "n").toArrow()
+    words = known.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    return sums, RareWords(words[order], known.column("n").to_numpy()[order], totals), rare.where(F.col("n") < least)
+
+
+def train_model(documents: DataFrame) -> CorpusModel:
     """Trains the network on the texts of all documents.
 
     Word counts cover every word. Then each task trains the same network with a
-    share of every document's words, and the mean of their weights is the result.
-    What reaches the driver is as large as the network, whatever the corpus.
+    share of every document's words, and the mean of their weights is the result. What
+    reaches the driver is bounded, whatever the corpus.
     """
     texts = documents.select("text")
     counts = texts.mapInArrow(_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    total = counts.agg(F.sum("n")).first()[0] or 0
     top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
-    often = np.array([r["n"] for r in top], np.int64)
-    network = WindowNetwork.from_counts(np.array([r["word"] for r in top], np.int64).view(np.uint64), often, total - int(often.sum()))
-    if not total:
-        return network
+    after = (F.col("n") < top[-1]["n"]) | ((F.col("n") == top[-1]["n"]) & (F.col("word") > top[-1]["word"])) if top else F.lit(False)
+    rest, rare, others = _rare_words(counts.where(after))
+    network = WindowNetwork.from_counts(
+        np.array([r["word"] for r in top], np.int64).view(np.uint64), np.array([r["n"] for r in top], np.int64), rest)
+    if not top:
+        return CorpusModel(network, rare, others)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = WindowNetwork(network.words, network.places, network.near.copy(), network.nodes.copy())
@@ -159,7 +214,7 @@ def train_network(documents: DataFrame) -> WindowNetwork:
             runs = []
             for text in lists:
                 first = len(text) % SHARE if len(text) > RUN * SHARE else 0
-                runs += [own.leaves(text[i : i + RUN]) for i in range(first * RUN, len(text), RUN * SHARE)]
+                runs += [own.leaves(word_hashes(text[i : i + RUN])) for i in range(first * RUN, len(text), RUN * SHARE)]
             if not runs:
                 continue
             joined, at, _ = _joined(runs)
@@ -179,29 +234,43 @@ def train_network(documents: DataFrame) -> WindowNetwork:
     weights = learned.treeReduce(np.add)
     weights = (weights[:-1] / weights[-1]).astype(np.float32)
     near, nodes = np.split(weights, [network.near.size])
-    return WindowNetwork(network.words, network.places, near.reshape(network.near.shape), nodes.reshape(network.nodes.shape))
+    network = WindowNetwork(network.words, network.places, near.reshape(network.near.shape), nodes.reshape(network.nodes.shape))
+    return CorpusModel(network, rare, others)
 
 
-def score_documents(documents: DataFrame, network: WindowNetwork | None = None) -> DataFrame:
+def score_documents(documents: DataFrame, model: CorpusModel | None = None) -> DataFrame:
     """The pseudo-likelihood of every document.
 
     `documents` has doc_id and text; other columns are ignored. Without a
-    `network`, one is trained on the same documents. Returns one row per row:
+    `model`, one is trained on the same documents. Returns one row per row:
     doc_id, n_words, log_likelihood (summed over all words) and mean_log_likelihood.
     Null, empty and blank texts have no words, a sum of 0 and no mean.
     """
-    network = network or train_network(documents)
-    shared = documents.sparkSession.sparkContext.broadcast(network)  # of a fixed size
+    model = model or train_model(documents)
+    shared = documents.sparkSession.sparkContext.broadcast((model.network, model.rare))  # of a bounded size
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, rare = shared.value
         for part, lists in _word_lists(batches, 1):
-            texts = [shared.value.leaves(x) for x in lists]
-            joined, at, owner = _joined(texts)
-            sizes = np.array([len(x) for x in texts])
-            sums = np.bincount(owner, shared.value.log_probabilities(joined, at), len(texts))
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(sizes), pa.array(sums)], names=["doc_id", "n_words", "log_likelihood"])
+            texts = [word_hashes(x) for x in lists]
+            joined, at, owner = _joined([network.leaves(x) for x in texts])
+            sums = np.bincount(owner, network.log_probabilities(joined, at), len(texts))
+            grouped = joined[at] >= VOCABULARY
+            hashes, owner = np.concatenate(texts)[grouped], owner[grouped]
+            shares, other = rare.log_shares(hashes)
+            sums += np.bincount(owner, shares, len(texts))
+            ends = np.cumsum([0, *np.bincount(owner[other], minlength=len(texts))]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                part.column(0), pa.array([len(x) for x in texts], pa.int64()), pa.array(sums),
+                pa.ListArray.from_arrays(ends, hashes[other].view(np.int64)),
+            ], names=["doc_id", "n_words", "score", "others"])
 
     found = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        score, "doc_id long, n_words long, log_likelihood double")
-    return found.withColumn("mean_log_likelihood", F.expr("log_likelihood / nullif(n_words, 0)"))
+        score, "doc_id long, n_words long, score double, others array<long>").withColumn(
+        "row", F.monotonically_increasing_id()).checkpoint()
+    # The scores take these words for unseen ones; their counts raise them.
+    raised = found.select("row", F.explode("others").alias("word")).join(model.others, "word").groupBy("row").agg(
+        F.sum(F.log1p(F.col("n") / UNSEEN)).alias("more"))
+    return found.join(raised, "row", "left").select(
+        "doc_id", "n_words", (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("log_likelihood")).withColumn(
+        "mean_log_likelihood", F.expr("log_likelihood / nullif(n_words, 0)"))

@@ -12,7 +12,7 @@ import pytest
 from creditlens.llm.line_dedup import PerfectHash, drop_shared_lines
 from creditlens.llm.near_duplicates import dart_signatures, near_duplicate_groups
 from creditlens.llm.packing import TextEncoder, pack_documents
-from creditlens.llm.pseudo_likelihood import score_documents
+from creditlens.llm.pseudo_likelihood import CorpusModel, _rare_words, score_documents, train_model
 from creditlens.llm.quality_classifier import grade_documents
 from creditlens.llm.quality_rules import quality_verdicts
 from creditlens.llm.segmentation import PieceLattice, Segmenter, decode_documents, segment_documents
@@ -171,6 +171,28 @@ def test_likelihood_prefers_text_like_the_corpus(spark, odd_documents):
     assert all((r.mean_log_likelihood is None) == (r.n_words == 0) and r.log_likelihood <= 0 for r in odd)
 
 
+def test_unseen_words_score_below_clean_text(spark, monkeypatch):
+    import random
+
+    random.seed(4)
+    names = [f"w{i}" for i in range(9000)]
+    texts = [" ".join(random.choices(names, k=200)) for _ in range(300)]
+    unknown = [" ".join(f"zq{i}x{k}" for k in range(200)) for i in range(10)]  # made-up gibberish
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    both = docs.unionAll(spark.createDataFrame([(1000 + i, x) for i, x in enumerate(unknown)], docs.schema))
+    model = train_model(docs)
+    found = {r.doc_id: r.mean_log_likelihood for r in score_documents(both, model).collect()}
+    assert min(found[i] for i in range(300)) > max(found[i] for i in range(1000, 1010)) + 1
+    # Counts that tasks look up and counts that are joined give the same scores.
+    monkeypatch.setattr("creditlens.llm.pseudo_likelihood.KNOWN", 500)
+    counts = model.others.unionAll(spark.createDataFrame(
+        list(zip(model.rare.words.view(np.int64).tolist(), model.rare.counts.tolist())), "word long, n long"))
+    _, rare, others = _rare_words(counts)
+    assert len(rare.words) <= 500 < others.count()
+    joined = {r.doc_id: r.mean_log_likelihood for r in score_documents(both, CorpusModel(model.network, rare, others)).collect()}
+    assert joined == pytest.approx(found)
+
+
 def test_grades_of_unseen_documents(spark, odd_documents):
     import random
 
