@@ -27,8 +27,6 @@ DEPTH, WIDTH = 12, 24
 RARE = 64
 VOCABULARY = 2**DEPTH - RARE
 SIDES = (-2, -1, 1, 2)
-#: Every document trains the network with one of so many runs of words.
-RUN, SHARE = 64, 8
 BATCH, LEAST_STEPS = 2048, 150
 #: Tasks look up the counts of so many rare words themselves; a join has the others.
 KNOWN = 2**18
@@ -192,8 +190,8 @@ def _rare_words(rare: DataFrame) -> tuple[np.ndarray, RareWords, DataFrame]:
 def train_model(documents: DataFrame) -> CorpusModel:
     """Trains the network on the texts of all documents.
 
-    Word counts cover every word. Then each task trains the same network with a
-    share of every document's words, and the mean of their weights is the result. What
+    Word counts cover every word. Then each task trains the same network with all
+    words of its documents, and the mean of their weights is the result. What
     reaches the driver is bounded, whatever the corpus.
     """
     texts = documents.select("text")
@@ -211,13 +209,9 @@ def train_model(documents: DataFrame) -> CorpusModel:
         seen, steps = [np.zeros_like(own.nodes), np.zeros_like(own.near)], 0
         random, trained = np.random.default_rng(1), 0
         for _, lists in _word_lists(batches, 0):
-            runs = []
-            for text in lists:
-                first = len(text) % SHARE if len(text) > RUN * SHARE else 0
-                runs += [own.leaves(word_hashes(text[i : i + RUN])) for i in range(first * RUN, len(text), RUN * SHARE)]
-            if not runs:
+            joined, at, _ = _joined([own.leaves(word_hashes(x)) for x in lists])
+            if not len(at):
                 continue
-            joined, at, _ = _joined(runs)
             trained += len(at)
             while True:
                 random.shuffle(at)

@@ -193,6 +193,19 @@ def test_unseen_words_score_below_clean_text(spark, monkeypatch):
     assert joined == pytest.approx(found)
 
 
+def test_likelihood_learns_from_whole_documents(spark):
+    import random
+
+    random.seed(6)
+    names = [f"w{i}" for i in range(40)]
+    starts = [random.choices([f"v{i}" for i in range(40)], k=64) for _ in range(320)]
+    ends = [[names[(i + k) % 40] for k in range(120)] for i in range(300)]
+    ends += [random.sample(x, 120) for x in ends[:20]]
+    docs = spark.createDataFrame([(i, " ".join(a + b)) for i, (a, b) in enumerate(zip(starts, ends))], "doc_id long, text string")
+    found = {r.doc_id: r.mean_log_likelihood for r in score_documents(docs).collect()}
+    assert min(found[i] for i in range(300)) > max(found[i] for i in range(300, 320)) + 0.5
+
+
 def test_grades_of_unseen_documents(spark, odd_documents):
     import random
 
