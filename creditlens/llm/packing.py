@@ -1,7 +1,8 @@
 """Packing of documents into training sequences by lexical retrieval.
 
-Documents become token ids and are dealt into shards of bounded size. Each
-shard has an inverted index of its tokens with BM25 weights. A window opens with
+Documents become token ids and are sorted by the terms that tell them from the
+rest of the corpus, so that related ones lie together. Runs of documents in this
+order are shards of bounded size, however many documents there are. Each shard has an inverted index of its tokens with BM25 weights. A window opens with
 an unused document; the index returns the unused documents that are most like it,
 and they fill the window greedily. So a model that reads one sequence sees
 related texts, and sequences have hardly any padding.
@@ -16,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,13 +109,39 @@ def _tokens(path: str):
         for batch in batches:
             for start, stop in slices(byte_lengths(batch.column(1)), 8_000_000):
                 ids = [x + end for x in encoder([x or "" for x in batch.column(1)[start:stop].to_pylist()])]
-                shard = batch.column(2).to_numpy()[start:stop]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[start:stop], pa.array(shard), pa.array(ids, pa.binary())], names=["doc_id", "shard", "ids"])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[start:stop], pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return encode
 
 
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents have each term."""
+    for batch in batches:
+        found = [np.unique(np.frombuffer(x, np.uint16)) for x in batch.column(0).to_pylist()]
+        terms, counts = np.unique(np.concatenate(found or [np.zeros(0, np.uint16)]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(terms.astype(np.int64)), pa.array(counts)], names=["term", "n"])
+
+
+def _content_keys(documents: np.ndarray, total: int):
+    """Adds a key to each document: its weightiest terms in the whole corpus, in one
+    random order for all documents. The more of these terms two documents share, the
+    likelier their keys begin alike."""
+    idf = np.log1p((total - documents + 0.5) / (documents + 0.5)) * (documents > 1)
+    place = np.random.default_rng(0).permutation(len(documents))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = []
+            for ids in batch.column(1).to_pylist():
+                terms, counts = np.unique(np.frombuffer(ids, np.uint16), return_counts=True)
+                weight = idf[terms] * counts / (counts + 1.2)
+                best = np.argsort(-weight, kind="stable")[:TERMS]
+                keys.append(np.sort(place[terms[best[weight[best] > 0]]]).astype(">u2").tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.binary())], names=["doc_id", "ids", "spread", "key"])
+
+    return add
+
+
 class _Index:
     """A BM25 index over the token ids of a shard's documents."""
 
@@ -184,16 +212,36 @@ def fill_windows(texts: list[np.ndarray], window: int = WINDOW) -> Iterator[tupl
         sequence += 1
 
 
-def _pack(shard: pa.Table) -> pa.Table:
+def _pack(shard: pa.Table, first: int) -> pa.RecordBatch:
+    """The pieces of a shard, whose sequences are numbered from `first` on."""
     ids, texts = shard.column("doc_id").to_pylist(), shard.column("ids").to_pylist()
     order = sorted(range(len(ids)), key=lambda i: (ids[i] is None, ids[i] or 0, texts[i]))
     tokens = [np.frombuffer(texts[i], np.uint16) for i in order]
-    first = shard.column("shard")[0].as_py() << 32
     rows = [(ids[order[d]], start, length, tokens[d][start : start + length].astype("<u4").tobytes(), len(tokens[d]),
              first + sequence, offset) for d, start, length, sequence, offset in fill_windows(tokens)]
     names = [x.split()[0] for x in PIECES.split(", ")]
     kinds = [pa.binary() if x == "ids" else pa.int64() for x in names]
-    return pa.Table.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names=names)
+    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names=names)
+
+
+def _pack_runs(size: int):
+    """Packs every `size` consecutive documents of a partition."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequence, waiting, n = TaskContext.get().partitionId() << 40, [], 0
+        for batch in batches:
+            while batch.num_rows:
+                part = batch.slice(0, size - n)
+                waiting.append(part)
+                n, batch = n + part.num_rows, batch.slice(part.num_rows)
+                if n == size:
+                    pieces = _pack(pa.Table.from_batches(waiting), sequence)
+                    yield pieces
+                    sequence, waiting, n = pieces.column(5)[-1].as_py() + 1, [], 0
+        if n:
+            yield _pack(pa.Table.from_batches(waiting), sequence)
+
+    return pack
 
 
 def pack_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -205,13 +253,20 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFr
     or empty text is that id alone. Returns one row per piece: doc_id, start (ids
     of the document before it), length, ids (32-bit little-endian), doc_tokens,
     sequence_id and offset in the sequence. Every id is in exactly one piece. In each shard
-    of about 2,000 documents only the last sequence is short.
+    of at most 2,000 documents only the last sequence is short.
 
     Repeated rows, null ids and repeated ids are packed like any other document;
     an empty table gives no rows.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    shards = documents.count() // DOCUMENTS_PER_SHARD + 1
-    spread = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards))
-    return documents.select(F.col("doc_id").cast("long"), "text", spread.alias("shard")).mapInArrow(
-        _tokens(tokenizer), "doc_id long, shard long, ids binary").groupBy("shard").applyInArrow(_pack, PIECES)
+    texts = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        _tokens(tokenizer), "doc_id long, ids binary").checkpoint()
+    total, holders = texts.count(), np.zeros(2**16)
+    for term, n in texts.select("ids").mapInArrow(_holders, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
+        holders[term] = n
+    parts = min(total // DOCUMENTS_PER_SHARD + 1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Many documents can have the same key; the second column lets a range end among them.
+    return texts.withColumn("spread", F.xxhash64(F.monotonically_increasing_id())).mapInArrow(
+        _content_keys(holders, total), "doc_id long, ids binary, spread long, key binary").repartitionByRange(
+        parts, "key", "spread").sortWithinPartitions("key", "spread").select("doc_id", "ids").mapInArrow(
+        _pack_runs(DOCUMENTS_PER_SHARD), PIECES)

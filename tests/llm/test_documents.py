@@ -125,6 +125,22 @@ def test_packed_pieces_give_the_documents_again(odd_documents):
     assert ids == want
 
 
+def test_related_documents_share_sequences_in_large_tables(spark, monkeypatch):
+    import random
+
+    random.seed(8)
+    monkeypatch.setattr("creditlens.llm.packing.DOCUMENTS_PER_SHARD", 50)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = ["".join(random.choices(letters, k=6)) for _ in range(60 * 15)]
+    texts = [" ".join(random.choices(names[i % 60 * 15 :][:15] + ["the", "and", "of"], k=80)) for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    topics = defaultdict(list)
+    for p in pack_documents(docs).collect():
+        topics[p.sequence_id].append(p.doc_id % 60)
+    alike = sum(Counter(x).most_common(1)[0][1] for x in topics.values())
+    assert alike > 0.6 * sum(map(len, topics.values()))
+
+
 def test_words_are_encoded_as_in_whole_texts():
     encoder = TextEncoder(tokenizer("byte_bpe_50k.json"))
     texts = ["a  b   c\n d  ", " x", "", "<|endoftext|> hi", "it's \x1c y\n\n\nz ", "\n a", "x\r\n y", "é  ü 12 3!!", "\0 a b"]
