@@ -75,7 +75,7 @@ def page_main_texts(spark: SparkSession, tables_path: str) -> DataFrame:
 
 
 def document_segments(spark: SparkSession, tables_path: str) -> DataFrame:
-    """The best segmentation of every document into pieces."""
+    """The best segmentations of every document into pieces."""
     return segment_documents(_table(spark, tables_path, "documents"))
 
 

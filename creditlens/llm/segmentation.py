@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from creditlens.llm.words import WordValues, byte_lengths, slices
 
 BLANK = "▁"
-SEGMENTS = "doc_id long, n_pieces long, score double, ids array<int>, runners_up array<double>, round_trip boolean"
+SEGMENTS = ("doc_id long, n_pieces long, score double, ids array<int>, runners_up array<double>, "
+            "changes array<array<struct<start:int,length:int,ids:array<int>>>>, round_trip boolean")
+CHANGES = pa.list_(pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])))
 
 
 class PieceLattice:
@@ -139,7 +141,7 @@ class Segmenter:
     def __init__(self, path: str, n: int):
         self.lattice, self.n = PieceLattice(path), n
         self.words = WordValues(self._word, 600_000)
-        self.others = WordValues(self._gaps, 100_000)
+        self.others = WordValues(self._next, 100_000)
 
     def _word(self, word: str) -> tuple[bytes, float, float, bool]:
         """Ids, score, how much worse the second best is, and whether the ids give
@@ -156,26 +158,34 @@ class Segmenter:
             self.lattice.decode(ids) == word.replace(BLANK, " ").removeprefix(" "))
         return array("i", ids).tobytes(), best[-1], gap, exact
 
-    def _gaps(self, word: str) -> list[float]:
-        """How much worse than the best each of the next segmentations is."""
-        first, *rest = self.lattice.n_best(word, self.n)
-        return [first[0] - score for score, _ in rest]
-
-    def __call__(self, text: str) -> tuple[bytes, float, list[float], bool]:
-        """Ids of the best segmentation, its score, the scores of the next ones, and
-        whether the ids give the text again."""
+    def _next(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
+        """How much worse than the best each of the next segmentations is, and its ids."""
+        best = tuple(array("i", self.words[word][0]))
+        found = self.lattice.n_best(word, self.n)
+        # Of equally good ones either can come first.
+        same = next((i for i, (_, ids) in enumerate(found) if ids == best), 0)
+        return [(found[0][0] - score, ids) for i, (score, ids) in enumerate(found) if i != same]
+
+    def __call__(self, text: str) -> tuple[bytes, float, list[float], list[list[tuple]], bool]:
+        """Ids of the best segmentation, its score, the scores of the next ones, what
+        each of these changes in the ids (start, length, new ids), and whether the ids
+        give the text again."""
         words = split_words(text)
         if not words:
-            return b"", 0.0, [], True
+            return b"", 0.0, [], [], True
         known = list(map(self.words.__getitem__, words))
         ids, scores, gaps, exact = zip(*known)
         score = math.fsum(scores)
         # Only the words with the smallest gaps can differ in the next ones.
         near = heapq.nsmallest(self.n - 1, range(len(words)), key=gaps.__getitem__)
-        sums = [0.0]
+        ways = [(0.0, ())]
         for i in near:
-            sums = heapq.nsmallest(self.n, (a + b for a in sums for b in (0.0, *self.others[words[i]])))
-        return b"".join(ids), score, [score - x for x in sums[1:]], all(exact) and BLANK not in text
+            others = self.others[words[i]]
+            ways = heapq.nsmallest(self.n, (
+                way for gap, changed in ways for way in ((gap, changed), *((gap + more, (*changed, (i, new))) for more, new in others))))
+        places = {i: (sum(map(len, ids[:i])) // 4, len(ids[i]) // 4) for i in near}
+        changes = [[(*places[i], new) for i, new in sorted(changed)] for _, changed in ways[1:]]
+        return b"".join(ids), score, [score - gap for gap, _ in ways[1:]], changes, all(exact) and BLANK not in text
 
 
 def split_words(text: str) -> list[str]:
@@ -202,26 +212,27 @@ def _segments(path: str, n: int):
         segment = _segmenter(path, n)
         for batch in batches:
             for start, stop in slices(byte_lengths(batch.column(1)), 8_000_000):
-                ids, scores, others, exact = zip(*(segment(x or "") for x in batch.column(1)[start:stop].to_pylist()))
+                ids, scores, others, changes, exact = zip(*(segment(x or "") for x in batch.column(1)[start:stop].to_pylist()))
                 sizes = np.array([len(x) // 4 for x in ids])
                 ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0)[start:stop], pa.array(sizes), pa.array(scores, pa.float64()),
                     pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32)),
-                    pa.array(others, pa.list_(pa.float64())), pa.array(exact, pa.bool_()),
+                    pa.array(others, pa.list_(pa.float64())), pa.array(changes, CHANGES), pa.array(exact, pa.bool_()),
                 ], names=[x.split()[0] for x in SEGMENTS.split(", ")])
 
     return read
 
 
 def segment_documents(documents: DataFrame, vocabulary: str | None = None, n: int = 4) -> DataFrame:
-    """The best segmentation of every document and the scores of the next ones.
+    """The `n` best segmentations of every document.
 
     `documents` has doc_id and text; other columns are ignored. `vocabulary` is a
     SentencePiece model file (by default piece_bpe_32k.model in the folder named by
     TOKENIZER_DIR). Returns one row per row: doc_id, n_pieces, score (a
     log-probability), ids, runners_up (the scores of the 2nd to `n`th best
-    segmentation, as far as there are so many) and round_trip (whether the ids
+    segmentation, as far as there are so many), changes (for each of these, the runs
+    of `ids` that it replaces: start, length and the new ids) and round_trip (whether the ids
     decode to the text; not so for texts that hold the mark for blanks itself).
 
     Null and empty texts have no pieces and score 0.

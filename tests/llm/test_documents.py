@@ -159,8 +159,16 @@ def test_n_best_segmentations_equal_all_segmentations(text):
 
     best = sorted(every(len(marked)), reverse=True)[:4]
     assert np.allclose([x for x, _ in lattice.n_best(marked, 4)], [x for x, _ in best])
-    ids, score, others, exact = segment(text)
+    ids, score, others, changes, exact = segment(text)
     assert np.allclose([score, *others], [x for x, _ in best])
+    scores, first = {b: a for a, b in every(len(marked))}, np.frombuffer(ids, np.int32).tolist()
+    found = [tuple(first)]
+    for changed in changes:
+        way = list(first)
+        for start, length, new in reversed(changed):
+            way[start : start + length] = new
+        found.append(tuple(way))
+    assert len(set(found)) == len(best) and np.allclose([scores[x] for x in found], [score, *others])
     assert exact and lattice.decode(np.frombuffer(ids, np.int32).tolist()) == text
 
 
