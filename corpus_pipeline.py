@@ -41,9 +41,18 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_path: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_path: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates."""
-    kept = near_duplicate_groups(docs).where("kept AND doc_id IS NOT NULL").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keeps one document of each group of near-duplicates, that with the smallest
+    doc_id. Every row is a document: rows without a doc_id and different texts under
+    one doc_id stay."""
+    folder = f"{spark.sparkContext.getCheckpointDir()}/rows-{uuid.uuid4().hex}"
+    # Written, so that every later read finds the same number at a row.
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    ids = rows.select("row", "doc.doc_id")
+    kept = ids.join(groups.select(F.col("doc_id").alias("row"), "group_id"), "row").groupBy("group_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_path: str) -> DataFrame:
