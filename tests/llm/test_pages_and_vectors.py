@@ -63,6 +63,24 @@ def test_main_texts(spark):
     assert main_texts(pages.limit(0)).count() == 0
 
 
+def test_copies_and_far_neighbours_lose_shared_lines(spark):
+    def page(text, more=""):
+        return f"<body>{more}<div>Home News</div><p>{text}</p><div>All rights</div>"
+
+    rows = [(i, f"http://a.org/n/{i}", page("Copied")) for i in range(5)]
+    rows += [(10 + i, f"http://a.org/o/{i}", page(f"Own {i}")) for i in range(40)]
+    rows += [(60, "http://a.org/p/1", page("Remark", "<!-- <main> -->")), (61, "http://a.org/p/2", page("Script", "<script>'<main>'</script>"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    want = {i: "Copied" for i in range(5)} | {10 + i: f"Own {i}" for i in range(40)} | {60: "Remark", 61: "Script"}
+    assert {r.page_id: r.text for r in main_texts(pages).collect()} == want
+    # Every page at the edge of a partition has its neighbours in others.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert {r.page_id: r.text for r in main_texts(pages).collect()} == want
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     random.seed(2)
     for _ in range(200):
