@@ -10,16 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlens.llm.clustering import cluster_report, cluster_vectors
 from creditlens.llm.embedding_duplicates import embedding_duplicates
 from creditlens.llm.line_dedup import drop_shared_lines
 from creditlens.llm.main_text import main_texts
 from creditlens.llm.near_duplicates import near_duplicate_groups
+from creditlens.llm.neighbours import nearest_neighbours
 from creditlens.llm.packing import pack_documents
 from creditlens.llm.pseudo_likelihood import score_documents
 from creditlens.llm.quality_classifier import grade_documents
 from creditlens.llm.quality_rules import quality_verdicts
 from creditlens.llm.segmentation import segment_documents
 from creditlens.llm.web_archive import archive_pages
+from creditlens.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, tables_path: str, name: str) -> DataFrame:
@@ -82,3 +85,20 @@ def document_segments(spark: SparkSession, tables_path: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, tables_path: str) -> DataFrame:
     """The pseudo-likelihood of every document under a network trained on all."""
     return score_documents(_table(spark, tables_path, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_path: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, found among all."""
+    vectors = _table(spark, tables_path, "embeddings")
+    return nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def embedding_clusters(spark: SparkSession, tables_path: str) -> DataFrame:
+    """The cluster of every vector, its distance from the centroid and how tight
+    the clusters are."""
+    return cluster_report(*cluster_vectors(_table(spark, tables_path, "embeddings")))
+
+
+def whitened_embeddings(spark: SparkSession, tables_path: str) -> DataFrame:
+    """The leading principal components of every vector, scaled to variance 1."""
+    return whiten(_table(spark, tables_path, "embeddings"))
