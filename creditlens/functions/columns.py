@@ -88,8 +88,10 @@ def safe_ratio(num, den) -> Column:
 
 
 def display_round(x, places: int = 2) -> Column:
-    """Round half to even, as spreadsheet exports show numbers."""
-    return F.bround(col(x), places)
+    """Rounded for display: scaled, taken to the nearest whole number (halves to
+    the even one) and scaled back."""
+    scale = F.lit(float(10**places))
+    return F.rint(col(x).cast("double") * scale) / scale
 
 
 def finite_or_null(x) -> Column:

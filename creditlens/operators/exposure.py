@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from creditlens.config import DEFAULT_HORIZONS, DEFAULT_POLICY, LimitPolicy
 from creditlens.functions.calendar import DAY, WEEK, Grain, daily_spine, to_date, weekly_spine
 from creditlens.functions.columns import AMOUNT, as_date, dollars, midnight
-from creditlens.operators.intervals import attach_registrations, dedupe_by, in_force, open_balance
+from creditlens.operators.intervals import attach_registrations, dedupe_by, in_force, open_balance, open_runs, window_peaks
 from creditlens.operators.skew import key_counts, split_join
 from creditlens.sources.tables import Tables
 
@@ -54,16 +54,16 @@ def open_intervals_at_midnight(invoices: DataFrame, grain: Grain, approved: Colu
     return first, last
 
 
-def daily_open_volume(
+def daily_open_runs(
     invoices: DataFrame,
     first_date: _dt.date,
     last_date: _dt.date,
     keep: DataFrame | None = None,
     unique: bool = False,
 ) -> DataFrame:
-    """Open volume per debtor at each midnight from `first_date` to
-    `last_date`: (debtor_id, snapshot_date, open_count, open_amount cents).
-    `unique`: the invoice rows are already free of repeats."""
+    """Open volume per debtor at the midnights from `first_date` to `last_date`, as
+    runs without change: (debtor_id, run_start, run_end, open_count, open_amount
+    cents). `unique`: the invoice rows are already free of repeats."""
     lo, hi = as_date(first_date), as_date(last_date)
     inv = dedupe_by(
         invoices.where(
@@ -74,7 +74,15 @@ def daily_open_volume(
         unique=unique,
     )
     first, last = open_intervals_at_midnight(inv, DAY, F.col("approved_date"), F.col("paid_date"))
-    return open_balance(inv, ["debtor_id"], first, last, F.col(AMOUNT), DAY, lo, hi, keep=keep)
+    return open_runs(inv, ["debtor_id"], first, last, F.col(AMOUNT), DAY, lo, hi, keep=keep)
+
+
+def daily_open_volume(invoices: DataFrame, first_date: _dt.date, last_date: _dt.date, keep: DataFrame | None = None,
+                      unique: bool = False) -> DataFrame:
+    """The same as one row per midnight with anything open: (debtor_id,
+    snapshot_date, open_count, open_amount cents)."""
+    runs = daily_open_runs(invoices, first_date, last_date, keep, unique)
+    return runs.select("debtor_id", F.explode(F.sequence("run_start", "run_end")).alias("snapshot_date"), "open_count", "open_amount")
 
 
 def open_volume_trailing(t: Tables, as_of, days: int = DEFAULT_HORIZONS.trailing_days, ids=None) -> DataFrame:
@@ -162,6 +170,42 @@ def limit_changes(history: DataFrame) -> DataFrame:
     )
 
 
+def limit_change_uptake(t: Tables, as_of, days: int = 30) -> DataFrame:
+    """For each limit change up to `as_of`, the debtor's highest open volume on the
+    `days` midnights up to the day of the change and on those after it: were raised
+    limits used, and lowered ones respected?
+
+    Of several limits set at one instant the largest counts; a change is a limit
+    that differs from the one before. Midnights after `as_of` don't count, and
+    `days_after` says how many remain. Amounts are dollars; invoices without an
+    amount add nothing.
+    """
+    a = as_date(as_of)
+    kept = t.debtors_history.where(F.col("debtor_limit").isNotNull() & (F.to_date("created_at") <= a)).groupBy(
+        "original_id", "created_at").agg(F.max("debtor_limit").alias("debtor_limit"))
+    day = F.to_date("created_at")
+    changes = limit_changes(kept).where(F.col("debtor_limit") != F.col("previous_debtor_limit")).select(
+        F.col("original_id").alias("debtor_id"), "created_at", "debtor_limit", "previous_debtor_limit",
+        F.date_sub(day, days - 1).alias("_before"), day.alias("_day"), F.date_add(day, 1).alias("_after"),
+        F.least(F.date_add(day, days), a).alias("_until")).checkpoint()
+    span = changes.agg(F.min("_before").alias("first"), F.max("_until").alias("last")).first()
+    if span["first"] is None:
+        span = {"first": to_date(as_of), "last": to_date(as_of)}
+    # Used for both windows, and one row per debtor and change of balance.
+    runs = daily_open_runs(t.invoices, span["first"], span["last"], keep=changes.select("debtor_id"), unique=t.unique_invoices).checkpoint()
+    both = window_peaks(runs, ["debtor_id"], changes, "_before", "_day", "_peak_before")
+    both = window_peaks(runs, ["debtor_id"], both, "_after", "_until", "_peak_after")
+    after = F.datediff("_until", "_day").cast("int")
+    peak_after = F.when(after > 0, F.coalesce("_peak_after", F.lit(0)))
+    raised = F.col("debtor_limit") > F.col("previous_debtor_limit")
+    return both.select(
+        F.col("debtor_id").alias("original_id"), F.col("created_at").alias("changed_at"),
+        dollars("previous_debtor_limit").alias("previous_limit"), dollars("debtor_limit").alias("new_limit"),
+        dollars(F.coalesce("_peak_before", F.lit(0))).alias("peak_before"), dollars(peak_after).alias("peak_after"),
+        after.alias("days_after"), F.when(raised, peak_after > F.col("previous_debtor_limit")).alias("raise_used"),
+        F.when(~raised, peak_after < F.col("debtor_limit")).alias("cut_respected"))
+
+
 def latest_limit_per_debtor(t: Tables) -> DataFrame:
     """Newest known limit of each debtor's history beside its live limit."""
     latest = (

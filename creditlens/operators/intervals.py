@@ -24,7 +24,7 @@ from creditlens.functions.calendar import Grain
 from creditlens.functions.columns import col
 
 
-def open_balance(
+def open_runs(
     intervals: DataFrame,
     keys: Sequence[str],
     first: Column,
@@ -34,18 +34,17 @@ def open_balance(
     lo: Column,
     hi: Column,
     keep: DataFrame | None = None,
-    date_name: str = "snapshot_date",
 ) -> DataFrame:
-    """Open count and open amount per key and snapshot.
+    """Open count and open amount per key, as runs of snapshots without change.
 
     `first` and `last` are the first and last grid dates on which a row is
     open (`last` NULL: still open); `lo` and `hi` bound the calendar and may
-    be per-key columns. Snapshots with nothing open produce no row. The
+    be per-key columns. Snapshots with nothing open are in no run. The
     amount sum skips NULL amounts and is NULL when every open amount is NULL.
     `keep`, if given, restricts keys (a semi-join applied after the events
     are pre-aggregated, so the hot keys never meet a join unaggregated).
 
-    Returns: keys..., snapshot_date, open_count, open_amount.
+    Returns: keys..., run_start, run_end, open_count, open_amount.
     """
     keys = list(keys)
     start = F.greatest(first, lo)
@@ -91,12 +90,59 @@ def open_balance(
     run_end = F.coalesce(grain.prev(F.col("_next")), F.col("_hi"))
     return runs.select(
         *keys,
-        F.explode(grain.sequence(F.col("tick"), run_end)).alias(date_name),
+        F.col("tick").alias("run_start"),
+        run_end.alias("run_end"),
         F.col("open_count").cast("long").alias("open_count"),
         F.when(F.col("_nn") > 0, F.col("_amt")).cast("long").alias("open_amount"),
     )
 
 
+def open_balance(intervals: DataFrame, keys: Sequence[str], first: Column, last: Column, amount: Column, grain: Grain,
+                 lo: Column, hi: Column, keep: DataFrame | None = None, date_name: str = "snapshot_date") -> DataFrame:
+    """The runs of `open_runs` as one row per snapshot: keys..., snapshot_date,
+    open_count, open_amount."""
+    runs = open_runs(intervals, keys, first, last, amount, grain, lo, hi, keep)
+    return runs.select(*keys, F.explode(grain.sequence(F.col("run_start"), F.col("run_end"))).alias(date_name),
+                       "open_count", "open_amount")
+
+
+#: Days by which runs and windows are cut before they meet.
+_BAND_DAYS = 32
+
+
+def window_peaks(runs: DataFrame, keys: Sequence[str], windows: DataFrame, first: str, last: str, name: str = "peak") -> DataFrame:
+    """Adds the highest open amount on any date from `first` to `last` to each row
+    of `windows`, given daily runs of the same keys (see `open_runs`).
+
+    Dates in no run count as 0, dates whose amount is NULL don't count, and a window
+    without dates, or with NULL amounts only, gets NULL. Neither side is expanded by
+    days: both are cut into bands of dates, and only runs and windows of one key
+    and band meet, so at most one run per day of it.
+    """
+    keys = list(keys)
+
+    def band(d):
+        return F.floor(F.unix_date(d) / _BAND_DAYS)
+
+    def banded(df, start, end):
+        return df.where(F.col(start) <= F.col(end)).withColumn("_band", F.explode(F.sequence(band(start), band(end))))
+
+    wanted = windows.select(*keys, F.col(first).alias("_w_first"), F.col(last).alias("_w_last")).distinct()
+    met = banded(runs.select(*keys, "run_start", "run_end", "open_amount"), "run_start", "run_end").join(
+        banded(wanted, "_w_first", "_w_last"), [*keys, "_band"])
+    start = F.greatest("run_start", "_w_first", F.date_from_unix_date((F.col("_band") * _BAND_DAYS).cast("int")))
+    end = F.least("run_end", "_w_last", F.date_from_unix_date((F.col("_band") * _BAND_DAYS + _BAND_DAYS - 1).cast("int")))
+    peaks = met.withColumn("_days", F.datediff(end, start) + 1).where("_days > 0").groupBy(*keys, "_w_first", "_w_last").agg(
+        F.max("open_amount").alias("_top"), F.sum("_days").alias("_covered"))
+    length = F.datediff(last, first) + 1
+    peak = F.when(length <= 0, F.lit(None)).when(
+        F.coalesce("_covered", F.lit(0)) < length, F.greatest("_top", F.lit(0).cast("long"))).otherwise(F.col("_top"))
+    renamed = peaks.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_w_first", "_w_last", "_top", "_covered")
+    same = [F.col(k) == F.col(f"_k{i}") for i, k in enumerate(keys)]
+    return windows.join(renamed, [*same, F.col(first) == F.col("_w_first"), F.col(last) == F.col("_w_last")], "left").select(
+        *windows.columns, peak.cast("long").alias(name))
+
+
 def in_force(
     changes: DataFrame,
     key: str,

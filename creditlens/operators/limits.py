@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.config import DEFAULT_HORIZONS, DEFAULT_POLICY, LimitPolicy
-from creditlens.functions.calendar import mondays_before
+from creditlens.functions.calendar import mondays_before, to_date
 from creditlens.functions.columns import (
     AMOUNT,
     as_date,
@@ -37,7 +37,7 @@ from creditlens.functions.columns import (
     whole_dollars,
 )
 from creditlens.operators import exposure as ex
-from creditlens.operators.intervals import dedupe_by
+from creditlens.operators.intervals import dedupe_by, window_peaks
 from creditlens.sources.tables import Tables
 
 RUN = ex.RUN
@@ -259,6 +259,16 @@ def audit_limits(proposals: DataFrame, debtors: DataFrame) -> DataFrame:
     )
 
 
+def pending_changes(proposals: DataFrame, debtors: DataFrame, applied_at: _dt.datetime) -> DataFrame:
+    """The proposed changes of a saved run that aren't the live limit yet, in cents:
+    (id, previous_limit, new_limit, applied_at). A debtor proposed twice gets the
+    larger limit."""
+    wanted = audit_limits(proposals, debtors).where(~F.col("limit_audit")).groupBy("id").agg(
+        (F.max("adjusted_broker_limit_2") * 100).alias("new_limit"))
+    return debtors.join(wanted, "id").select(
+        "id", F.col("debtor_limit").alias("previous_limit"), "new_limit", F.lit(applied_at).cast("timestamp_ntz").alias("applied_at"))
+
+
 def audit_summary(audit: DataFrame) -> DataFrame:
     """Applied and unapplied counts of an audit."""
     return audit.groupBy("limit_audit").agg(F.count("*").alias("count"))
@@ -272,6 +282,33 @@ def limit_backtest(t: Tables, as_of, weeks: int = 13, policy: LimitPolicy = DEFA
     return rec.select(*KEY, "adjusted_broker_limit_2", "unnatural_flag", "correction_flag")
 
 
+def limit_backtest_outcomes(t: Tables, as_of, backtest: DataFrame, days: int = 30) -> DataFrame:
+    """One row per replayed run of `backtest`: how many of its debtors had an open
+    volume at or over the recommended limit within `days` days, and how many at or
+    over the limit then in force.
+
+    A debtor reaches a limit when its highest balance of those days does, so no
+    balance is compared day by day. Days after `as_of` don't count. All runs share
+    one pass over the invoices.
+    """
+    a = as_date(as_of)
+    runs = sorted(mondays_before(as_of, 13))
+    ids = backtest.groupBy(RUN, F.col("id").alias("debtor_id")).agg(F.max("adjusted_broker_limit_2").alias("_recommended"))
+    live = ex.limit_history_trailing(t, as_of).where(F.col("snapshot_date").isin(runs)).select(
+        F.col("snapshot_date").alias(RUN), F.col("original_id").alias("debtor_id"), F.col("debtor_limit").alias("_live"))
+    windows = ids.join(live, [RUN, "debtor_id"], "left").withColumns(
+        {"_first": F.date_add(RUN, 1), "_last": F.least(F.date_add(RUN, days), a)})
+    balances = ex.daily_open_runs(t.invoices, runs[0], to_date(as_of), unique=t.unique_invoices)
+    peak = dollars("_peak")
+    counts = window_peaks(balances, ["debtor_id"], windows, "_first", "_last", "_peak").groupBy(RUN).agg(
+        F.count(F.lit(1)).alias("debtors"), F.count(F.when(peak >= F.col("_recommended"), 1)).alias("over_recommended"),
+        F.count(F.when(peak >= F.col("_live"), 1)).alias("over_live"),
+        F.sum(F.col("_recommended").cast("double")).alias("recommended_total"), F.sum("_live").alias("live_total"))
+    dates = t.debtors.sparkSession.createDataFrame([(r, min(days, (to_date(as_of) - r).days)) for r in runs], f"{RUN} date, days int")
+    return dates.join(counts, RUN, "left").na.fill(0).select(
+        RUN, "days", "debtors", "over_recommended", "over_live", "recommended_total", "live_total")
+
+
 def limit_headroom(t: Tables, as_of, recommended: DataFrame,
                    days: int = DEFAULT_HORIZONS.trailing_days) -> DataFrame:
     """Live limit, recommended limit and trailing peak balance per debtor."""

@@ -10,8 +10,9 @@ from creditlens.sources.tables import Tables
 
 
 def load(spark: SparkSession, tables_path: str) -> Tables:
-    """The source tables stored as Parquet under `tables_path`."""
-    return Tables.parquet(spark, tables_path)
+    """The source tables stored as Parquet under `tables_path`, which can be a
+    snapshot."""
+    return Tables.parquet(spark, tables_path, with_proposals=False)
 
 
 def _top_key(counts: DataFrame, key: str) -> DataFrame:

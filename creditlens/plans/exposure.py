@@ -78,3 +78,8 @@ def open_volume_recent_daily(spark: SparkSession, tables_path: str, as_of=DEFAUL
     fp = lm.first_pass_limits(lm.weekly_volume_statistics(t, as_of, weekly, flags))
     over = fp.where(fp.current_approved_total > fp.adjusted_broker_limit).select(ex.RUN, "id")
     return ex.open_volume_recent_runs(t, [as_of], over).drop(ex.RUN)
+
+
+def limit_change_uptake(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Peak open volume in the 30 days before and after each limit change."""
+    return ex.limit_change_uptake(load(spark, tables_path), as_of)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.config import DEFAULT_AS_OF
 from creditlens.operators import exposure as ex
 from creditlens.operators import limits as lm
+from creditlens.plans import jobs
 from creditlens.plans.common import load
-from creditlens.plans.jobs import save_model_run
 from creditlens.sources.reports import new_run_dir
 from creditlens.sources.schemas import LIMIT_PROPOSALS
 
@@ -82,7 +84,7 @@ def recommend_limits(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF,
     """The whole model with final rounded limits, saved as a table for later
     audit (under the shared folder unless `run_path` is given)."""
     path = run_path or f"{new_run_dir(spark, 'model_runs')}/run"
-    return save_model_run(load(spark, tables_path), as_of, path)
+    return jobs.save_model_run(load(spark, tables_path), as_of, path)
 
 
 def limit_change_set(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -107,3 +109,18 @@ def audit_summary(spark: SparkSession, tables_path: str) -> DataFrame:
 def limit_backtest(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The model replayed at each of the last thirteen Mondays."""
     return lm.limit_backtest(load(spark, tables_path), as_of)
+
+
+def limit_backtest_outcomes(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How many debtors reached the recommended and the live limit within 30 days
+    of each replayed run."""
+    t = load(spark, tables_path)
+    return lm.limit_backtest_outcomes(t, as_of, lm.limit_backtest(t, as_of))
+
+
+def apply_limit_changes(spark: SparkSession, tables_path: str, applied_at: str = "2026-06-11 00:00:00",
+                        out_root: str | None = None) -> DataFrame:
+    """Apply the pending changes of the saved run to new debtor and history tables."""
+    root = out_root or new_run_dir(spark, "limit_changes")
+    return jobs.apply_limit_changes(load(spark, tables_path), _saved_run(spark, tables_path),
+                                    dt.datetime.fromisoformat(applied_at), root)

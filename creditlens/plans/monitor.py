@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.config import DEFAULT_AS_OF
+from creditlens.operators import companies as co
 from creditlens.operators import limits as lm
 from creditlens.operators import monitor as mo
 from creditlens.plans.common import load
@@ -133,3 +134,13 @@ def utilization_trend(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF
 def client_payment_behaviour(spark: SparkSession, tables_path: str) -> DataFrame:
     """Invoices paid, days to pay and late payments per client across all debtors."""
     return mo.client_payment_behaviour(load(spark, tables_path).invoices)
+
+
+def linked_debtor_exposure(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Joint open volume and largest limit of the accounts of one company."""
+    return co.linked_debtor_exposure(load(spark, tables_path))
+
+
+def misbooked_invoices(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Invoices typed with another debtor's name than the one they are booked to."""
+    return co.misbooked_invoices(load(spark, tables_path), as_of)

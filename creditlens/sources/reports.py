@@ -1,8 +1,10 @@
 """Published reports: CSV with a header, written from the executors.
 
-A report is replaced whole on every run. Dates are ISO text and non-finite
-numbers (NaN, infinities) are written as empty values, so spreadsheets and
-BI tools read them without surprises.
+Dates are ISO text and non-finite numbers (NaN, infinities) are written as empty
+values, so spreadsheets and BI tools read them without surprises. Text is written
+as it is, blanks at its ends, quotes and line breaks included; only empty text
+can't be told from NULL. Jobs publish reports in releases (`releases.py`), so that
+readers never see half a report.
 """
 
 from __future__ import annotations
@@ -45,30 +47,27 @@ def for_export(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
+#: Quotes inside text are doubled, as spreadsheets do.
+CSV_FORMAT = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n", "nullValue": "", "emptyValue": "",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_report(df: DataFrame, path: str) -> int:
-    """Replace the report at `path` whole (CSV, header, empty for NULL) and
-    return its number of rows, counted while it is written."""
+    """Write the report at `path` (CSV, header, empty for NULL), in place of any
+    former one, and return its number of rows, counted while it is written."""
     written = Observation()
-    (for_export(df).observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("header", "true").option("nullValue", "")
-     .option("emptyValue", "").csv(path))
+    for_export(df).observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**CSV_FORMAT).csv(path)
     return written.get["rows"]
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read a report back; with a schema, empty values become NULL. Values may
-    hold line breaks."""
-    reader = spark.read.option("header", "true").option("multiLine", "true").option("nullValue", "")
+    """Read a report back, as text or with the types of `schema`."""
+    reader = spark.read.options(**CSV_FORMAT, multiLine="true")
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).option("enforceSchema", "false").option("mode", "FAILFAST")
     return reader.csv(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there, in any store that Spark reads."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
-
-
 def write_table(df: DataFrame, path: str) -> None:
     """Replace a Parquet table at `path` whole."""
     df.write.mode("overwrite").parquet(path)

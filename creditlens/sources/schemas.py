@@ -79,3 +79,21 @@ SOURCE_SCHEMAS = {
     "invoice_updates": INVOICE_UPDATES,
     "limit_proposals": LIMIT_PROPOSALS,
 }
+
+# The published exhaustion scorecard (report debtor_level).
+SCORECARD = T.StructType(
+    [
+        T.StructField("id", _S),
+        T.StructField("ageing", _L),
+        T.StructField("name", _S),
+        T.StructField("debtor_limit", _L),
+        T.StructField("open_invoice_volume", _L),
+        T.StructField("dot", _S),
+        T.StructField("limit_exceeded_by", _L),
+        T.StructField("debtor_id", _S),
+        T.StructField("invoice_created_l30", _L),
+        T.StructField("invoice_flagged_l30", _L),
+        T.StructField("avg_dtp_l30", T.DoubleType()),
+        T.StructField("perc_invoices_flagged_l30", T.DoubleType()),
+    ]
+)

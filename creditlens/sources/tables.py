@@ -2,8 +2,8 @@
 
 `Tables` is the bundle of source DataFrames every operator takes. It reads
 Parquet (one `<table>.parquet` file or folder per table under a root path),
-CSV with a header, a catalog database, or JDBC with partitioned reads. All
-readers apply the declared schema, so no job depends on inference, and the
+CSV with a header, or a catalog database; `snapshots.py` copies the tables of the
+operational database into such a folder. All readers apply the declared schema, so no job depends on inference, and the
 reads stay lazy: Catalyst prunes columns and pushes filters into the scan.
 """
 
@@ -13,14 +13,22 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditlens.sources.schemas import SOURCE_SCHEMAS
 
 
-def _conform(df: DataFrame, name: str) -> DataFrame:
-    """Cast to the declared schema, by column name, dropping extra columns."""
-    schema = SOURCE_SCHEMAS[name]
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Cast to the declared schema, by column name, dropping extra columns.
+    Instants become UTC wall time, whatever the session's time zone."""
+    kinds = {f.name: f.dataType for f in df.schema.fields}
+
+    def cast(f: T.StructField):
+        if isinstance(f.dataType, T.TimestampNTZType) and isinstance(kinds.get(f.name), T.TimestampType):
+            return F.timestamp_add("MICROSECOND", F.unix_micros(f.name), F.lit("1970-01-01").cast("timestamp_ntz"))
+        return F.col(f.name).cast(f.dataType)
+
+    return df.select([cast(f).alias(f.name) for f in SOURCE_SCHEMAS[name].fields])
 
 
 def read_parquet_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -38,31 +46,6 @@ def read_csv_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     )
 
 
-def read_jdbc_table(
-    spark: SparkSession,
-    url: str,
-    name: str,
-    properties: dict | None = None,
-    partition_column: str | None = None,
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """One source table read over JDBC, split into parallel range reads when a
-    numeric partition column and bounds are given."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    if partition_column is not None:
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", str(lower_bound))
-            .option("upperBound", str(upper_bound))
-            .option("numPartitions", str(num_partitions))
-        )
-    return _conform(reader.load(), name)
-
-
 @dataclass
 class Tables:
     """The five source tables (and, optionally, a saved model run)."""
@@ -107,7 +90,7 @@ class Tables:
     @classmethod
     def catalog(cls, spark: SparkSession, database: str) -> "Tables":
         def read(n):
-            return _conform(spark.table(f"{database}.{n}"), n)
+            return conform(spark.table(f"{database}.{n}"), n)
 
         return cls(
             debtors=read("debtors"),
@@ -120,7 +103,7 @@ class Tables:
     @classmethod
     def from_frames(cls, **frames: DataFrame) -> "Tables":
         """Conform in-memory or derived frames to the declared schemas."""
-        conformed = {k: _conform(v, k) if k in SOURCE_SCHEMAS else v for k, v in frames.items()}
+        conformed = {k: conform(v, k) if k in SOURCE_SCHEMAS else v for k, v in frames.items()}
         return cls(**conformed)
 
     def with_unique_invoices(self, path: str) -> "Tables":

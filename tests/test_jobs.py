@@ -16,6 +16,7 @@ from creditlens.operators import monitor as mo
 from creditlens.operators import quality as qa
 from creditlens.plans import jobs
 from creditlens.plans.common import load
+from creditlens.sources.releases import latest_release
 from creditlens.sources.reports import read_report, write_report
 from creditlens.sources.tables import Tables
 from helpers import tables_dir
@@ -31,13 +32,14 @@ def test_exhaustion_reports_rerun_identical(spark, scratch):
     first = {r.report: r.rows for r in jobs.refresh_exhaustion_reports(t, DEFAULT_AS_OF, root).collect()}
     assert first == {"exhausted_debtors": mo.exhausted_debtors(t).count(),
                      "debtor_level": mo.debtor_scorecard(t, DEFAULT_AS_OF).count()}
-    before = {n: _content(spark, f"{root}/{n}") for n in first}
-    # a run stopped part-way leaves stray output; the next run replaces it whole
-    with open(os.path.join(root, "debtor_level", "part-stray.csv"), "w") as fh:
+    old = latest_release(spark, root)
+    before = {n: _content(spark, f"{old}/{n}") for n in first}
+    # stray output in an old release, as a stopped run leaves it, reaches no later one
+    with open(os.path.join(old, "debtor_level", "part-stray.csv"), "w") as fh:
         fh.write("id,ageing\nleftover,1\n")
     again = {r.report: r.rows for r in jobs.refresh_exhaustion_reports(t, DEFAULT_AS_OF, root).collect()}
     assert again == first
-    assert {n: _content(spark, f"{root}/{n}") for n in first} == before
+    assert {n: _content(spark, f"{latest_release(spark, root)}/{n}") for n in first} == before
 
 
 def test_report_format(spark, scratch):
