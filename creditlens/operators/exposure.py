@@ -9,6 +9,7 @@ Limits are end-of-day: a change made during day s already holds on s.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -312,6 +313,40 @@ def per_run(runs, value_of) -> Column:
     return F.element_at(F.create_map(*pairs), F.col(RUN))
 
 
+def _model_intervals(invoices: DataFrame, policy: LimitPolicy) -> DataFrame:
+    """First and last midnight in the model's zone at which each invoice is open."""
+    inv = dedupe_by(invoices.where(F.col("approved_date").isNotNull()).select("id", "debtor_id", AMOUNT, "approved_date", "paid_date"))
+    first, last = open_intervals_at_midnight(
+        inv, DAY, eastern_wall(F.col("approved_date"), policy.timezone), eastern_wall(F.col("paid_date"), policy.timezone))
+    return inv.select("debtor_id", F.to_date("approved_date").alias("approved_on"), first.alias("open_from"),
+                      last.alias("open_until"), F.col(AMOUNT).alias("amount")).where("open_until IS NULL OR open_from <= open_until")
+
+
+def model_open_intervals(invoices: DataFrame, policy: LimitPolicy = DEFAULT_POLICY) -> DataFrame:
+    """When each debtor's invoices were open, by midnight in the model's zone:
+    debtor_id, approved_on (UTC), open_from, open_until (NULL: still open), and the
+    number and summed cents of the invoices that share these dates.
+
+    All that the limit model asks about open volume can be answered from this table,
+    which `store_open_intervals` writes once for its weekly pass, refit and replays.
+    """
+    return _model_intervals(invoices, policy).groupBy("debtor_id", "approved_on", "open_from", "open_until").agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum("amount").alias("amount"))
+
+
+def store_open_intervals(t: Tables, path: str, policy: LimitPolicy = DEFAULT_POLICY, since: _dt.date | None = None) -> Tables:
+    """Write the interval table to `path` and return tables whose model queries read
+    it instead of the invoices. `since` leaves out invoices approved before it."""
+    invoices = t.invoices if since is None else t.invoices.where(F.col("approved_date") >= midnight(as_date(since)))
+    model_open_intervals(invoices, policy).write.parquet(path)
+    return replace(t, open_intervals=t.invoices.sparkSession.read.parquet(path))
+
+
+def first_model_day(runs, policy: LimitPolicy = DEFAULT_POLICY) -> _dt.date:
+    """The earliest approval date that any of the runs looks at."""
+    return min(run_dates(runs)) - _dt.timedelta(days=policy.invoice_cutoff_days)
+
+
 def model_open_volume_runs(t: Tables, runs, grain: Grain, bounds, policy: LimitPolicy,
                            keep: DataFrame | None = None) -> DataFrame:
     """Open volume per run and debtor at midnight in the model's zone on each
@@ -319,22 +354,20 @@ def model_open_volume_runs(t: Tables, runs, grain: Grain, bounds, policy: LimitP
     the run date - cutoff days. `bounds(r)` gives a run's (first, last) grid
     dates; `keep`, if given, holds (run_date, debtor_id) pairs.
 
-    All runs share one scan: an invoice is repeated once per run whose cutoff
-    it passes, and the events are pre-aggregated per (run, debtor, tick).
-    Returns: run_date, debtor_id, tick_date, open_count, open_amount."""
+    All runs share one scan, of the stored intervals if `t` has them: a row is
+    repeated once per run whose cutoff it passes, and the events are pre-aggregated
+    per (run, debtor, tick). Returns: run_date, debtor_id, tick_date, open_count
+    (of rows), open_amount."""
     runs = run_dates(runs)
-    earliest = midnight(as_date(min(runs) - _dt.timedelta(days=policy.invoice_cutoff_days)))
-    inv = dedupe_by(
-        t.invoices.where(F.col("approved_date").isNotNull() & (F.col("approved_date") >= earliest))
-        .select("id", "debtor_id", AMOUNT, "approved_date", "paid_date")
-    )
-    inv = with_runs(inv, runs, lambda r: F.col("approved_date") >= midnight(F.date_sub(r, policy.invoice_cutoff_days)))
-    first, last = open_intervals_at_midnight(
-        inv, grain, eastern_wall(F.col("approved_date"), policy.timezone), eastern_wall(F.col("paid_date"), policy.timezone)
-    )
+    earliest = first_model_day(runs, policy)
+    rows = t.open_intervals
+    if rows is None:
+        rows = _model_intervals(t.invoices.where(F.col("approved_date") >= midnight(as_date(earliest))), policy)
+    rows = with_runs(rows.where(F.col("approved_on") >= as_date(earliest)), runs,
+                     lambda r: F.col("approved_on") >= F.date_sub(r, policy.invoice_cutoff_days))
     lo = per_run(runs, lambda r: bounds(r)[0])
     hi = per_run(runs, lambda r: bounds(r)[1])
-    return open_balance(inv, [RUN, "debtor_id"], first, last, F.col(AMOUNT), grain, lo, hi,
+    return open_balance(rows, [RUN, "debtor_id"], grain.ceil("open_from"), grain.floor("open_until"), F.col("amount"), grain, lo, hi,
                         keep=keep, date_name="tick_date")
 
 

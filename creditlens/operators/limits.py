@@ -38,6 +38,7 @@ from creditlens.functions.columns import (
 )
 from creditlens.operators import exposure as ex
 from creditlens.operators.intervals import dedupe_by, window_peaks
+from creditlens.sources.reports import new_run_dir
 from creditlens.sources.tables import Tables
 
 RUN = ex.RUN
@@ -224,8 +225,12 @@ def recommend_limits(t: Tables, as_of, policy: LimitPolicy = DEFAULT_POLICY, mat
     feed several later steps. With `materialize`, each is computed once and checkpointed to the
     shared checkpoint folder, which cuts the lineage (a lost executor
     recomputes from the checkpoint, not from the invoice scan) and keeps the
-    later plans small.
+    later plans small. Both passes over open volume read one stored table of open
+    intervals, so invoices are de-duplicated for them once.
     """
+    if materialize and t.open_intervals is None:
+        path = f"{new_run_dir(t.debtors.sparkSession, 'open_intervals')}/intervals"
+        t = ex.store_open_intervals(t, path, policy, since=ex.first_model_day(as_of, policy))
     weekly = ex.open_volume_weekly_runs(t, ex.run_dates(as_of), policy)
     if materialize:
         weekly = weekly.checkpoint()

@@ -9,6 +9,7 @@ from creditlens.operators import exposure as ex
 from creditlens.operators import limits as lm
 from creditlens.operators import monitor as mo
 from creditlens.plans.common import busiest_active_debtor, load, most_changed_debtor
+from creditlens.sources.reports import new_run_dir
 
 
 def open_volume_trailing(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -83,3 +84,9 @@ def open_volume_recent_daily(spark: SparkSession, tables_path: str, as_of=DEFAUL
 def limit_change_uptake(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Peak open volume in the 30 days before and after each limit change."""
     return ex.limit_change_uptake(load(spark, tables_path), as_of)
+
+
+def model_open_intervals(spark: SparkSession, tables_path: str, out_root: str | None = None) -> DataFrame:
+    """Store when each debtor's invoices were open, for the limit model."""
+    root = out_root or new_run_dir(spark, "open_intervals")
+    return ex.store_open_intervals(load(spark, tables_path), f"{root}/intervals").open_intervals

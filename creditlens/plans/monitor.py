@@ -8,6 +8,7 @@ from creditlens.config import DEFAULT_AS_OF
 from creditlens.operators import companies as co
 from creditlens.operators import limits as lm
 from creditlens.operators import monitor as mo
+from creditlens.operators import risk as ri
 from creditlens.plans.common import load
 
 
@@ -144,3 +145,8 @@ def linked_debtor_exposure(spark: SparkSession, tables_path: str) -> DataFrame:
 def misbooked_invoices(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Invoices typed with another debtor's name than the one they are booked to."""
     return co.misbooked_invoices(load(spark, tables_path), as_of)
+
+
+def late_payment_risk(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How likely each open invoice is to be paid more than 60 days after approval."""
+    return ri.late_payment_risk(load(spark, tables_path), as_of)

@@ -59,6 +59,9 @@ class Tables:
     extra: dict = field(default_factory=dict)
     # True when `invoices` holds no repeated rows (see with_unique_invoices).
     unique_invoices: bool = False
+    # When each debtor's invoices were open, stored for the limit model (see
+    # `operators.exposure.model_open_intervals`).
+    open_intervals: DataFrame | None = None
 
     @classmethod
     def parquet(cls, spark: SparkSession, root: str, with_proposals: bool = True) -> "Tables":
