@@ -143,13 +143,18 @@ def drop_shared_lines(documents: DataFrame, least_characters: int = 40, least_do
                              "key", "print", "n", "keeper")
     wanted = lines.select(shard, F.pmod(F.xxhash64("id"), F.lit(copies)).cast("int").alias("copy"), "id", "key", "print")
     drops = wanted.groupBy("shard", "copy").cogroup(arrays.groupBy("shard", "copy")).applyInPandas(
-        _look_up, "id long, key long").groupBy(F.col("id").alias("_id")).agg(F.collect_list("key").alias("_drop"))
+        _look_up, "id long, key long")
 
+    # Names that the documents' own columns don't have.
+    taken = {x.lower() for x in documents.columns}
+    own, other, drop, clean = (next(f"{'_' * i}{x}" for i in range(1, len(taken) + 2) if f"{'_' * i}{x}" not in taken)
+                               for x in ("own", "other", "drop", "clean"))
+    drops = drops.groupBy(F.col("id").alias(other)).agg(F.collect_list("key").alias(drop))
     text = F.coalesce("text", F.lit(""))
-    joined = documents.withColumn("_key", ids).join(drops, F.col("_key") == F.col("_id"), "left").withColumn(
-        "_clean", _without(least_characters)(F.when(F.col("_drop").isNotNull(), text), "_drop"))
+    joined = documents.withColumn(own, ids).join(drops, F.col(own) == F.col(other), "left").withColumn(
+        clean, _without(least_characters)(F.when(F.col(drop).isNotNull(), text), drop))
     return joined.withColumns({
         "n_lines": (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long"),
-        "n_dropped": F.coalesce("_clean.dropped", F.lit(0)).cast("long"),
-        "text": F.coalesce("_clean.text", text),
-    }).drop("_id", "_key", "_drop", "_clean")
+        "n_dropped": F.coalesce(F.col(clean)["dropped"], F.lit(0)).cast("long"),
+        "text": F.coalesce(F.col(clean)["text"], text),
+    }).drop(own, other, drop, clean)

@@ -11,9 +11,8 @@ related texts, and sequences have hardly any padding.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.llm.words import byte_lengths, slices
+from creditlens.llm.words import byte_lengths, held, slices
 
 WINDOW, END_OF_TEXT = 2048, 1
 DOCUMENTS_PER_SHARD, TERMS = 2000, 12
-WORDS_KEPT = 300_000
-BLANKS = re.compile(r"\s |\s$")
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 #: How byte-level BPE splits text before it merges bytes; same tokens as the
 #: public pattern, in a form that never backtracks.
@@ -35,19 +32,14 @@ SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 
 class TextEncoder:
     """Token ids of texts by a byte-level BPE vocabulary of fewer than 65,536 ids.
-
-    No token reaches from a word into the blank behind it, so each distinct word
-    (with the blank before it) is encoded once and remembered. Texts that hold a
-    special token's string, or a blank after other white space, are encoded whole.
-    """
+    Texts that hold a special token's string take the slower way, which knows it."""
 
     def __init__(self, path: str):
         import json
 
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.whole = Tokenizer.from_file(path)
+        self.path = path
         with open(path, encoding="utf-8") as file:
             model = json.load(file)
         letters = _byte_letters()
@@ -55,39 +47,20 @@ class TextEncoder:
         ranks = {bytes(letters[c] for c in token): i for token, i in model["model"]["vocab"].items()
                  if token not in self.special}
         self.parts = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.bytes = np.zeros(max(ranks.values()) + 1, np.int64)
-        self.bytes[list(ranks.values())] = [len(x) for x in ranks]
-        self.words: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        """Encodes new words in one go and cuts the ids where the words end."""
-        ids = np.array(self.parts.encode_ordinary("".join(words)), np.uint16)
-        ends = np.cumsum([len(x.encode("utf-8", "replace")) for x in words])
-        cuts = np.searchsorted(np.cumsum(self.bytes[ids]), ends, "right") * 2
-        data = ids.tobytes()
-        self.words.update(zip(words, map(data.__getitem__, map(slice, [0, *cuts[:-1].tolist()], cuts.tolist()))))
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as unsigned 16-bit integers."""
-        parts = [f" {x}".replace(" ", "\0 ").split("\0")[1:] for x in texts]
-        whole = {i for i, (text, words) in enumerate(zip(texts, parts))
-                 if "\0" in text or BLANKS.search(text) or any(x in text for x in self.special)}
-        if len(self.words) > WORDS_KEPT:
-            self.words.clear()
-        used = set().union(*(words[1:] for i, words in enumerate(parts) if i not in whole))
-        if new := list(used.difference(self.words)):
-            self._learn(new)
-        known, found = self.words.__getitem__, []
-        first = self._first([words[0][1:] if i not in whole else "" for i, words in enumerate(parts)])
-        for i, (text, words) in enumerate(zip(texts, parts)):
-            if i in whole:
-                found.append(np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint16).tobytes())
-            else:
-                found.append(first[i] + b"".join(map(known, words[1:])))
-        return found
-
-    def _first(self, words: list[str]) -> list[bytes]:
-        return [np.array(self.parts.encode_ordinary(x), np.uint16).tobytes() for x in words]
+
+    @cached_property
+    def whole(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
+    def __call__(self, text: str) -> bytes:
+        """The text's ids as unsigned 16-bit integers."""
+        if any(x in text for x in self.special):
+            ids = np.array(self.whole.encode(text, add_special_tokens=False).ids)
+        else:
+            ids = self.parts.encode_to_numpy(text, disallowed_special=())
+        return ids.astype(np.uint16).tobytes()
 
 
 def _byte_letters() -> dict[str, int]:
@@ -98,17 +71,12 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> TextEncoder:
-    return TextEncoder(path)
-
-
 def _tokens(path: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(path), np.uint16(END_OF_TEXT).tobytes()
+        encoder, end = held(TextEncoder, path), np.uint16(END_OF_TEXT).tobytes()
         for batch in batches:
             for start, stop in slices(byte_lengths(batch.column(1)), 8_000_000):
-                ids = [x + end for x in encoder([x or "" for x in batch.column(1)[start:stop].to_pylist()])]
+                ids = [encoder(x or "") + end for x in batch.column(1)[start:stop].to_pylist()]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[start:stop], pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return encode

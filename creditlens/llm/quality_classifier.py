@@ -12,7 +12,6 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.llm.words import WordValues, distinct
+from creditlens.llm.words import WordValues, distinct, held
 
 BUCKETS = 2**18
 #: The model is fitted on at most this many rated documents, chosen by a hash of
@@ -43,7 +42,6 @@ def _word_features(word: str) -> bytes:
                      _bucket(f"{kind} {LETTERS.findall(word)}")], np.uint32).tobytes()
 
 
-@lru_cache(maxsize=1)
 def _features() -> WordValues:
     return WordValues(_word_features)
 
@@ -54,7 +52,7 @@ def features(text: str) -> np.ndarray:
     words = text.split()
     if not words:
         return np.array([], np.uint32)
-    found = np.frombuffer(b"".join(map(_features().__getitem__, words)), np.uint32).reshape(-1, 4)
+    found = np.frombuffer(b"".join(map(held(_features).__getitem__, words)), np.uint32).reshape(-1, 4)
     marks, counts = np.unique(found[:, 3], return_counts=True)
     shares = [_bucket(f"mark {m} {int(10 * n / len(words))}") for m, n in zip(marks.tolist(), counts.tolist()) if 10 * n >= len(words)]
     own = distinct(found[:, 0])

@@ -16,14 +16,13 @@ import math
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.llm.words import WordValues, byte_lengths, slices
+from creditlens.llm.words import WordValues, byte_lengths, held, slices
 
 BLANK = "▁"
 SEGMENTS = ("doc_id long, n_pieces long, score double, ids array<int>, runners_up array<double>, "
@@ -60,6 +59,7 @@ class PieceLattice:
                 node = branch.setdefault(letter, [{}, None])
                 branch = node[0]
             node[1] = piece
+        self.longest = max(map(len, self.pieces))
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.least = min(scores) - 10
         if any(BLANK in x.lstrip(BLANK) for x in self.pieces):
@@ -71,20 +71,13 @@ class PieceLattice:
         spelled = letter.encode("utf-8", "surrogatepass")
         return tuple(self.bytes[b] for b in spelled), self.least * len(spelled), 1
 
-    def edges(self, text: str) -> list[list[tuple[int, tuple[int, ...], float]]]:
-        """For each position, the pieces that end there: start, ids and score."""
-        ends = [[] for _ in range(len(text) + 1)]
-        for start, first in enumerate(text):
-            branch = self.root
-            for letter in text[start:]:
-                if letter not in branch:
-                    break
-                branch, piece = branch[letter]
-                if piece:
-                    ends[start + piece[2]].append((start, *piece[:2]))
-            if first not in self.pieces:
-                ends[start + 1].append((start, *self._spelled(first)[:2]))
-        return ends
+    def ending(self, text: str, end: int) -> Iterator[tuple[int, tuple[int, ...], float]]:
+        """The pieces that end at a position: start, ids and score."""
+        for start in range(max(0, end - self.longest), end):
+            if piece := self.pieces.get(text[start:end]):
+                yield start, *piece[:2]
+        if text[end - 1] not in self.pieces:
+            yield end - 1, *self._spelled(text[end - 1])[:2]
 
     def reach(self, text: str) -> tuple[list[float], list[float], list[tuple]]:
         """Viterbi: for each position the score of the best way to it, of the best
@@ -117,17 +110,24 @@ class PieceLattice:
 
     def n_best(self, text: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The `n` best segmentations with their scores, best first."""
-        ends = self.edges(text)
         best = self.reach(text)[0]
-        found, waiting = [], [(-best[-1], (), len(text), 0.0)]
+        # A path is its first piece and the number of the path behind it. Of equally
+        # good paths the longest goes on first.
+        found, paths = [], [((), 0)]
+        waiting = [(-round(best[-1], 6), len(text), 0, 0.0)]
         while waiting and len(found) < n:
-            score, ids, end, behind = heapq.heappop(waiting)
+            _, end, path, behind = heapq.heappop(waiting)
             if not end:
-                found.append((-score, ids))
+                parts = []
+                while path:
+                    ids, path = paths[path]
+                    parts += ids
+                found.append((behind, tuple(parts)))
                 continue
-            for start, piece, own in ends[end]:
-                heapq.heappush(waiting, (-(best[start] + own + behind), piece + ids, start, own + behind))
-        return found
+            for start, ids, own in self.ending(text, end):
+                heapq.heappush(waiting, (-round(best[start] + own + behind, 6), start, len(paths), own + behind))
+                paths.append((ids, path))
+        return sorted(found, key=lambda x: -x[0])
 
     def decode(self, ids: list[int]) -> str:
         """The text of some pieces, without the blank that every text begins with."""
@@ -202,14 +202,9 @@ def split_words(text: str) -> list[str]:
     return [BLANK + x for x in text.split(" ")]
 
 
-@lru_cache(maxsize=2)
-def _segmenter(path: str, n: int) -> Segmenter:
-    return Segmenter(path, n)
-
-
 def _segments(path: str, n: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segment = _segmenter(path, n)
+        segment = held(Segmenter, path, n)
         for batch in batches:
             for start, stop in slices(byte_lengths(batch.column(1)), 8_000_000):
                 ids, scores, others, changes, exact = zip(*(segment(x or "") for x in batch.column(1)[start:stop].to_pylist()))
@@ -246,7 +241,7 @@ def decode_documents(segments: DataFrame, vocabulary: str | None = None) -> Data
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = _segmenter(vocabulary, 1).lattice
+        lattice = held(Segmenter, vocabulary, 1).lattice
         for batch in batches:
             texts = [lattice.decode(x or []) for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])

@@ -2,14 +2,14 @@
 
 Running text repeats its words, so whatever depends on one word alone (its
 hash, its token ids) is worked out once per distinct word and worker process
-and then looked up. The tables are emptied when full, which bounds memory and
+and then looked up. The tables are emptied when full and leave out very long words,
+and a worker keeps the tables of one kind of work at a time. That bounds memory and
 changes no result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,21 @@ import pyarrow.compute as pc
 import xxhash
 
 
+#: Longer words, such as whole texts without blanks, aren't remembered.
+LONGEST_WORD = 100
+
+_held: dict = {}
+
+
+def held(make: Callable, *args):
+    """What `make(*args)` returns, made once per worker process. Workers outlive
+    stages, so what they held for other work is let go first."""
+    if (make, args) not in _held:
+        _held.clear()
+        _held[make, args] = make(*args)
+    return _held[make, args]
+
+
 class WordValues(dict):
     """A dictionary that works out a missing word's value and remembers it."""
 
@@ -25,20 +40,21 @@ class WordValues(dict):
         self.value, self.most = value, most
 
     def __missing__(self, word):
+        if len(word) > LONGEST_WORD:
+            return self.value(word)
         if len(self) >= self.most:
             self.clear()
         self[word] = found = self.value(word)
         return found
 
 
-@lru_cache(maxsize=1)
 def _hashes() -> WordValues:
     return WordValues(lambda word: xxhash.xxh3_64_digest(word.encode("utf-8", "surrogatepass")))
 
 
 def word_hashes(words: list[str]) -> np.ndarray:
     """A 64-bit hash for each word."""
-    return np.frombuffer(b"".join(map(_hashes().__getitem__, words)), np.uint64)
+    return np.frombuffer(b"".join(map(held(_hashes).__getitem__, words)), np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

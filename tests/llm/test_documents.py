@@ -3,6 +3,7 @@ with odd rows."""
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -126,8 +127,6 @@ def test_packed_pieces_give_the_documents_again(odd_documents):
 
 
 def test_related_documents_share_sequences_in_large_tables(spark, monkeypatch):
-    import random
-
     random.seed(8)
     monkeypatch.setattr("creditlens.llm.packing.DOCUMENTS_PER_SHARD", 50)
     letters = "abcdefghijklmnopqrstuvwxyz"
@@ -144,15 +143,15 @@ def test_related_documents_share_sequences_in_large_tables(spark, monkeypatch):
 def test_words_are_encoded_as_in_whole_texts():
     encoder = TextEncoder(tokenizer("byte_bpe_50k.json"))
     texts = ["a  b   c\n d  ", " x", "", "<|endoftext|> hi", "it's \x1c y\n\n\nz ", "\n a", "x\r\n y", "é  ü 12 3!!", "\0 a b"]
-    for text, ids in zip(texts, encoder(texts)):
-        assert np.frombuffer(ids, np.uint16).tolist() == encoder.whole.encode(text, add_special_tokens=False).ids
+    for text in texts:
+        assert np.frombuffer(encoder(text), np.uint16).tolist() == encoder.whole.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("text", ["the cat sat", " of  é x", "ab\nc d "])
 def test_n_best_segmentations_equal_all_segmentations(text):
     segment = Segmenter(tokenizer("piece_bpe_32k.model"), 4)
     lattice, marked = segment.lattice, "▁" + text.replace(" ", "▁")
-    ends = lattice.edges(marked)
+    ends = [[], *(list(lattice.ending(marked, i)) for i in range(1, len(marked) + 1))]
 
     def every(end):
         return [(a + own, b + ids) for start, ids, own in ends[end] for a, b in every(start)] if end else [(0.0, ())]
@@ -181,8 +180,6 @@ def test_segments_decode_to_the_texts(odd_documents):
 
 
 def test_likelihood_prefers_text_like_the_corpus(spark, odd_documents):
-    import random
-
     random.seed(3)
     names = [f"w{i}" for i in range(40)]
     texts = [" ".join(names[(start + k) % 40] for k in range(200)) for start in random.choices(range(40), k=300)]
@@ -196,8 +193,6 @@ def test_likelihood_prefers_text_like_the_corpus(spark, odd_documents):
 
 
 def test_unseen_words_score_below_clean_text(spark, monkeypatch):
-    import random
-
     random.seed(4)
     names = [f"w{i}" for i in range(9000)]
     texts = [" ".join(random.choices(names, k=200)) for _ in range(300)]
@@ -218,8 +213,6 @@ def test_unseen_words_score_below_clean_text(spark, monkeypatch):
 
 
 def test_likelihood_learns_from_whole_documents(spark):
-    import random
-
     random.seed(6)
     names = [f"w{i}" for i in range(40)]
     starts = [random.choices([f"v{i}" for i in range(40)], k=64) for _ in range(320)]
@@ -231,8 +224,6 @@ def test_likelihood_learns_from_whole_documents(spark):
 
 
 def test_grades_of_unseen_documents(spark, odd_documents):
-    import random
-
     random.seed(5)
     # Made-up ratings: "vile" marks harmful texts, "###" poor ones.
     kinds = [random.choice("hpg") for _ in range(600)]
@@ -255,3 +246,31 @@ def test_empty_tables(odd_documents, spark):
     for found in (quality_verdicts(none), drop_shared_lines(none), near_duplicate_groups(none), pack_documents(none),
                   segment_documents(none), score_documents(none), grade_documents(none, labels)):
         assert found.count() == 0
+
+
+def test_words_as_long_as_texts_are_segmented():
+    letters = random.Random(2)
+    segment = Segmenter(tokenizer("piece_bpe_32k.model"), 4)
+    # The last letters are in no longer piece, so there is only one way.
+    for alphabet, size, more in (("abcdefghijklmnopqrstuvwxyz0123456789+/", 100_000, 3), ("a", 30_000, 3), ("\u4e2d\u6587\u5b57", 30_000, 0)):
+        text = "".join(letters.choices(alphabet, k=size))
+        ids, score, others, changes, exact = segment(text)
+        assert exact and len(others) == len(changes) == more and [score, *others] == sorted([score, *others], reverse=True)
+        assert segment.lattice.decode(np.frombuffer(ids, np.int32).tolist()) == text
+    assert not segment.words and not segment.others
+
+
+def test_direct_token_ids_equal_the_tokenizers():
+    encoder, letters = TextEncoder(tokenizer("byte_bpe_50k.json")), random.Random(3)
+    alphabet = " \t\n\r\x0b\u00a0\u3000\x85 ab's\u00e91\u0663.,#_\u0301\u200b\U0001f600"
+    texts = ["".join(letters.choices(alphabet, k=letters.randrange(40))) for _ in range(3000)] + [f"a {encoder.special[0]} b", ""]
+    for text in texts:
+        assert np.frombuffer(encoder(text), np.uint16).tolist() == encoder.whole.encode(text, add_special_tokens=False).ids
+
+
+def test_line_removal_keeps_columns_of_any_name(spark):
+    shared = "this line stands in very many of the documents here"
+    rows = [(i, f"{shared}\nown {i}", f"a{i}", f"b{i}", f"c{i}", f"d{i}", f"e{i}") for i in range(6)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, _id string, _key string, _drop string, own string, _own string")
+    for r in drop_shared_lines(documents).collect():
+        assert tuple(r)[2:7] == rows[r.doc_id][2:] and r.n_dropped == (r.doc_id < 5)
