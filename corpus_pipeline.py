@@ -20,24 +20,34 @@ from creditlens.llm.quality_classifier import grade_documents
 from creditlens.llm.quality_rules import quality_verdicts
 
 
+def _carried(docs: DataFrame) -> DataFrame:
+    """Each row as one column `doc` beside its id and text, so that no column of the
+    documents meets one of the same name that an operator adds."""
+    return docs.select("doc_id", "text", F.struct("*").alias("doc"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_path: str) -> DataFrame:
-    """Drops harmful and poor documents, by a classifier of the rated ones."""
+    """Drops harmful and poor documents, by a classifier of the rated ones. Null and
+    blank texts go; repeated rows are judged alike; all columns stay as they are."""
     labels = spark.read.parquet(f"{tables_path}/labels.parquet")
-    return grade_documents(docs, labels).where("grade.kept").select(docs.columns)
+    return grade_documents(_carried(docs), labels).where("grade.kept").select("doc.*")
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, tables_path: str) -> DataFrame:
-    """Drops documents that break a quality rule."""
-    return quality_verdicts(docs).where("kept").select(docs.columns)
+    """Drops documents that break a quality rule. Null and short texts break one;
+    repeated rows are judged alike; all columns stay as they are."""
+    return quality_verdicts(_carried(docs)).where("kept").select("doc.*")
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_path: str) -> DataFrame:
-    """Removes lines that many documents share; n_chars follows the new text.
-    Documents that had nothing else go."""
-    cleaned = drop_shared_lines(docs).where("n_dropped = 0 OR trim(text) <> ''")
+    """Removes lines that many documents share. Documents that had nothing else go.
+    Only `text`, where a null becomes empty, and a column n_chars, if there is one,
+    change; repeated rows are cleaned alike."""
+    cleaned = drop_shared_lines(_carried(docs)).where(F.expr("n_dropped = 0") | F.col("text").rlike(r"\S"))
+    doc = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))
-    return cleaned.select(docs.columns)
+        doc = doc.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(doc.alias("doc")).select("doc.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_path: str) -> DataFrame:
