@@ -2,9 +2,9 @@
 
 A small network predicts every word from the two words on either side of it. The sum
 of the log-probabilities it gives to a document's words scores the document: text
-that is unlike the corpus scores low. Words are leaves of a binary tree, so a
-prediction is a walk of a few yes-or-no steps. The steps begin with the words'
-frequencies in the whole corpus; the network learns what the neighbours add.
+that is unlike the corpus scores low. Words are the leaves of a tree with two levels:
+the network chooses a group of words, then a word in it. It begins with the words'
+frequencies in the whole corpus and learns what the neighbours add.
 
 Less frequent words share leaves. There a word's probability is that of the leaf
 times the word's part of all words on it, so rare and unseen words score low.
@@ -22,100 +22,113 @@ from pyspark.sql import functions as F
 
 from creditlens.llm.words import byte_lengths, slices, word_hashes
 
-DEPTH, WIDTH = 12, 24
+GROUP, WIDTH = 64, 24
+LEAVES = GROUP**2
 #: The last leaves of the tree hold the words outside the vocabulary, by hash.
 RARE = 64
-VOCABULARY = 2**DEPTH - RARE
+VOCABULARY = LEAVES - RARE
 SIDES = (-2, -1, 1, 2)
-BATCH, LEAST_STEPS = 2048, 150
+BATCH, LEAST_STEPS = 4096, 150
 #: Tasks look up the counts of so many rare words themselves; a join has the others.
 KNOWN = 2**18
 #: What every word's count, and that of unseen words, is raised by.
 UNSEEN = 0.5
 
 
-def _sums(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Adds up the values of equal rows."""
+def _sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the sum of the values of each."""
     order = np.argsort(rows.astype(np.uint16), kind="stable")  # short integers have a fast sort
     rows = rows[order]
     first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-    total = np.zeros((size, values.shape[1]), np.float32)
-    total[rows[first]] = np.add.reduceat(values[order], first)
-    return total
+    return rows[first], np.add.reduceat(values[order], first)
 
 
 @dataclass
 class WindowNetwork:
     """near: what each word adds to the hidden layer from each side (the last row is
-    for places outside the text). nodes: weights of the tree's steps, the last column
-    without input. words: sorted hashes of the vocabulary; places: their leaves."""
+    for places outside the text). groups, leaves: weights of the groups and of the
+    leaves in each, the last column without input. words: sorted hashes of the
+    vocabulary; places: their leaves."""
 
     words: np.ndarray
     places: np.ndarray
     near: np.ndarray
-    nodes: np.ndarray
+    groups: np.ndarray
+    leaves: np.ndarray
 
     @classmethod
     def from_counts(cls, words: np.ndarray, counts: np.ndarray, rest: np.ndarray) -> WindowNetwork:
         """A network that predicts by frequency alone. `words` are hashes, most
         frequent first; `rest` is how often the words on each shared leaf occur."""
-        leaves = np.full(2**DEPTH, 0.5)
-        leaves[: len(words)] += counts
-        leaves[VOCABULARY:] += rest
-        nodes, level = np.zeros((2**DEPTH, WIDTH + 1), np.float32), leaves
-        for depth in reversed(range(DEPTH)):
-            nodes[2**depth : 2 ** (depth + 1), -1] = np.log(level[1::2] / level[::2])
-            level = level[::2] + level[1::2]
+        often = np.full(LEAVES, 0.5)
+        often[: len(words)] += counts
+        often[VOCABULARY:] += rest
+        often = often.reshape(GROUP, GROUP)
         random = np.random.default_rng(0)
-        nodes[:, :-1] = random.normal(0, 0.05, (2**DEPTH, WIDTH))
-        near = random.normal(0, 0.3, (len(SIDES), 2**DEPTH + 1, WIDTH)).astype(np.float32)
+        leaves = random.normal(0, 0.05, (GROUP, GROUP, WIDTH + 1)).astype(np.float32)
+        groups = random.normal(0, 0.05, (GROUP, WIDTH + 1)).astype(np.float32)
+        leaves[:, :, -1], groups[:, -1] = np.log(often), np.log(often.sum(axis=1))
+        near = random.normal(0, 0.3, (len(SIDES), LEAVES + 1, WIDTH)).astype(np.float32)
         order = np.argsort(words)
-        return cls(words[order], order.astype(np.int64), near, nodes)
+        return cls(words[order], order.astype(np.int64), near, groups, leaves)
 
-    def leaves(self, hashes: np.ndarray) -> np.ndarray:
+    def weights(self) -> list[np.ndarray]:
+        return [self.near, self.groups, self.leaves]
+
+    def with_weights(self, weights: list[np.ndarray]) -> WindowNetwork:
+        return WindowNetwork(self.words, self.places, *weights)
+
+    def leaf_of(self, hashes: np.ndarray) -> np.ndarray:
         rare = VOCABULARY + (hashes % np.uint64(RARE)).astype(np.int64)
         if not len(self.words):
             return rare
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[at] == hashes, self.places[at], rare)
 
-    def hidden(self, text: np.ndarray, at: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(self.near[i][text[at + side]] for i, side in enumerate(SIDES)))
+    def _choices(self, text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
+        """Puts places in the order of their words' groups. Returns them, the hidden
+        layer with a column of ones, and the choices that lead to the words: the
+        number of the group (None for the choice among groups), for which rows, and
+        what is right for each."""
+        at = at[np.argsort((text[at] // GROUP).astype(np.uint8), kind="stable")]
+        hidden = np.ones((len(at), WIDTH + 1), np.float32)
+        hidden[:, :-1] = np.tanh(sum(self.near[i][text[at + side]] for i, side in enumerate(SIDES)))
+        group, leaf = text[at] // GROUP, text[at] % GROUP
+        ends = np.searchsorted(group, np.arange(GROUP + 1)).tolist()
+        inner = [(g, slice(a, b), leaf[a:b]) for g, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+        return at, hidden, [(None, slice(0, len(at)), group), *inner]
 
     def log_probabilities(self, text: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Of the words of `text` at some places, given their neighbours."""
-        found = np.zeros(len(at))
-        for start in range(0, len(at), 5000):
-            part = at[start : start + 5000]
-            hidden, leaf = self.hidden(text, part), text[part]
-            odds = np.ones(len(part))  # one over the probability
-            for depth in range(DEPTH):
-                node = self.nodes[2**depth + (leaf >> (DEPTH - depth))]
-                score = np.einsum("ij,ij->i", hidden, node[:, :-1]) + node[:, -1]
-                right = (leaf >> (DEPTH - depth - 1)) & 1
-                odds *= 1 + np.exp(np.clip(np.where(right, -score, score), -50, 50))
-            found[start : start + 5000] = -np.log(odds)
-        return found
+        found = np.zeros(len(text))
+        for start in range(0, len(at), 20_000):
+            part, hidden, choices = self._choices(text, at[start : start + 20_000])
+            for group, rows, right in choices:
+                scores = hidden[rows] @ (self.groups if group is None else self.leaves[group]).T
+                scores -= scores.max(axis=1, keepdims=True)
+                found[part[rows]] += scores[np.arange(len(right)), right] - np.log(np.exp(scores).sum(axis=1))
+        return found[at]
 
     def train(self, text: np.ndarray, at: np.ndarray, seen: list[np.ndarray], rate: float = 0.1) -> None:
         """One step up the likelihood of the words at some places. `seen` adds up the
         squared gradients, which scale each weight's step."""
-        hidden, leaf = self.hidden(text, at), text[at]
-        back, rows, values = np.zeros_like(hidden), [], []
-        for depth in range(DEPTH):
-            row = 2**depth + (leaf >> (DEPTH - depth))
-            node = self.nodes[row]
-            score = np.einsum("ij,ij->i", hidden, node[:, :-1]) + node[:, -1]
-            miss = (((leaf >> (DEPTH - depth - 1)) & 1) - 1 / (1 + np.exp(-score))).astype(np.float32)[:, None]
-            back += miss * node[:, :-1]
-            rows.append(row)
-            values.append(np.hstack([miss * hidden, miss]))
-        back *= 1 - hidden**2
-        steps = [(self.nodes, seen[0], _sums(np.concatenate(rows), np.concatenate(values), len(self.nodes)))]
-        steps += [(self.near[i], seen[1][i], _sums(text[at + side], back, 2**DEPTH + 1)) for i, side in enumerate(SIDES)]
-        for weights, total, slope in steps:
+        at, hidden, choices = self._choices(text, at)
+        back = np.zeros((len(at), WIDTH), np.float32)
+        for group, rows, right in choices:
+            weights, total = (self.groups, seen[1]) if group is None else (self.leaves[group], seen[2][group])
+            miss = hidden[rows] @ weights.T
+            miss = np.exp(miss - miss.max(axis=1, keepdims=True))
+            miss /= -miss.sum(axis=1, keepdims=True)
+            miss[np.arange(len(right)), right] += 1
+            back[rows] += miss @ weights[:, :-1]
+            slope = miss.T @ hidden[rows]
             total += slope**2
             weights += rate * slope / np.sqrt(total + 1)
+        back *= 1 - hidden[:, :-1] ** 2
+        for i, side in enumerate(SIDES):
+            rows, slope = _sums(text[at + side], back)
+            seen[0][i][rows] += slope**2
+            self.near[i][rows] += rate * slope / np.sqrt(seen[0][i][rows] + 1)
 
 
 @dataclass
@@ -150,9 +163,9 @@ class CorpusModel:
 def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts one after the other with gaps between them, the places of their words,
     and the text of each place."""
-    gap = np.full(max(SIDES), 2**DEPTH)
+    gap = np.full(max(SIDES), LEAVES)
     joined = np.concatenate([gap, *(x for text in texts for x in (text, gap))])
-    return joined, np.flatnonzero(joined < 2**DEPTH), np.repeat(np.arange(len(texts)), [len(x) for x in texts])
+    return joined, np.flatnonzero(joined < LEAVES), np.repeat(np.arange(len(texts)), [len(x) for x in texts])
 
 
 def _word_lists(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[list[str]]]]:
@@ -205,11 +218,11 @@ def train_model(documents: DataFrame) -> CorpusModel:
         return CorpusModel(network, rare, others)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = WindowNetwork(network.words, network.places, network.near.copy(), network.nodes.copy())
-        seen, steps = [np.zeros_like(own.nodes), np.zeros_like(own.near)], 0
+        own = network.with_weights([x.copy() for x in network.weights()])
+        seen, steps = [np.zeros_like(x) for x in own.weights()], 0
         random, trained = np.random.default_rng(1), 0
         for _, lists in _word_lists(batches, 0):
-            joined, at, _ = _joined([own.leaves(word_hashes(x)) for x in lists])
+            joined, at, _ = _joined([own.leaf_of(word_hashes(x)) for x in lists])
             if not len(at):
                 continue
             trained += len(at)
@@ -221,15 +234,15 @@ def train_model(documents: DataFrame) -> CorpusModel:
                 if steps >= LEAST_STEPS:
                     break
         if trained:
-            weights = np.concatenate([own.near.ravel(), own.nodes.ravel(), [1]]) * np.float32(trained)
+            weights = np.concatenate([*(x.ravel() for x in own.weights()), [1]]) * np.float32(trained)
             yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()], pa.binary())], names=["weights"])
 
     learned = texts.mapInArrow(learn, "weights binary").rdd.map(lambda r: np.frombuffer(r[0], np.float32).astype(float))
-    weights = learned.treeReduce(np.add)
+    # In four steps, so that few sums reach the driver even from very many tasks.
+    weights = learned.treeReduce(np.add, depth=4)
     weights = (weights[:-1] / weights[-1]).astype(np.float32)
-    near, nodes = np.split(weights, [network.near.size])
-    network = WindowNetwork(network.words, network.places, near.reshape(network.near.shape), nodes.reshape(network.nodes.shape))
-    return CorpusModel(network, rare, others)
+    parts = np.split(weights, np.cumsum([x.size for x in network.weights()])[:-1])
+    return CorpusModel(network.with_weights([x.reshape(y.shape) for x, y in zip(parts, network.weights())]), rare, others)
 
 
 def score_documents(documents: DataFrame, model: CorpusModel | None = None) -> DataFrame:
@@ -247,7 +260,7 @@ def score_documents(documents: DataFrame, model: CorpusModel | None = None) -> D
         network, rare = shared.value
         for part, lists in _word_lists(batches, 1):
             texts = [word_hashes(x) for x in lists]
-            joined, at, owner = _joined([network.leaves(x) for x in texts])
+            joined, at, owner = _joined([network.leaf_of(x) for x in texts])
             sums = np.bincount(owner, network.log_probabilities(joined, at), len(texts))
             grouped = joined[at] >= VOCABULARY
             hashes, owner = np.concatenate(texts)[grouped], owner[grouped]

@@ -13,7 +13,7 @@ import pytest
 from creditlens.llm.line_dedup import PerfectHash, drop_shared_lines
 from creditlens.llm.near_duplicates import dart_signatures, near_duplicate_groups
 from creditlens.llm.packing import TextEncoder, pack_documents
-from creditlens.llm.pseudo_likelihood import CorpusModel, _rare_words, score_documents, train_model
+from creditlens.llm.pseudo_likelihood import LEAVES, SIDES, CorpusModel, WindowNetwork, _rare_words, score_documents, train_model
 from creditlens.llm.quality_classifier import grade_documents
 from creditlens.llm.quality_rules import quality_verdicts
 from creditlens.llm.segmentation import PieceLattice, Segmenter, decode_documents, segment_documents
@@ -274,3 +274,23 @@ def test_line_removal_keeps_columns_of_any_name(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, _id string, _key string, _drop string, own string, _own string")
     for r in drop_shared_lines(documents).collect():
         assert tuple(r)[2:7] == rows[r.doc_id][2:] and r.n_dropped == (r.doc_id < 5)
+
+
+def test_network_probabilities_equal_a_plain_sum():
+    rng = np.random.default_rng(4)
+    network = WindowNetwork.from_counts(np.arange(50, dtype=np.uint64), np.arange(50, 0, -1), np.ones(64))
+    text = np.concatenate([[LEAVES] * 2, rng.integers(0, LEAVES, 30), rng.integers(0, 50, 30), [LEAVES] * 2])
+    at = rng.permutation(np.arange(2, 62))
+
+    def plain(place):
+        hidden = np.append(np.tanh(sum(network.near[i][text[place + side]].astype(float) for i, side in enumerate(SIDES))), 1)
+        groups, leaves = np.exp(network.groups @ hidden), np.exp(network.leaves @ hidden)
+        return (groups[:, None] / groups.sum() * leaves / leaves.sum(axis=1, keepdims=True)).ravel()
+
+    assert abs(plain(5).sum() - 1) < 1e-9
+    before = network.log_probabilities(text, at)
+    assert np.allclose(before, [np.log(plain(i)[text[i]]) for i in at], atol=1e-4)
+    seen = [np.zeros_like(x) for x in network.weights()]
+    for _ in range(20):
+        network.train(text, at, seen)
+    assert network.log_probabilities(text, at).mean() > before.mean() + 0.5
