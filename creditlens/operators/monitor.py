@@ -430,6 +430,24 @@ RECEIVABLE_AGE_BANDS = [
 ]
 
 
+def reconcile_open_volume(t: Tables, as_of) -> DataFrame:
+    """Each active debtor's stored open volume beside that of its invoices open at
+    `as_of` midnight, in dollars, and whether either is at or over the limit: where
+    they disagree, an exhaustion alert is false or missing."""
+    inv = dedupe_by(t.invoices.where(open_at(midnight(as_date(as_of)))).select("id", "debtor_id", AMOUNT), unique=t.unique_invoices)
+    owed = inv.groupBy("debtor_id").agg(F.sum(AMOUNT).alias("_owed"))
+    both = ex.active_debtors(t.debtors).join(owed, F.col("id") == F.col("debtor_id"), "left").withColumn(
+        "_owed", F.coalesce("_owed", F.lit(0).cast("long")))
+
+    def exhausted(volume):
+        return F.coalesce((F.col("debtor_limit") != BLOCKED_LIMIT_CENTS) & (F.col(volume) >= F.col("debtor_limit")), F.lit(False))
+
+    return both.select(
+        "id", dollars("approved_total").alias("stored_open"), dollars("_owed").alias("invoice_open"),
+        dollars(F.col("approved_total") - F.col("_owed")).alias("difference"),
+        exhausted("approved_total").alias("exhausted_by_stored"), exhausted("_owed").alias("exhausted_by_invoices"))
+
+
 def receivables_ageing(t: Tables, as_of) -> DataFrame:
     """Open dollars per debtor at as_of midnight, split by how many complete
     days ago each open invoice was approved (0-30, 31-60, 61-90, over 90):

@@ -240,6 +240,24 @@ def range_metrics(t: Tables, start, end, step_days: int) -> DataFrame:
     )
 
 
+TREND_MEASURES = ["invoice_approved", "invoice_approved_dollars", "invoice_paid", "invoice_paid_dollars", "open_invoices_in_point"]
+
+
+def payment_trend_recomputed(t: Tables, as_of, step: str = "weekly", count: int = 5) -> DataFrame:
+    """Five payment measures of every debtor over the last `count + 1` weeks or days
+    ending at any `as_of`, one row per measure, computed from the invoices. A weekly
+    trend also has the week so far (is_partial), which starts on its Monday."""
+    end = to_date(as_of)
+    days = {"weekly": 7, "daily": 1}[step]
+    if count < 1:
+        raise ValueError("count must be at least 1")
+    periods = range_metrics(t, end - _dt.timedelta(days=days * count), end, days).withColumn("is_partial", F.lit(False))
+    if step == "weekly":
+        periods = periods.unionByName(range_metrics(t, end, end, end.isoweekday()).withColumn("is_partial", F.lit(True)))
+    return periods.withColumns({x: F.col(x).cast("double") for x in TREND_MEASURES}).unpivot(
+        ["debtor_id", "snapshot_date", "is_partial"], TREND_MEASURES, "metric", "value")
+
+
 def _step_balance(steps: DataFrame, n: int, s0: _dt.date, count: int) -> DataFrame:
     """Open cents per debtor at snapshot indexes [k1, k2] (NULL-safe keys)."""
     rows = steps.where(F.col("k1") <= F.col("k2")).select(

@@ -150,3 +150,8 @@ def misbooked_invoices(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_O
 def late_payment_risk(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """How likely each open invoice is to be paid more than 60 days after approval."""
     return ri.late_payment_risk(load(spark, tables_path), as_of)
+
+
+def reconcile_open_volume(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Stored open volume of active debtors against their invoices."""
+    return mo.reconcile_open_volume(load(spark, tables_path), as_of)

@@ -146,3 +146,9 @@ def approx_balance_quantiles(spark: SparkSession, tables_path: str, as_of=DEFAUL
 def approx_dtp_quantiles(spark: SparkSession, tables_path: str) -> DataFrame:
     """Approximate days-to-pay quantiles per month of payment."""
     return ap.approx_dtp_quantiles(load(spark, tables_path).invoices)
+
+
+def payment_trend_recomputed(spark: SparkSession, tables_path: str, as_of=DEFAULT_AS_OF, step: str = "weekly",
+                             count: int = 5) -> DataFrame:
+    """Weekly or daily payment measures per debtor up to any date."""
+    return pm.payment_trend_recomputed(load(spark, tables_path), as_of, step, count)
