@@ -1,122 +1,3 @@
 -- One modelled limit per debtor registration.
-WITH mondays AS (
-  SELECT CAST(d AS DATE) AS monday
-  FROM unnest(generate_series(
-         DATE '2026-06-10' - 365 + CAST((8 - isodow(DATE '2026-06-10' - 365)) % 7 AS INTEGER) + 7,
-         DATE '2026-06-10', INTERVAL 7 DAY)) AS t(d)
-),
-wticks AS (
-  SELECT monday, timezone('UTC', timezone('America/New_York', CAST(monday AS TIMESTAMP))) AS tick FROM mondays
-),
-minv AS (SELECT DISTINCT * FROM invoices WHERE approved_date >= CAST(DATE '2026-06-10' - 455 AS TIMESTAMP)),
-regs AS (SELECT DISTINCT debtor_id, mc, dot FROM brokers WHERE debtor_id IS NOT NULL),
-active AS (SELECT * FROM debtors WHERE status = 'active'),
-wvol AS (
-  SELECT i.debtor_id, t.monday, SUM(i.approved_accounts_receivable_amount) AS cents
-  FROM wticks t JOIN minv i ON i.approved_date < t.tick AND (i.paid_date IS NULL OR i.paid_date >= t.tick)
-  GROUP BY i.debtor_id, t.monday
-),
-weekly AS (
-  SELECT d.id, d.name, r.mc, r.dot, d.rating, CAST(d.approved_total AS DOUBLE) / 100 AS current_approved_total,
-         d.debtor_limit, CAST(v.monday - 1 AS DATE) AS report_date, CAST(v.cents AS DOUBLE) / 100 AS approved_amount
-  FROM wvol v JOIN active d ON d.id = v.debtor_id LEFT JOIN regs r ON r.debtor_id = d.id
-),
-onboarded AS (SELECT id, created_at FROM active WHERE created_at >= CAST(DATE '2026-06-10' - 365 AS TIMESTAMP)),
-first_inv AS (
-  SELECT debtor_id, MIN(approved_date) AS first_approved_date FROM invoices
-  WHERE approved_date IS NOT NULL GROUP BY debtor_id
-  HAVING MIN(approved_date) >= CAST(DATE '2026-06-10' - 365 AS TIMESTAMP)
-),
-paid AS (
-  SELECT debtor_id, COUNT(*) AS invoice_count, CAST(SUM(approved_accounts_receivable_amount) AS BIGINT) AS invoice_amount
-  FROM (SELECT DISTINCT id, debtor_id, approved_accounts_receivable_amount FROM invoices
-        WHERE created_at >= CAST(DATE '2026-06-10' - 365 AS TIMESTAMP) AND paid_date IS NOT NULL)
-  GROUP BY debtor_id
-),
-flags AS (
-  SELECT w.id, COALESCE(p.invoice_count, 0) AS invoice_count, COALESCE(p.invoice_amount, 0) AS invoice_amount,
-         CAST(CASE WHEN (w.id IN (SELECT id FROM onboarded) OR w.id IN (SELECT debtor_id FROM first_inv))
-                    AND COALESCE(p.invoice_amount, 0) <= 500000 THEN 1 ELSE 0 END AS INTEGER) AS correction_flag
-  FROM (SELECT DISTINCT id FROM weekly) w LEFT JOIN paid p ON p.debtor_id = w.id
-),
-wstats AS (
-  SELECT id, mc, dot, name, rating, current_approved_total, debtor_limit,
-         AVG(approved_amount) AS mean, STDDEV_SAMP(approved_amount) AS std_dev,
-         quantile_cont(approved_amount, 0.5) AS median,
-         quantile_cont(approved_amount, 0.75) - quantile_cont(approved_amount, 0.25) AS iqr
-  FROM weekly WHERE id IN (SELECT id FROM flags WHERE correction_flag = 0)
-  GROUP BY id, mc, dot, name, rating, current_approved_total, debtor_limit
-),
-wstats2 AS (SELECT *, CASE WHEN mean = 0 OR std_dev IS NULL THEN NULL ELSE std_dev / mean END AS cv FROM wstats),
-first_pass AS (
-  SELECT *, CASE WHEN broker_limit < 10000 THEN 10000.0 ELSE broker_limit END AS adjusted_broker_limit
-  FROM (SELECT *, CASE WHEN cv < 1 THEN mean + 1.5 * std_dev ELSE median + 1.5 * iqr END AS broker_limit FROM wstats2)
-),
-first_pass2 AS (
-  SELECT *, CAST(CASE WHEN current_approved_total > adjusted_broker_limit THEN 1 ELSE 0 END AS INTEGER) AS exhausted
-  FROM first_pass
-),
-days AS (
-  SELECT CAST(d AS DATE) AS day,
-         timezone('UTC', timezone('America/New_York', CAST(CAST(d AS DATE) AS TIMESTAMP))) AS tick
-  FROM unnest(generate_series(DATE '2026-06-10' - 30, DATE '2026-06-10', INTERVAL 1 DAY)) AS t(d)
-),
-over AS (SELECT DISTINCT id FROM first_pass2 WHERE current_approved_total > adjusted_broker_limit),
-dvol AS (
-  SELECT i.debtor_id, t.day, SUM(i.approved_accounts_receivable_amount) AS cents
-  FROM days t JOIN minv i ON i.approved_date < t.tick AND (i.paid_date IS NULL OR i.paid_date >= t.tick)
-  WHERE i.debtor_id IN (SELECT id FROM over)
-  GROUP BY i.debtor_id, t.day
-),
-recent AS (
-  SELECT d.id, d.name, r.mc, r.dot, d.rating, CAST(d.approved_total AS DOUBLE) / 100 AS current_approved_total,
-         d.debtor_limit, v.day AS report_date, CAST(v.cents AS DOUBLE) / 100 AS approved_amount
-  FROM dvol v JOIN active d ON d.id = v.debtor_id LEFT JOIN regs r ON r.debtor_id = d.id
-),
-sstats AS (
-  SELECT id, mc, dot, name, rating, current_approved_total, debtor_limit,
-         AVG(approved_amount) AS mean, STDDEV_SAMP(approved_amount) AS std_dev,
-         quantile_cont(approved_amount, 0.5) AS median,
-         quantile_cont(approved_amount, 0.75) - quantile_cont(approved_amount, 0.25) AS iqr
-  FROM recent GROUP BY id, mc, dot, name, rating, current_approved_total, debtor_limit
-),
-second_pass AS (
-  SELECT *, CAST(CASE WHEN current_approved_total > adjusted_broker_limit THEN 1 ELSE 0 END AS INTEGER) AS exhausted
-  FROM (
-    SELECT *, CASE WHEN broker_limit < 10000 THEN 10000.0 ELSE broker_limit END AS adjusted_broker_limit
-    FROM (SELECT *, CASE WHEN cv < 1 THEN mean + 1.5 * std_dev ELSE median + 1.5 * iqr END AS broker_limit
-          FROM (SELECT *, CASE WHEN mean = 0 OR std_dev IS NULL THEN NULL ELSE std_dev / mean END AS cv FROM sstats))
-  )
-),
-uplifted AS (
-  SELECT id, mc, dot, current_approved_total,
-         CASE WHEN current_approved_total > adjusted_broker_limit THEN adjusted_broker_limit * 1.2
-              ELSE adjusted_broker_limit END AS adjusted_broker_limit,
-         CAST(CASE WHEN current_approved_total > adjusted_broker_limit THEN 1 ELSE 0 END AS INTEGER) AS uplifted
-  FROM second_pass
-),
-attrs AS (SELECT DISTINCT id, mc, dot, name, rating, current_approved_total, debtor_limit FROM weekly),
-consolidated AS (
-  SELECT id, name, mc, dot, rating, current_approved_total, adjusted_broker_limit, debtor_limit, 0 AS correction_flag
-  FROM first_pass2 WHERE exhausted = 0
-  UNION ALL
-  SELECT a.id, a.name, a.mc, a.dot, a.rating, a.current_approved_total, u.adjusted_broker_limit, a.debtor_limit, 0
-  FROM uplifted u JOIN attrs a ON a.id = u.id AND a.mc IS NOT DISTINCT FROM u.mc AND a.dot IS NOT DISTINCT FROM u.dot
-  UNION ALL
-  SELECT id, name, mc, dot, rating, current_approved_total, CAST(debtor_limit // 100 AS DOUBLE), debtor_limit, 1
-  FROM attrs WHERE id IN (SELECT id FROM flags WHERE correction_flag = 1)
-),
-recommend AS (
-  SELECT id, name, mc, dot, rating, current_approved_total, adjusted_broker_limit, debtor_limit,
-         CAST(correction_flag AS INTEGER) AS correction_flag, unnatural_flag,
-         adjusted_broker_limit_2,
-         COALESCE(CAST(adjusted_broker_limit_2 AS DOUBLE) = CAST(debtor_limit AS DOUBLE) / 100, FALSE) AS change
-  FROM (
-    SELECT *,
-           CAST(CASE WHEN correction_flag = 1 THEN 10000
-                     WHEN unnatural_flag THEN ceil(round(current_approved_total, 6) / 1000) * 1000
-                     ELSE ceil(round(adjusted_broker_limit, 6) / 1000) * 1000 END AS BIGINT) AS adjusted_broker_limit_2
-    FROM (SELECT *, COALESCE(current_approved_total > adjusted_broker_limit, FALSE) AS unnatural_flag FROM consolidated)
-  )
-)
+{limit_model}
 SELECT id, name, mc, dot, rating, current_approved_total, adjusted_broker_limit, debtor_limit, CAST(correction_flag AS INTEGER) AS correction_flag FROM consolidated
