@@ -28,6 +28,8 @@ LEAVES = GROUP**2
 RARE = 64
 VOCABULARY = LEAVES - RARE
 SIDES = (-2, -1, 1, 2)
+#: Scores start as logarithms of shares; a sum of their powers stays a short float.
+HIGHEST, ONES = 80, np.ones(GROUP, np.float32)
 BATCH, LEAST_STEPS = 4096, 150
 #: Tasks look up the counts of so many rare words themselves; a join has the others.
 KNOWN = 2**18
@@ -67,7 +69,8 @@ class WindowNetwork:
         random = np.random.default_rng(0)
         leaves = random.normal(0, 0.05, (GROUP, GROUP, WIDTH + 1)).astype(np.float32)
         groups = random.normal(0, 0.05, (GROUP, WIDTH + 1)).astype(np.float32)
-        leaves[:, :, -1], groups[:, -1] = np.log(often), np.log(often.sum(axis=1))
+        group = often.sum(axis=1)
+        leaves[:, :, -1], groups[:, -1] = np.log(often / group[:, None]), np.log(group / group.sum())
         near = random.normal(0, 0.3, (len(SIDES), LEAVES + 1, WIDTH)).astype(np.float32)
         order = np.argsort(words)
         return cls(words[order], order.astype(np.int64), near, groups, leaves)
@@ -104,9 +107,8 @@ class WindowNetwork:
         for start in range(0, len(at), 20_000):
             part, hidden, choices = self._choices(text, at[start : start + 20_000])
             for group, rows, right in choices:
-                scores = hidden[rows] @ (self.groups if group is None else self.leaves[group]).T
-                scores -= scores.max(axis=1, keepdims=True)
-                found[part[rows]] += scores[np.arange(len(right)), right] - np.log(np.exp(scores).sum(axis=1))
+                scores = np.minimum(hidden[rows] @ (self.groups if group is None else self.leaves[group]).T, HIGHEST)
+                found[part[rows]] += scores[np.arange(len(right)), right] - np.log(np.exp(scores) @ ONES)
         return found[at]
 
     def train(self, text: np.ndarray, at: np.ndarray, seen: list[np.ndarray], rate: float = 0.1) -> None:
@@ -116,9 +118,8 @@ class WindowNetwork:
         back = np.zeros((len(at), WIDTH), np.float32)
         for group, rows, right in choices:
             weights, total = (self.groups, seen[1]) if group is None else (self.leaves[group], seen[2][group])
-            miss = hidden[rows] @ weights.T
-            miss = np.exp(miss - miss.max(axis=1, keepdims=True))
-            miss /= -miss.sum(axis=1, keepdims=True)
+            miss = np.exp(np.minimum(hidden[rows] @ weights.T, HIGHEST))
+            miss *= (-1 / (miss @ ONES))[:, None]
             miss[np.arange(len(right)), right] += 1
             back[rows] += miss @ weights[:, :-1]
             slope = miss.T @ hidden[rows]
