@@ -1,5 +1,4 @@
 -- When each debtor's invoices were open, by midnight in New York.
-SET TimeZone = 'UTC';
 WITH local AS (
     SELECT DISTINCT id, debtor_id, approved_accounts_receivable_amount AS amount, approved_date::DATE AS approved_on,
         (approved_date AT TIME ZONE 'UTC' AT TIME ZONE 'America/New_York')::DATE + 1 AS open_from,

@@ -17,5 +17,5 @@ WITH periods AS (
     FROM inv, periods
     GROUP BY ALL
 )
-UNPIVOT measures ON invoice_approved, invoice_approved_dollars, invoice_paid, invoice_paid_dollars, open_invoices_in_point
-INTO NAME metric VALUE value
+SELECT * FROM measures UNPIVOT (
+    value FOR metric IN (invoice_approved, invoice_approved_dollars, invoice_paid, invoice_paid_dollars, open_invoices_in_point))
