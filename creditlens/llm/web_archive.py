@@ -15,13 +15,17 @@ import io
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORDS_PER_FILE = 10_000
+#: How many index entries a task merges.
+ENTRIES_PER_RANGE = 50_000
 INDEX = ("url_key string, captured_at long, page_id long, payload_bytes long, payload_digest string, "
          "record_type string, refers_to long, file string, record long")
 _NAMES = [x.split()[0] for x in INDEX.split(", ")]
@@ -169,26 +173,40 @@ class LoserTree:
             self.winner = best
 
 
+def _entries_of(parts: list[pa.RecordBatch]) -> Iterator[tuple]:
+    """The entries of a run, a few at a time, so that the rest stays in Arrow's compact form."""
+    for part in parts:
+        for start in range(0, len(part), 500):
+            yield from zip(*(x.to_pylist() for x in part.slice(start, 500).columns))
+
+
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    runs: dict[str, list[tuple]] = {}
+    """Merges sorted runs that come one after the other."""
+    runs: dict[str, list[pa.RecordBatch]] = {}
     for batch in batches:
-        for entry in zip(*(x.to_pylist() for x in batch.columns)):
-            runs.setdefault(entry[7], []).append(entry)
-    # The shuffle may hand over the parts of a run in any order.
-    merged = iter(LoserTree([iter(sorted(run, key=_order)) for run in runs.values()]))
-    while rows := [x for _, x in zip(range(10_000), merged)]:
+        files = pc.run_end_encode(batch.column(_NAMES.index("file")))
+        start = 0
+        for file, end in zip(files.values.to_pylist(), files.run_ends.to_pylist()):
+            runs.setdefault(file, []).append(batch.slice(start, end - start))
+            start = end
+    merged = iter(LoserTree([_entries_of(parts) for parts in runs.values()]))
+    while rows := list(islice(merged, 10_000)):
         yield _batch(rows)
 
 
 def capture_index(spark: SparkSession, folder: str) -> DataFrame:
     """The captures in all WARC files of `folder`, ordered by URL key and time.
 
-    Payloads are held against their digests; a damaged record fails the job. Each
-    task merges the parts of the runs that fall into its range of keys and times,
-    so a URL with very many captures spreads over tasks.
+    Payloads are held against their digests; a damaged record fails the job. The
+    archives are read once, and the sorted runs are kept in the checkpoint folder.
+    Then each task merges what the runs hold in one range of the order. Ranges have
+    about as many entries however large the index or a URL's history is.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("path", "content")
-    return files.mapInArrow(_entries, INDEX).repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(_merge, INDEX)
+    runs = files.mapInArrow(_entries, INDEX).checkpoint()
+    order = ["url_key", "captured_at", "page_id", "file", "record"]
+    ranges = runs.count() // ENTRIES_PER_RANGE + 1
+    return runs.repartitionByRange(ranges, *order).sortWithinPartitions("file", *order).mapInArrow(_merge, INDEX)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
