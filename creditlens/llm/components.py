@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.operators.skew import split_join
+
 
 def _stars(links: DataFrame, larger: bool) -> DataFrame:
     """Links each node's neighbours to the smallest node among them and it:
@@ -12,7 +14,8 @@ def _stars(links: DataFrame, larger: bool) -> DataFrame:
     if larger:
         links = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = links.groupBy("a").agg(F.min("b").alias("least"))
-    near = links.join(least, "a")
+    # Very many copies may link to one node; its links are spread over tasks.
+    near = split_join(links, least, "a", "inner", "b")
     if larger:
         return near.where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
     return near.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")).unionAll(

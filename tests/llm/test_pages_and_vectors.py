@@ -10,9 +10,12 @@ import random
 
 import numpy as np
 
+from creditlens.llm import web_archive
+from creditlens.llm.components import connected_components
 from creditlens.llm.embedding_duplicates import embedding_duplicates
 from creditlens.llm.main_text import main_texts, shared_lines
 from creditlens.llm.web_archive import LoserTree, archive_pages
+from creditlens.operators.skew import ROWS_PER_SPLIT_CONF
 
 
 def test_archives_hold_every_page(spark):
@@ -34,6 +37,30 @@ def test_archives_hold_every_page(spark):
     assert archive_pages(pages.limit(0)).count() == 0
 
 
+def test_index_order_holds_over_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(web_archive, "ENTRIES_PER_RANGE", 20)
+    # One address has half of all captures.
+    pages = spark.range(400).selectExpr(
+        "id * 7 % 400 AS page_id", "if(id % 2 = 0, 'http://a.org/', concat('http://b.org/', id % 9)) AS url", "string(id) AS html")
+    index = archive_pages(pages.repartition(6))
+    assert index.rdd.getNumPartitions() > 10
+    parts = index.rdd.glom().map(lambda part: [(r.url_key, r.captured_at, r.page_id) for r in part]).collect()
+    assert max(map(len, parts)) < 80
+    found = [key for part in parts for key in part]
+    assert found == sorted(found) and sorted(x[2] for x in found) == list(range(400))
+
+
+def test_components_with_a_node_of_very_many_links(spark):
+    links = [(0, i) for i in range(1, 300)] + [(i, i + 1) for i in range(400, 440)] + [(299, 350), (None, 1), (5, 5)]
+    table = spark.createDataFrame(links, "x long, y long")
+    want = {i: 0 for i in [*range(300), 350]} | {i: 400 for i in range(400, 441)}
+    spark.conf.set(ROWS_PER_SPLIT_CONF, "20")
+    try:
+        assert {r.node: r.component for r in connected_components(table).collect()} == want
+    finally:
+        spark.conf.unset(ROWS_PER_SPLIT_CONF)
+
+
 def test_loser_tree_merges_runs():
     random.seed(1)
     for n in (0, 1, 2, 3, 7):
