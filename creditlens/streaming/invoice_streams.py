@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creditlens.functions.columns import AMOUNT, as_date, dollars, midnight, open_at
 from creditlens.operators.exposure import ACTIVE
 from creditlens.operators.monitor import BLOCKED_LIMIT_CENTS, invoice_flags
+from creditlens.sources.releases import path_exists
 from creditlens.sources.schemas import INVOICE_UPDATES, INVOICES
 from creditlens.streaming.changelog import ChangelogTable
 
@@ -171,13 +172,12 @@ def start_exhaustion_alerts(invoices: DataFrame, debtors: DataFrame, as_of, run:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         totals.write_batch(batch, batch_id)
         spark = batch.sparkSession
-        fresh = _alerts(batch, limits)
-        try:
+        # Read back, since a second use of the batch would run its aggregation again.
+        changed = totals.read_all(spark, OPEN_SCHEMA).where(F.col("batch_id") == batch_id)
+        fresh = _alerts(changed, limits)
+        if path_exists(spark, alerts.path):
             before = alerts.read_all(spark, ALERT_SCHEMA).where(F.col("batch_id") < batch_id).select("id")
             fresh = fresh.join(before, "id", "left_anti")
-        except Exception as err:  # no alert written yet
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
         alerts.write_batch(fresh, batch_id)
 
     return _start(open_volume_stream(invoices, as_of), run, on_batch, available_now)
