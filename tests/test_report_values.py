@@ -28,7 +28,7 @@ def test_breach_summary_counts_the_last_thirty_days(spark):
         invoice("old", "1", 100, "2001-04-01", paid="2001-06-01", created="2001-04-01"),
         invoice("quick", "1", 100, "2001-06-02", paid="2001-06-05", created="2001-06-02"),
     ]
-    updates = [("flagged", "Debtor limit exceeded", None), ("flagged", None, None), ("old", "Debtor limit exceeded", None)]
+    updates = [("flagged", "broker limit exceeded", None), ("flagged", None, None), ("old", "broker limit exceeded", None)]
     t = tables(spark, debtors=[debtor("1", limit=20000, total=30000)], invoices=invoices + invoices[:2], updates=updates)
     row = mo.breach_summary(mo.breach_invoices(t, AS_OF)).first()
     assert (row.invoice_created_l30, row.invoice_flagged_l30, row.avg_dtp_l30) == (3, 1, (61 + 3) / 2)
