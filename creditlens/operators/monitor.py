@@ -114,6 +114,13 @@ def limit_history_lifetime(t: Tables, as_of, volume: DataFrame | None = None) ->
     return ex.limit_history_for(t, _lifetime_debtors(t, volume), as_of)
 
 
+def _daily(series: DataFrame) -> DataFrame:
+    """A series of one row per day, to be joined by sorting. Spark sizes it by the
+    ranges it was expanded from, hundreds of times too small, and would send all
+    of it through the driver to every executor."""
+    return series.hint("merge")
+
+
 def exhaustion_ageing(volume: DataFrame, limits: DataFrame) -> DataFrame:
     """Length of each debtor's latest run of exhausted days, plus one.
 
@@ -123,7 +130,7 @@ def exhaustion_ageing(volume: DataFrame, limits: DataFrame) -> DataFrame:
     latest non-exhausted pair.
     """
     pairs = volume.select("id", "snapshot_date", "approved_cents").join(
-        limits.select("id", "snapshot_date", "limit_cents"), ["id", "snapshot_date"]
+        _daily(limits.select("id", "snapshot_date", "limit_cents")), ["id", "snapshot_date"]
     )
     flag = F.coalesce(F.col("approved_cents") >= F.col("limit_cents"), F.lit(False))
     last_ok = F.max(F.when(~flag, F.col("snapshot_date"))).over(Window.partitionBy("id"))

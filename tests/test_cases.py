@@ -386,3 +386,20 @@ def test_partial_month_of_an_idle_debtor_and_all_periods(spark):
     assert len([c for c in report.columns if c.startswith("t")]) == closed > 5
     approved = report.where("metric = 'invoice_approved_dollars'").first()
     assert [approved[c] for c in ("t0", "t-1", "t-2", "t-3")] == [0.0, 0.0, 500.0, 0.0]
+
+
+# ---- joins of daily series ------------------------------------------------
+
+def _broadcast_by_day(df):
+    """The joins by day for which all of one side is sent to every executor."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [x for x in plan.splitlines() if "BroadcastHashJoin [" in x and "snapshot_date" in x]
+
+
+def test_ageing_sends_no_daily_series_through_the_driver(spark):
+    days = spark.range(1).select(
+        F.lit("1").alias("id"), F.explode(F.sequence(F.lit(d("2001-01-01")), F.lit(d("2001-01-04")))).alias("snapshot_date"),
+        F.lit(5).alias("approved_cents"), F.lit(5).alias("limit_cents"))
+    found = mo.exhaustion_ageing(days, days)
+    assert _broadcast_by_day(found) == []
+    assert rows(found, "id", "ageing") == [("1", 5)]
