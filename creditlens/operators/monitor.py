@@ -564,7 +564,7 @@ def utilization_trend(t: Tables, as_of, days: int = 364) -> DataFrame:
     never see raw invoices."""
     vol = ex.open_volume_trailing(t, as_of, days).withColumnRenamed("id", "_vid")
     lim = ex.limit_history_trailing(t, as_of, days).withColumnRenamed("snapshot_date", "_ld")
-    j = vol.join(lim, (vol._vid == lim.original_id) & (vol.snapshot_date == lim._ld))
+    j = vol.join(_daily(lim), (vol._vid == lim.original_id) & (vol.snapshot_date == lim._ld))
     d = F.col("snapshot_date")
     monday = F.date_sub(d, ((F.dayofweek(d) + 5) % 7).cast("int"))
     g = j.groupBy(F.col("_vid").alias("id"), monday.alias("week_start")).agg(

@@ -4,6 +4,8 @@ the tests."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -403,3 +405,12 @@ def test_ageing_sends_no_daily_series_through_the_driver(spark):
     found = mo.exhaustion_ageing(days, days)
     assert _broadcast_by_day(found) == []
     assert rows(found, "id", "ageing") == [("1", 5)]
+
+
+def test_utilization_sends_no_daily_series_through_the_driver(spark, scratch):
+    t = tables(spark, debtors=[debtor("1")], invoices=[invoice("i1", "1", 1000, "2001-06-10 00:00:00")],
+               history=[("1", 2000, ts("2001-01-01 00:00:00"))])
+    t.debtors_history.write.parquet(f"{scratch}/history")  # Spark knows the size of files
+    found = mo.utilization_trend(replace(t, debtors_history=spark.read.parquet(f"{scratch}/history")), AS_OF)
+    assert _broadcast_by_day(found) == []
+    assert rows(found, "id", "peak_utilization_pct", "days") == [("1", 50.0, 3)]
