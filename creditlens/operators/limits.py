@@ -12,14 +12,15 @@ The model, per active debtor:
 4. The final limit is rounded up to $1,000 (or to the stored volume when that
    is higher).
 
-Statistics are computed once per debtor (each series has at most a year of
-Mondays, or 31 days, so exact percentiles stay cheap) and registrations are
-attached afterwards, so extra registry rows never change a number.
+Statistics are computed per debtor registration: each has its debtor's whole
+series (at most a year of Mondays, or 31 days, so exact percentiles stay cheap),
+so extra registry rows never change a number.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,14 +103,12 @@ def correction_flags(t: Tables, as_of, weekly: DataFrame, policy: LimitPolicy =
     )
 
 
-def volume_statistics(series: DataFrame) -> DataFrame:
+def volume_statistics(series: DataFrame, on: Sequence[str] = (RUN, "id")) -> DataFrame:
     """Mean, sample std (NULL for one value), interpolated median and IQR and
-    coefficient of variation of approved_amount, per run and debtor id.
-    Series rows are first reduced to one per (run, id, report_date), since
-    registrations repeat the same balances."""
-    on = [RUN, "id"]
-    per_date = series.select(*on, "report_date", "approved_amount").distinct()
-    stats = per_date.groupBy(*on).agg(
+    coefficient of variation of approved_amount, per run and debtor id, or per
+    group of the columns `on`. A group has one row per date: registrations repeat
+    the balances of their debtor, so they are groups of their own."""
+    stats = series.groupBy(*on).agg(
         F.avg("approved_amount").alias("mean"),
         F.stddev_samp("approved_amount").alias("std_dev"),
         F.percentile("approved_amount", [0.25, 0.5, 0.75]).alias("_q"),
@@ -145,8 +144,7 @@ def weekly_volume_statistics(t: Tables, as_of, weekly: DataFrame, flags: DataFra
     """Statistics of each uncorrected debtor registration's weekly series."""
     uncorrected = flags.where(F.col("correction_flag") == 0).select(RUN, "id")
     series = weekly.join(uncorrected, [RUN, "id"], "left_semi")
-    stats = volume_statistics(series)
-    return _attrs(series).join(stats, [RUN, "id"]).select(*KEY, *ATTRS, "mean", "std_dev", "median", "iqr", "cv")
+    return volume_statistics(series, [*KEY, *ATTRS])
 
 
 def first_pass_limits(wstats: DataFrame, policy: LimitPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -160,8 +158,7 @@ def second_pass_limits(t: Tables, as_of, first_pass: DataFrame, policy: LimitPol
     limit; a debtor with nothing open on those ticks has no row."""
     over = first_pass.where(F.col("current_approved_total") > F.col("adjusted_broker_limit")).select(RUN, "id")
     recent = ex.open_volume_recent_runs(t, ex.run_dates(as_of), over, policy)
-    stats = volume_statistics(recent)
-    limits = statistical_limit(_attrs(recent).join(stats, [RUN, "id"]), policy)
+    limits = statistical_limit(volume_statistics(recent, [*KEY, *ATTRS]), policy)
     return limits.select(*KEY, "name", "rating", "current_approved_total", "debtor_limit",
                          "mean", "std_dev", "median", "iqr", "cv", "adjusted_broker_limit", "exhausted")
 

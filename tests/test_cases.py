@@ -414,3 +414,16 @@ def test_utilization_sends_no_daily_series_through_the_driver(spark, scratch):
     found = mo.utilization_trend(replace(t, debtors_history=spark.read.parquet(f"{scratch}/history")), AS_OF)
     assert _broadcast_by_day(found) == []
     assert rows(found, "id", "peak_utilization_pct", "days") == [("1", 50.0, 3)]
+
+
+# ---- memory of a task of the limit model ------------------------------------
+
+def test_limit_statistics_keep_no_table_of_dates(spark):
+    series = spark.createDataFrame([(AS_OF, "1", AS_OF, 5.0)], "run_date date, id string, report_date date, approved_amount double")
+    plan = lm.volume_statistics(series)._jdf.queryExecution().executedPlan().toString()
+    assert not [x for x in plan.splitlines() if "Aggregate(keys=" in x and "report_date" in x]
+
+
+def test_more_intervals_are_split_over_more_tasks(spark):
+    assert ex._run_parts(spark.range(10), 13) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert ex._run_parts(spark.range(10_000_000), 13) == 131
