@@ -140,10 +140,19 @@ def _attrs(series: DataFrame) -> DataFrame:
     return series.select(*KEY, *ATTRS).distinct()
 
 
+#: The percentiles of a series need all of its values: up to 1 kB of memory a row.
+WEEKS_PER_TASK = 250_000
+
+
 def weekly_volume_statistics(t: Tables, as_of, weekly: DataFrame, flags: DataFrame) -> DataFrame:
     """Statistics of each uncorrected debtor registration's weekly series."""
     uncorrected = flags.where(F.col("correction_flag") == 0).select(RUN, "id")
-    series = weekly.join(uncorrected, [RUN, "id"], "left_semi")
+    if len(ex.run_dates(as_of)) > 1:
+        parts = ex._run_parts(weekly, rows_per_task=WEEKS_PER_TASK)
+        # Both sides, or Spark would gather the series in as few tasks as the other side has.
+        weekly, uncorrected = (x.repartition(parts, RUN, "id") for x in (weekly, uncorrected))
+    # Not a semi-join, which Spark would move below the split.
+    series = weekly.join(uncorrected.distinct(), [RUN, "id"])
     return volume_statistics(series, [*KEY, *ATTRS])
 
 

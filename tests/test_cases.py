@@ -427,3 +427,26 @@ def test_limit_statistics_keep_no_table_of_dates(spark):
 def test_more_intervals_are_split_over_more_tasks(spark):
     assert ex._run_parts(spark.range(10), 13) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert ex._run_parts(spark.range(10_000_000), 13) == 131
+
+
+def test_weekly_statistics_of_several_runs_are_split_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(lm, "WEEKS_PER_TASK", 5)
+    runs = [d("2001-03-05"), d("2001-03-12")]
+    weekly = spark.range(400).select(
+        F.element_at(F.array(*map(F.lit, runs)), (F.col("id") % 2 + 1).cast("int")).alias("run_date"),
+        F.lit("m").alias("mc"), F.lit("d").alias("dot"), F.lit("n").alias("name"), F.lit("A").alias("rating"),
+        F.lit(1.0).alias("current_approved_total"), F.lit(100).alias("debtor_limit"),
+        F.col("id").cast("double").alias("approved_amount"), F.floor(F.col("id") / 8).cast("string").alias("id"))
+    flags = weekly.select("run_date", "id", F.lit(0).alias("correction_flag")).distinct()
+    found = lm.weekly_volume_statistics(None, runs, weekly, flags)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The series is split before it is joined, and not shuffled again.
+    assert 0 < plan.index("SortMergeJoin") < plan.index(", 81), REPARTITION_BY_NUM")
+    assert plan[: plan.index("SortMergeJoin")].count("Exchange") == 0
+    assert {(r.run_date, r.id): r["mean"] for r in found.collect()} == {
+        (runs[i % 2], str(i // 8)): 8 * (i // 8) + 3.0 + i % 2 for i in range(400)}
