@@ -1,9 +1,9 @@
 """The main text of web pages.
 
-Markup says where most of a page's furniture is. Pages that mark their article give
-its blocks. On other pages furniture is what neighbours share: different pages are
-paired by the nearest URL path on the same host, their lines are aligned by a longest
-common subsequence, and shared lines go.
+Furniture is what neighbours share: different pages are paired by the nearest URL path
+on the same host, their lines are aligned by a longest common subsequence, and shared
+lines go. Markup then corrects this: menus, adverts and the like go even if they differ
+from page to page, and lines of the article stay even if other pages have them too.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,9 +86,15 @@ def page_blocks(page: str) -> list[tuple[str, bool]]:
     return blocks
 
 
-def shared_lines(a: list[str], b: list[str]) -> set[int]:
+def shared_lines(a: list, b: list) -> set[int]:
     """The places in `a` of a longest common subsequence with `b`, by bit vectors."""
-    places: dict[str, int] = {}
+    # Equal beginnings belong to one, and lines that only one page has to none. What is
+    # left of long pages is short, unless they hold the same lines in another order.
+    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    in_a, in_b = set(a[same:]), set(b[same:])
+    at = [i for i in range(same, len(a)) if a[i] in in_b]
+    a, b = [a[i] for i in at], [x for x in b[same:] if x in in_a]
+    places: dict = {}
     for i, line in enumerate(a):
         places[line] = places.get(line, 0) | 1 << i
     every = (1 << len(a)) - 1
@@ -96,7 +103,7 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
         hit = state & places.get(line, 0)
         state = ((state + hit) | (state - hit)) & every
         rows.append(state)
-    found, row, column = set(), len(b), len(a)
+    found, row, column = set(range(same)), len(b), len(a)
     while row and column:
         if rows[row - 1] >> (column - 1) & 1:
             column -= 1
@@ -104,28 +111,31 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
             row -= 1
             if not row or rows[row - 1] >> (column - 1) & 1:
                 column -= 1
-                found.add(column)
+                found.add(at[column])
     return found
 
 
-def _articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts of pages that have an article, and of those without any text."""
-    for batch in batches:
-        pages = [page_blocks(x or "") for x in batch.column(2).to_pylist()]
-        texts = ["\n".join(text for text, inside in blocks if inside) for blocks in pages]
-        own = pa.array([bool(text or not blocks) for text, blocks in zip(texts, pages)], pa.bool_())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"]).filter(own)
+def _hash(data: bytes) -> int:
+    return int.from_bytes(xxhash.xxh64_digest(data), "big", signed=True)
+
 
+#: A page's blocks, with a hash of each and one of all. Equal `outline`: a copy.
+PARSED = "page_id long, url string, host string, path string, outline long, hashes array<long>, marked boolean, " \
+    "blocks array<struct<text: string, inside: boolean>>"
 
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines of all other pages."""
+
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks of every page, and whether any of them is in an article."""
+    kind = pa.list_(pa.struct([("text", pa.string()), ("inside", pa.bool_())]))
     for batch in batches:
-        pages = [page_blocks(x or "") for x in batch.column(2).to_pylist()]
-        other = pa.array([bool(blocks) and not any(inside for _, inside in blocks) for blocks in pages], pa.bool_())
-        lines = pa.array([[text for text, _ in blocks] for blocks in pages], pa.list_(pa.string()))
+        pages = [page_blocks(x or "") for x in batch.column(4).to_pylist()]
+        hashes = [[_hash(text.encode()) for text, _ in blocks] for blocks in pages]
+        outlines = [_hash(b"".join(x.to_bytes(8, "big", signed=True) for x in page)) for page in hashes]
+        marked = [any(inside for _, inside in blocks) for blocks in pages]
+        blocks = [[{"text": text, "inside": inside} for text, inside in page] for page in pages]
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:2], *batch.columns[3:], lines], names=["page_id", "url", "host", "path", "lines"]).filter(other)
+            [*batch.columns[:4], pa.array(outlines, pa.int64()), pa.array(hashes, pa.list_(pa.int64())), pa.array(marked, pa.bool_()),
+             pa.array(blocks, kind)], names=["page_id", "url", "host", "path", "outline", "hashes", "marked", "blocks"])
 
 
 def _ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,21 +147,22 @@ def _ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if first:
         part = TaskContext.get().partitionId()
         yield pa.RecordBatch.from_pylist([{"part": part, **first}, {"part": part, **last}], pa.schema(
-            [("part", pa.int64()), ("host", pa.string()), ("path", pa.string()), ("lines", pa.list_(pa.string()))]))
+            [("part", pa.int64()), ("host", pa.string()), ("path", pa.string()), ("outline", pa.int64()), ("hashes", pa.list_(pa.int64()))]))
 
 
 def _differences(ends: list[dict]):
-    """Drops what each page shares with the nearer of its two neighbours. `ends` are
-    the first and last pages of all partitions, in order."""
+    """Tells which lines each page doesn't share with the nearer of its two neighbours;
+    null without any on its host. `ends` are the first and last pages of all partitions,
+    in order."""
 
     def result(row: dict, *near: dict | None) -> dict:
         near = [x for x in near if x and x["host"] == row["host"]]
         closest = max(near, key=lambda x: len(os.path.commonprefix([x["path"], row["path"]])), default=None)
-        shared = shared_lines(row["lines"], closest["lines"]) if closest else ()
-        return {"host": row["host"], "lines": row["lines"], "text": "\n".join(x for i, x in enumerate(row["lines"]) if i not in shared)}
+        shared = shared_lines(row["hashes"], closest["hashes"]) if closest else ()
+        return {"host": row["host"], "outline": row["outline"], "own": [i not in shared for i in range(len(row["hashes"]))] if closest else None}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.schema([("host", pa.string()), ("lines", pa.list_(pa.string())), ("text", pa.string())])
+        kind = pa.schema([("host", pa.string()), ("outline", pa.int64()), ("own", pa.list_(pa.bool_()))])
         part = TaskContext.get().partitionId()
         last, row = next((x for x in reversed(ends) if x["part"] < part), None), None
         for batch in batches:
@@ -168,36 +179,38 @@ def _differences(ends: list[dict]):
     return compare
 
 
-def _unmarked_texts(pages: DataFrame) -> DataFrame:
-    """The texts of pages (page_id, url, host, path, lines) without an article. Pages
-    of a host with equal lines are copies: one of them is compared for all."""
-    order = ["host", "path", "page_id", "lines"]
-    different = pages.groupBy("host", "lines").agg(F.min(F.struct("path", "page_id")).alias("first")).select(
-        "host", "first.*", "lines").repartitionByRange(*order).sortWithinPartitions(*order).select("host", "path", "lines").checkpoint()
-    ends = [r.asDict() for r in different.mapInArrow(_ends, "part long, host string, path string, lines array<string>").collect()]
+def _own_lines(pages: DataFrame) -> DataFrame:
+    """Which lines of each different page with text its nearest page doesn't have:
+    host, outline, own. Copies on a host are compared once for all."""
+    order = ["host", "path", "page_id", "outline"]
+    different = pages.where(F.size("hashes") > 0).groupBy("host", "outline").agg(F.min(F.struct("path", "page_id", "hashes")).alias("first")).select(
+        "host", "first.*", "outline").repartitionByRange(*order).sortWithinPartitions(*order).select("host", "path", "outline", "hashes").checkpoint()
+    ends = [r.asDict() for r in different.mapInArrow(
+        _ends, "part long, host string, path string, outline long, hashes array<long>").collect()]
     ends.sort(key=lambda x: x["part"])  # keeps the first page of a partition before the last
-    texts = different.mapInArrow(_differences(ends), "host string, lines array<string>, text string")
-    return pages.join(texts, ["host", "lines"]).select("page_id", "url", "text")
+    return different.mapInArrow(_differences(ends), "host string, outline long, own array<boolean>")
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """The main text of every page.
 
     `pages` has page_id, url and html; other columns are ignored. Returns one row
-    per row: page_id, url, text and n_chars. The text is the blocks of the article
-    (the elements article or main) without menus, headers, footers, sidebars, notices,
-    adverts, forms, scripts, styles and reader comments; white space in a block is
-    one blank, blocks are joined by line ends. Pages without text in such an element
-    give all other blocks but those that they share with the nearest different page by
-    URL path on the same host; copies, pages with equal blocks, get the same text.
+    per row: page_id, url, text and n_chars. White space in a block is one blank, blocks
+    are joined by line ends.
+
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
+    reader comments go where markup tells them. Blocks of the article (the elements
+    article or main) stay. All other blocks stay unless the nearest different page by
+    URL path on the same host has them too. Pages without such a neighbour keep them
+    only if they mark no article. Copies, pages with equal blocks, are compared as one.
 
     Null and empty html give an empty text. Broken markup ends where the page ends.
     """
-    rows = pages.select(F.col("page_id").cast("long"), "url", "html")
     url = F.coalesce("url", F.lit(""))
     host = F.lower(F.regexp_extract(url, r"^[^:/?#]+://([^/?#]*)", 1))
     path = F.regexp_extract(url, r"^[^:/?#]+://[^/?#]*([^?#]*)", 1)
-    articles = rows.mapInArrow(_articles, "page_id long, url string, text string")
-    others = rows.select("*", host.alias("host"), path.alias("path")).mapInArrow(
-        _lines, "page_id long, url string, host string, path string, lines array<string>").checkpoint()
-    return articles.unionAll(_unmarked_texts(others)).withColumn("n_chars", F.length("text").cast("long"))
+    parsed = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), path.alias("path"), "html").mapInArrow(_parsed, PARSED)
+    compared = parsed.select("page_id", "url", "host", "outline", "marked", "blocks").join(_own_lines(parsed), ["host", "outline"], "left")
+    kept = F.filter("blocks", lambda block, i: block["inside"] | F.coalesce(F.get("own", i), ~F.col("marked")))
+    return compared.select("page_id", "url", F.array_join(F.transform(kept, lambda block: block["text"]), "\n").alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long"))

@@ -103,6 +103,22 @@ def test_copies_and_far_neighbours_lose_shared_lines(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_pages_with_an_article_are_compared_too(spark):
+    def page(i):
+        return (f"<body><div>Home News</div><h1>Title {i}</h1><article><p>Own {i}</p><p>Said by all</p></article>"
+                "<div>All rights</div>")
+
+    rows = [(i, f"http://a.org/n/{i}", page(i)) for i in range(3)] + [(9, "http://b.org/9", page(9))]
+    found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    # Nothing tells the title of the only page of a host from its menu.
+    assert found == {i: f"Title {i}\nOwn {i}\nSaid by all" for i in range(3)} | {9: "Own 9\nSaid by all"}
+
+
+def test_long_pages_are_aligned_in_little_memory():
+    a, b = ([*range(5), *range(start, start + 200_000), -1] for start in (1_000, 1_000_000))
+    assert shared_lines(a, b) == {*range(5), len(a) - 1}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     random.seed(2)
     for _ in range(200):
