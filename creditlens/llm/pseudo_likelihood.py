@@ -42,7 +42,8 @@ def _sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     order = np.argsort(rows.astype(np.uint16), kind="stable")  # short integers have a fast sort
     rows = rows[order]
     first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-    return rows[first], np.add.reduceat(values[order], first)
+    # As complex numbers, two values are added at once.
+    return rows[first], np.add.reduceat(values.take(order, axis=0).view(np.complex64), first).view(np.float32)
 
 
 @dataclass
@@ -88,48 +89,59 @@ class WindowNetwork:
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[at] == hashes, self.places[at], rare)
 
-    def _choices(self, text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
-        """Puts places in the order of their words' groups. Returns them, the hidden
-        layer with a column of ones, and the choices that lead to the words: the
-        number of the group (None for the choice among groups), for which rows, and
-        what is right for each."""
-        at = at[np.argsort((text[at] // GROUP).astype(np.uint8), kind="stable")]
+    def _hidden(self, text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], tuple, np.ndarray, list[tuple[int, slice]]]:
+        """Puts places in the order of their words' groups. Returns them, the words on
+        each side, the right groups and leaves, the hidden layer with a column of
+        ones, and the rows of each group."""
+        group = text[at] // GROUP
+        order = np.argsort(group.astype(np.uint8), kind="stable")
+        at, group = at[order], group[order]
+        beside = [text[at + side] for side in SIDES]
         hidden = np.ones((len(at), WIDTH + 1), np.float32)
-        hidden[:, :-1] = np.tanh(sum(self.near[i][text[at + side]] for i, side in enumerate(SIDES)))
-        group, leaf = text[at] // GROUP, text[at] % GROUP
+        hidden[:, :-1] = np.tanh(sum(near.take(words, axis=0) for near, words in zip(self.near, beside)))
         ends = np.searchsorted(group, np.arange(GROUP + 1)).tolist()
-        inner = [(g, slice(a, b), leaf[a:b]) for g, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
-        return at, hidden, [(None, slice(0, len(at)), group), *inner]
+        inner = [(g, slice(a, b)) for g, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+        return at, beside, (group, text[at] % GROUP), hidden, inner
+
+    def _scores(self, hidden: np.ndarray, inner: list[tuple[int, slice]]) -> tuple[np.ndarray, np.ndarray]:
+        """The scores of all groups, and of all leaves in each row's own group."""
+        groups, leaves = hidden @ self.groups.T, np.empty((len(hidden), GROUP), np.float32)
+        for group, rows in inner:
+            np.matmul(hidden[rows], self.leaves[group].T, out=leaves[rows])
+        return np.minimum(groups, HIGHEST, out=groups), np.minimum(leaves, HIGHEST, out=leaves)
 
     def log_probabilities(self, text: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Of the words of `text` at some places, given their neighbours."""
         found = np.zeros(len(text))
-        for start in range(0, len(at), 20_000):
-            part, hidden, choices = self._choices(text, at[start : start + 20_000])
-            for group, rows, right in choices:
-                scores = np.minimum(hidden[rows] @ (self.groups if group is None else self.leaves[group]).T, HIGHEST)
-                found[part[rows]] += scores[np.arange(len(right)), right] - np.log(np.exp(scores) @ ONES)
+        for start in range(0, len(at), BATCH):
+            part, _, choices, hidden, inner = self._hidden(text, at[start : start + BATCH])
+            each = np.arange(len(part))
+            for scores, right in zip(self._scores(hidden, inner), choices):
+                found[part] += scores[each, right] - np.log(np.exp(scores, out=scores) @ ONES)
         return found[at]
 
     def train(self, text: np.ndarray, at: np.ndarray, seen: list[np.ndarray], rate: float = 0.1) -> None:
         """One step up the likelihood of the words at some places. `seen` adds up the
         squared gradients, which scale each weight's step."""
-        at, hidden, choices = self._choices(text, at)
-        back = np.zeros((len(at), WIDTH), np.float32)
-        for group, rows, right in choices:
-            weights, total = (self.groups, seen[1]) if group is None else (self.leaves[group], seen[2][group])
-            miss = np.exp(np.minimum(hidden[rows] @ weights.T, HIGHEST))
+        at, beside, choices, hidden, inner = self._hidden(text, at)
+        misses, each = self._scores(hidden, inner), np.arange(len(at))
+        for miss, right in zip(misses, choices):
+            np.exp(miss, out=miss)
             miss *= (-1 / (miss @ ONES))[:, None]
-            miss[np.arange(len(right)), right] += 1
-            back[rows] += miss @ weights[:, :-1]
-            slope = miss.T @ hidden[rows]
+            miss[each, right] += 1
+        by_group, by_leaf = misses
+        back, slopes = by_group @ self.groups[:, :-1], np.zeros_like(self.leaves)
+        for group, rows in inner:
+            back[rows] += by_leaf[rows] @ self.leaves[group, :, :-1]
+            np.matmul(by_leaf[rows].T, hidden[rows], out=slopes[group])
+        for weights, slope, total in ((self.groups, by_group.T @ hidden, seen[1]), (self.leaves, slopes, seen[2])):
             total += slope**2
             weights += rate * slope / np.sqrt(total + 1)
         back *= 1 - hidden[:, :-1] ** 2
-        for i, side in enumerate(SIDES):
-            rows, slope = _sums(text[at + side], back)
-            seen[0][i][rows] += slope**2
-            self.near[i][rows] += rate * slope / np.sqrt(seen[0][i][rows] + 1)
+        for near, seen_near, words in zip(self.near, seen[0], beside):
+            rows, slope = _sums(words, back)
+            seen_near[rows] = total = seen_near.take(rows, axis=0) + slope**2
+            near[rows] += rate * slope / np.sqrt(total + 1)
 
 
 @dataclass
@@ -165,20 +177,34 @@ def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     """Texts one after the other with gaps between them, the places of their words,
     and the text of each place."""
     gap = np.full(max(SIDES), LEAVES)
-    joined = np.concatenate([gap, *(x for text in texts for x in (text, gap))])
+    joined = np.concatenate([gap, *(x for text in texts for x in (text, gap))]).astype(np.int16)  # stays in fast memory
     return joined, np.flatnonzero(joined < LEAVES), np.repeat(np.arange(len(texts)), [len(x) for x in texts])
 
 
-def _word_lists(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[list[str]]]]:
+def _hashed(documents: DataFrame) -> DataFrame:
+    """doc_id and the hashes of the text's words, 8 bytes each. Kept, since every
+    later step reads them and splitting the texts costs more than reading."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in slices(byte_lengths(batch.column(1)), 4_000_000):
+                part = batch.slice(start, stop - start)
+                words = [word_hashes((x or "").lower().split()).tobytes() for x in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(words, pa.binary())], names=["doc_id", "words"])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id long, words binary").checkpoint()
+
+
+def _word_lists(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     for batch in batches:
-        for start, stop in slices(byte_lengths(batch.column(column)), 4_000_000):
+        for start, stop in slices(byte_lengths(batch.column(column)), 6_000_000):
             part = batch.slice(start, stop - start)
-            yield part, [(x or "").lower().split() for x in part.column(column).to_pylist()]
+            yield part, [np.frombuffer(x, np.uint64) for x in part.column(column).to_pylist()]
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in _word_lists(batches, 0):
-        words, counts = np.unique(word_hashes([word for text in texts for word in text]), return_counts=True)
+        words, counts = np.unique(np.concatenate(texts), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
@@ -208,7 +234,11 @@ def train_model(documents: DataFrame) -> CorpusModel:
     words of its documents, and the mean of their weights is the result. What
     reaches the driver is bounded, whatever the corpus.
     """
-    texts = documents.select("text")
+    return _train(_hashed(documents))
+
+
+def _train(hashed: DataFrame) -> CorpusModel:
+    texts = hashed.select("words")
     counts = texts.mapInArrow(_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
     after = (F.col("n") < top[-1]["n"]) | ((F.col("n") == top[-1]["n"]) & (F.col("word") > top[-1]["word"])) if top else F.lit(False)
@@ -223,7 +253,7 @@ def train_model(documents: DataFrame) -> CorpusModel:
         seen, steps = [np.zeros_like(x) for x in own.weights()], 0
         random, trained = np.random.default_rng(1), 0
         for _, lists in _word_lists(batches, 0):
-            joined, at, _ = _joined([own.leaf_of(word_hashes(x)) for x in lists])
+            joined, at, _ = _joined([own.leaf_of(x) for x in lists])
             if not len(at):
                 continue
             trained += len(at)
@@ -254,13 +284,13 @@ def score_documents(documents: DataFrame, model: CorpusModel | None = None) -> D
     doc_id, n_words, log_likelihood (summed over all words) and mean_log_likelihood.
     Null, empty and blank texts have no words, a sum of 0 and no mean.
     """
-    model = model or train_model(documents)
+    hashed = _hashed(documents)
+    model = model or _train(hashed)
     shared = documents.sparkSession.sparkContext.broadcast((model.network, model.rare))  # of a bounded size
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, rare = shared.value
-        for part, lists in _word_lists(batches, 1):
-            texts = [word_hashes(x) for x in lists]
+        for part, texts in _word_lists(batches, 1):
             joined, at, owner = _joined([network.leaf_of(x) for x in texts])
             sums = np.bincount(owner, network.log_probabilities(joined, at), len(texts))
             grouped = joined[at] >= VOCABULARY
@@ -273,7 +303,7 @@ def score_documents(documents: DataFrame, model: CorpusModel | None = None) -> D
                 pa.ListArray.from_arrays(ends, hashes[other].view(np.int64)),
             ], names=["doc_id", "n_words", "score", "others"])
 
-    found = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    found = hashed.mapInArrow(
         score, "doc_id long, n_words long, score double, others array<long>").withColumn(
         "row", F.monotonically_increasing_id()).checkpoint()
     # The scores take these words for unseen ones; their counts raise them.

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from creditlens.llm.line_dedup import PerfectHash, drop_shared_lines
 from creditlens.llm.near_duplicates import dart_signatures, near_duplicate_groups
@@ -223,6 +224,19 @@ def test_likelihood_learns_from_whole_documents(spark):
     assert min(found[i] for i in range(300)) > max(found[i] for i in range(300, 320)) + 0.5
 
 
+def test_likelihoods_split_each_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(i):
+        read.add(1)
+        return " ".join(f"w{(i * k) % 50}" for k in range(60))
+
+    found = score_documents(spark.range(40).select(F.col("id").alias("doc_id"), text("id").alias("text"))).collect()
+    assert {r.n_words for r in found} == {60} and len(found) == 40
+    assert read.value == 40
+
+
 def test_grades_of_unseen_documents(spark, odd_documents):
     random.seed(5)
     # Made-up ratings: "vile" marks harmful texts, "###" poor ones.
