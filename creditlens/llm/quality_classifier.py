@@ -135,8 +135,9 @@ def grade(model: OrdinalModel, text: Column) -> Column:
     @F.pandas_udf("expected_grade double, tail_probability double")
     def read(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in parts:
-            rows = [features(x or "") for x in texts]
-            above = model.above(rows) * np.array([len(x) > 0 for x in rows])[:, None]
+            # One text at a time, as the features of a whole batch take as much memory as its texts.
+            above = np.array([model.above([x])[0] * (len(x) > 0) for x in (features(text or "") for text in texts)])
+            above = above.reshape(-1, len(model.thresholds))
             yield pd.DataFrame({"expected_grade": above.sum(axis=1), "tail_probability": above[:, -1]})
 
     return read(text)
